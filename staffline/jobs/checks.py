@@ -44,10 +44,15 @@ def check_sql(name: str) -> str:
     if not order:
         return body
     ctes = ",\n".join(f"{dep} AS (\n{_read(dep)[1]}\n)" for dep in order)
-    stripped = body.lstrip()
-    if stripped[:4].upper() == "WITH":
-        return f"WITH {ctes},\n{stripped[4:].lstrip()}"
-    return f"WITH {ctes}\n{body}"
+    lines = body.splitlines()
+    comments = []
+    while lines and (not lines[0].strip() or lines[0].lstrip().startswith("--")):
+        comments.append(lines.pop(0))
+    statement = "\n".join(lines).lstrip()
+    head = "\n".join(comments + [""]) if comments else ""
+    if statement[:4].upper() == "WITH":
+        return f"{head}WITH {ctes},\n{statement[4:].lstrip()}"
+    return f"{head}WITH {ctes}\n{statement}"
 
 
 def available_checks() -> list[str]:

@@ -44,10 +44,34 @@ def validity_intervals(df: DataFrame, keys: Sequence[str], date_col: str = "EFFD
     day before the record's next later date, NULL for the latest.
     """
     distinct = df.dropDuplicates()
-    by_key = Window.partitionBy(*keys)
-    last_seq = distinct.withColumn("__max_seq", F.max(seq_col).over(by_key.partitionBy(*keys, date_col)))
-    kept = last_seq.where(F.col(seq_col) == F.col("__max_seq")).drop("__max_seq")
-    ordered = by_key.orderBy(F.col(date_col), F.col(seq_col))
-    nxt = F.lead(F.col(date_col)).over(ordered)
+    ordered = Window.partitionBy(*keys).orderBy(F.col(date_col), F.col(seq_col))
+    nxt_date = F.lead(F.col(date_col)).over(ordered)
+    # A row is the last sequence of its date when the next row has a later date.
+    marked = distinct.withColumn("__next_date", nxt_date)
+    later = (marked.withColumn("__last_of_date", F.col("__next_date").isNull() | (F.col("__next_date") > F.col(date_col))))
+    kept = later.where(F.col("__last_of_date"))
+    next_interval = Window.partitionBy(*keys).orderBy(F.col(date_col))
     return (kept.withColumn("valid_from", F.col(date_col))
-            .withColumn("valid_to", F.date_sub(nxt, 1)))
+            .withColumn("valid_to", F.date_sub(F.lead(F.col(date_col)).over(next_interval), 1))
+            .drop("__next_date", "__last_of_date"))
+
+
+def effective_on_dates(df: DataFrame, keys: Sequence[str], dates: Sequence, out_col: str = "__asof",
+                       date_col: str = "EFFDT", seq_col: str = "EFFSEQ") -> DataFrame:
+    """Rows in effect at each of several dates, tagged with that date in ``out_col``.
+
+    The multi-date form of :func:`effective_as_of`: each distinct version
+    (key, date[, sequence]) is valid from its date up to the next version's
+    date, so it is exploded only onto the requested dates inside that range
+    (at most ``len(dates)`` copies), then joined back to its rows.
+    """
+    order = order_columns(df, date_col, seq_col)
+    distinct = df.dropDuplicates()
+    window = Window.partitionBy(*keys).orderBy(*[F.col(c) for c in order])
+    versions = (distinct.select(*keys, *order).dropDuplicates()
+                .withColumn("__until", F.lead(F.col(date_col)).over(window)))
+    snapshots = F.array(*[F.lit(d) for d in sorted(dates)])
+    hit = F.filter(snapshots, lambda s: (s >= F.col(date_col))
+                   & (F.col("__until").isNull() | (s < F.col("__until"))))
+    tagged = versions.select(*keys, *order, F.explode(hit).alias(out_col))
+    return distinct.join(tagged, [*keys, *order], "inner")

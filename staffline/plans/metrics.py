@@ -101,13 +101,16 @@ class MetricView:
 
     def query(self, source: DataFrame, dimensions: Iterable[str] = (), measures: Iterable[str] | None = None,
               where: Mapping[str, object] | None = None,
-              order_by: Sequence[tuple[str, bool]] = ()) -> DataFrame:
+              order_by: Sequence[tuple[str, bool]] = (), rollup: bool = False) -> DataFrame:
         """Measures by the chosen dimensions.
 
         ``where`` maps dimension names to a value, a list of values (IN) or
         ``None`` (IS NULL); it applies to source rows before grouping.
         ``order_by`` lists ``(column, ascending)`` pairs; ascending puts NULL
-        first and descending puts it last.
+        first and descending puts it last.  ``rollup`` adds subtotal rows for
+        every prefix of the dimensions and the grand total, with a leading
+        ``level`` column counting the dimensions grouped (rolled-up ones are
+        NULL); each subtotal is computed from source rows, not from finer rows.
         """
         dims = [self.dimension(n) for n in dimensions]
         chosen = [self.measure(n) for n in (self.measure_names if measures is None else measures)]
@@ -124,11 +127,19 @@ class MetricView:
             rows = rows.where(_match(F.col(_PRIVATE + name), value))
 
         aggregates = [F.expr(m.expr).alias(m.name) for m in chosen]
-        if dims:
-            result = rows.groupBy(*[F.col(_PRIVATE + d.name) for d in dims]).agg(*aggregates)
+        group_cols = [F.col(_PRIVATE + d.name) for d in dims]
+        lead: list[Column] = []
+        if rollup:
+            level = sum((F.lit(1) - F.grouping(c) for c in group_cols), F.lit(0)).cast("int")
+            aggregates.append(level.alias("level"))
+            result = rows.rollup(*group_cols).agg(*aggregates)
+            lead = [F.col("level")]
+        elif dims:
+            result = rows.groupBy(*group_cols).agg(*aggregates)
         else:
             result = rows.agg(*aggregates)
         result = result.select(
+            *lead,
             *[F.col(_PRIVATE + d.name).alias(d.name, metadata=d.metadata()) for d in dims],
             *[F.col(m.name).alias(m.name, metadata=m.metadata()) for m in chosen],
         )

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from staffline.functions import dates, labels
 from staffline.functions.rules import DEFAULT_RULES, Rules
-from staffline.operators.effective import effective_as_of
-from staffline.operators.joins import broadcast_if_bounded
+from staffline.operators.effective import effective_as_of, effective_on_dates
+from staffline.operators.joins import LOOKUP_BROADCAST_MAX_ROWS, broadcast_if_bounded
 
 ROSTER_COLUMNS = (
     "EMPLID", "FIRST_NAME", "LAST_NAME", "FULL_NAME", "GENDER", "GENDER_DESC", "MAR_STATUS",
@@ -56,8 +56,13 @@ AS_OF_KEYS = {
 }
 
 
-def _dated(sources: Mapping[str, DataFrame], name: str, history: str, as_of) -> DataFrame:
+SNAPSHOT = "__asof"
+
+
+def _dated(sources: Mapping[str, DataFrame], name: str, history: str, as_of, snapshot_dates=None) -> DataFrame:
     df = sources[name]
+    if snapshot_dates is not None:
+        return effective_on_dates(df, AS_OF_KEYS[name], snapshot_dates, out_col=SNAPSHOT)
     if history == "as_of":
         return effective_as_of(df, AS_OF_KEYS[name], as_of)
     return df
@@ -87,22 +92,54 @@ def employee_roster(sources: Mapping[str, DataFrame], as_of: str | dt.date | Non
     address is NULL.  ``as_of`` (default: today) measures age and tenure.
     ``primary_job_only`` keeps only job record 0 (a person's primary job).
     """
+    return _build_roster(sources, as_of, rules, history, primary_job_only, None)
+
+
+def roster_snapshots(sources: Mapping[str, DataFrame], snapshot_dates, rules: Rules = DEFAULT_RULES,
+                     primary_job_only: bool = False) -> DataFrame:
+    """Point-in-time rosters at several dates in one pass, plus ``SNAPSHOT_DATE``.
+
+    Equal, date by date, to ``employee_roster(..., as_of=d, history="as_of")``,
+    but every dated table is tagged with the dates each of its rows is in
+    effect for and the joins also match on that date, so one scan serves all
+    dates instead of one scan per date.
+    """
+    dates_ = [dt.date.fromisoformat(str(d)) for d in snapshot_dates]
+    return _build_roster(sources, None, rules, "as_of", primary_job_only, dates_)
+
+
+def _build_roster(sources, as_of, rules, history, primary_job_only, snapshot_dates) -> DataFrame:
     if history not in HISTORY_MODES:
         raise ValueError(f"history must be one of {HISTORY_MODES}")
-    as_of_col = dates.as_date(as_of)
-    job = job_rows(sources, as_of, history, primary_job_only)
+    snap = snapshot_dates is not None
+    as_of_col = F.col(SNAPSHOT) if snap else dates.as_date(as_of)
+    # In snapshot mode every dated table carries the snapshot date, and joins
+    # between dated tables also match on it.
+    extra = [SNAPSHOT] if snap else []
+    if snap:
+        job = _dated(sources, "ps_job", history, None, snapshot_dates)
+        if primary_job_only:
+            job = job.where(F.col("EMPL_RCD") == 0)
+        job = job.select(*JOB_COLUMNS, SNAPSHOT)
+    else:
+        job = job_rows(sources, as_of, history, primary_job_only)
+
+    def dated(name):
+        return _dated(sources, name, history, as_of_col, snapshot_dates)
 
     employment = sources["ps_employment"].select(
         "EMPLID", "EMPL_RCD", "HIRE_DT", "REHIRE_DT", "TERMINATION_DT", "CMPNY_SENIORITY_DT")
     person = sources["ps_person"].select("EMPLID", "BIRTHDATE")
-    names = (_dated(sources, "ps_names", history, as_of_col)
+    names = (dated("ps_names")
              .where(F.col("NAME_TYPE") == "PRI")
-             .select("EMPLID", "FIRST_NAME", "LAST_NAME", F.col("NAME").alias("FULL_NAME")))
-    personal = _dated(sources, "ps_pers_data_effdt", history, as_of_col).select("EMPLID", "SEX", "MAR_STATUS")
+             .select("EMPLID", *extra, "FIRST_NAME", "LAST_NAME", F.col("NAME").alias("FULL_NAME")))
+    personal = dated("ps_pers_data_effdt").select("EMPLID", *extra, "SEX", "MAR_STATUS")
 
     # Employment shares the (EMPLID, EMPL_RCD) key; join it before any fan-out.
     roster = job.join(employment, ["EMPLID", "EMPL_RCD"], "inner")
-    roster = roster.join(person, "EMPLID", "inner").join(names, "EMPLID", "inner").join(personal, "EMPLID", "inner")
+    roster = (roster.join(person, "EMPLID", "inner")
+              .join(names, ["EMPLID", *extra], "inner")
+              .join(personal, ["EMPLID", *extra], "inner"))
 
     has_ethnicity = "ps_divers_ethnic" in sources
     if has_ethnicity:
@@ -117,21 +154,25 @@ def employee_roster(sources: Mapping[str, DataFrame], as_of: str | dt.date | Non
 
     # Fixed-size organisation lookups: broadcast after a row-count check.
     dept_raw = sources["ps_dept_tbl"]
-    dept = (_dated(sources, "ps_dept_tbl", history, as_of_col).where(F.col("EFF_STATUS") == "A")
-            .select("DEPTID", F.col("DESCR").alias("DEPT_NAME")))
+    dept = (dated("ps_dept_tbl").where(F.col("EFF_STATUS") == "A")
+            .select("DEPTID", *extra, F.col("DESCR").alias("DEPT_NAME")))
     loc_raw = sources["ps_location_tbl"]
-    loc = (_dated(sources, "ps_location_tbl", history, as_of_col).where(F.col("EFF_STATUS") != "I")
-           .select("LOCATION", F.col("DESCR").alias("LOCATION_NAME"), "CITY", "STATE", "COUNTRY"))
+    loc = (dated("ps_location_tbl").where(F.col("EFF_STATUS") != "I")
+           .select("LOCATION", *extra, F.col("DESCR").alias("LOCATION_NAME"), "CITY", "STATE", "COUNTRY"))
     jc_raw = sources["ps_jobcode_tbl"]
-    jobcode = (_dated(sources, "ps_jobcode_tbl", history, as_of_col).where(F.col("EFF_STATUS") == "A")
-               .select("JOBCODE", F.col("DESCR").alias("JOB_TITLE"), "JOB_FAMILY"))
+    jobcode = (dated("ps_jobcode_tbl").where(F.col("EFF_STATUS") == "A")
+               .select("JOBCODE", *extra, F.col("DESCR").alias("JOB_TITLE"), "JOB_FAMILY"))
+    # With snapshots a lookup has at most one copy per date, so the bound
+    # scales with the (parameter-sized) number of dates.
+    copies = len(snapshot_dates) if snap else 1
+    limit = max(1, LOOKUP_BROADCAST_MAX_ROWS // copies)
     roster = (roster
-              .join(broadcast_if_bounded(dept, counted=dept_raw), "DEPTID", "left")
-              .join(broadcast_if_bounded(loc, counted=loc_raw), "LOCATION", "left")
-              .join(broadcast_if_bounded(jobcode, counted=jc_raw), "JOBCODE", "left"))
+              .join(broadcast_if_bounded(dept, limit, counted=dept_raw), ["DEPTID", *extra], "left")
+              .join(broadcast_if_bounded(loc, limit, counted=loc_raw), ["LOCATION", *extra], "left")
+              .join(broadcast_if_bounded(jobcode, limit, counted=jc_raw), ["JOBCODE", *extra], "left"))
 
     termination_for_tenure = F.col("TERMINATION_DT")
-    if history == "as_of":
+    if history == "as_of" or snap:
         termination_for_tenure = F.when(F.col("TERMINATION_DT") <= as_of_col, F.col("TERMINATION_DT"))
     age = dates.age_years(F.col("BIRTHDATE"), as_of_col)
     days = dates.service_days(F.col("HIRE_DT"), termination_for_tenure, as_of_col)
@@ -146,6 +187,7 @@ def employee_roster(sources: Mapping[str, DataFrame], as_of: str | dt.date | Non
     email_col = F.col("EMAIL_ADDR") if has_email else F.lit(None).cast("string")
 
     c = F.col
+    tail = [c(SNAPSHOT).alias("SNAPSHOT_DATE")] if snap else []
     return roster.select(
         c("EMPLID"), c("FIRST_NAME"), c("LAST_NAME"), c("FULL_NAME"),
         c("SEX").alias("GENDER"),
@@ -180,4 +222,5 @@ def employee_roster(sources: Mapping[str, DataFrame], as_of: str | dt.date | Non
         email_col.alias("EMAIL_ADDR"),
         rules.clinical_flag(c("JOB_FAMILY")).alias("CLINICAL_FLAG"),
         rules.service_line(c("DEPTID")).alias("SERVICE_LINE"),
+        *tail,
     )
