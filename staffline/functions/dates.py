@@ -21,6 +21,33 @@ def as_date(value: str | dt.date | Column | None) -> Column:
     return F.lit(dt.date.fromisoformat(str(value)))
 
 
+def date_sql(value: str | dt.date | None) -> str:
+    """SQL for a reference date: a literal, ``current_date()`` for ``None``."""
+    if value is None:
+        return "current_date()"
+    return f"DATE'{dt.date.fromisoformat(str(value)).isoformat()}'"
+
+
+def age_sql(birthdate: str, as_of: str) -> str:
+    return f"CAST(floor(datediff({as_of}, {birthdate}) / {DAYS_PER_YEAR}D) AS BIGINT)"
+
+
+def service_days_sql(hire_dt: str, termination_dt: str, as_of: str) -> str:
+    return f"datediff(coalesce({termination_dt}, {as_of}), {hire_dt})"
+
+
+def tenure_years_sql(days: str) -> str:
+    return f"CAST(round({days} / {DAYS_PER_YEAR}D, 1) AS DECIMAL(5,1))"
+
+
+def age_band_sql(age: str) -> str:
+    return labels.band_sql(age, labels.AGE_BANDS, labels.AGE_BAND_LAST)
+
+
+def tenure_band_sql(days: str) -> str:
+    return labels.band_sql(days, labels.TENURE_BANDS, labels.TENURE_BAND_LAST)
+
+
 def age_years(birthdate: Column, as_of: Column) -> Column:
     """Whole years lived: days / 365.25, floored (not calendar age)."""
     return F.floor(F.datediff(as_of, birthdate) / F.lit(DAYS_PER_YEAR)).cast("bigint")
@@ -36,13 +63,6 @@ def tenure_years(days: Column) -> Column:
     return F.round(days / F.lit(DAYS_PER_YEAR), 1).cast("decimal(5,1)")
 
 
-def age_band(age: Column) -> Column:
-    return labels.band(age, labels.AGE_BANDS, labels.AGE_BAND_LAST)
-
-
-def tenure_band(days: Column) -> Column:
-    """Bands on the day count itself, so a 364-day year is 'Under 1 Year'."""
-    return labels.band(days, labels.TENURE_BANDS, labels.TENURE_BAND_LAST)
 
 
 def month_start(value: str | dt.date) -> dt.date:

@@ -91,28 +91,39 @@ TENURE_BANDS = ((365, "Under 1 Year"), (730, "1-2 Years"), (1825, "2-5 Years"),
 TENURE_BAND_LAST = "10+ Years"
 
 
-def decode(code: Column, labels: Mapping[str, str], fallback: str | None = None) -> Column:
-    """``CASE code WHEN k THEN v ... ELSE fallback END``; no fallback keeps the code."""
-    expr = None
-    for key, label in labels.items():
-        expr = F.when(code == F.lit(key), F.lit(label)) if expr is None else expr.when(code == F.lit(key), F.lit(label))
-    other = F.lit(fallback) if fallback is not None else code
-    return expr.otherwise(other)
+def sql_string(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def band(value: Column, bounds: Sequence[tuple[float, str]], last: str) -> Column:
-    """First label whose bound exceeds ``value``; ``last`` otherwise, NULL too."""
-    expr = None
-    for bound, label in bounds:
-        cond = value < F.lit(bound)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(last))
+def decode_sql(expr: str, labels: Mapping[str, str], fallback: str | None = None) -> str:
+    """``CASE expr WHEN k THEN v ... ELSE fallback END`` as SQL; no fallback keeps the code."""
+    whens = " ".join(f"WHEN {sql_string(k)} THEN {sql_string(v)}" for k, v in labels.items())
+    other = sql_string(fallback) if fallback is not None else expr
+    return f"CASE {expr} {whens} ELSE {other} END"
 
 
-def benefit_category(plan_type: Column) -> Column:
+def band_sql(expr: str, bounds: Sequence[tuple[float, str]], last: str) -> str:
+    """First label whose bound exceeds ``expr``; ``last`` otherwise, NULL too."""
+    whens = " ".join(f"WHEN {expr} < {bound} THEN {sql_string(label)}" for bound, label in bounds)
+    return f"CASE {whens} ELSE {sql_string(last)} END"
+
+
+def benefit_category_sql(plan_type: str) -> str:
     """Benefit category from the first character of the plan type."""
-    expr = None
-    for prefix, label in BENEFIT_CATEGORY_BY_PREFIX.items():
-        cond = plan_type.startswith(prefix)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(BENEFIT_CATEGORY_FALLBACK))
+    whens = " ".join(f"WHEN startswith({plan_type}, {sql_string(p)}) THEN {sql_string(label)}"
+                     for p, label in BENEFIT_CATEGORY_BY_PREFIX.items())
+    return f"CASE {whens} ELSE {sql_string(BENEFIT_CATEGORY_FALLBACK)} END"
+
+
+def decode(column: str, labels: Mapping[str, str], fallback: str | None = None) -> Column:
+    """Column form of :func:`decode_sql` for a named column."""
+    return F.expr(decode_sql(f"`{column}`", labels, fallback))
+
+
+def band(column: str, bounds: Sequence[tuple[float, str]], last: str) -> Column:
+    return F.expr(band_sql(f"`{column}`", bounds, last))
+
+
+def benefit_category(column: str) -> Column:
+    return F.expr(benefit_category_sql(f"`{column}`"))

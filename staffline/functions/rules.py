@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from staffline.functions.labels import sql_string
+
 # Job families counted as clinical (patient-facing) staff.
 CLINICAL_FAMILIES = ("NRS", "NURS", "NURSING", "THR", "THER", "THERAPY", "AID", "AIDE", "CLIN", "CLINICAL")
 
@@ -33,17 +35,22 @@ class Rules:
     service_line_default: str = "Unassigned"
     pay_periods: int = 26
 
-    def clinical_flag(self, job_family: Column) -> Column:
-        return F.when(job_family.isin(*self.clinical_families), F.lit("Clinical")).otherwise(F.lit("Non-Clinical"))
+    def clinical_flag_sql(self, job_family: str) -> str:
+        families = ", ".join(sql_string(f) for f in self.clinical_families)
+        return f"CASE WHEN {job_family} IN ({families}) THEN 'Clinical' ELSE 'Non-Clinical' END"
 
-    def service_line(self, deptid: Column) -> Column:
+    def service_line_sql(self, deptid: str) -> str:
         if not self.service_line_ranges:
-            return F.lit(self.service_line_default)
-        expr = None
-        for low, high, label in self.service_line_ranges:
-            cond = deptid.between(F.lit(low), F.lit(high))
-            expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-        return expr.otherwise(F.lit(self.service_line_default))
+            return sql_string(self.service_line_default)
+        whens = " ".join(f"WHEN {deptid} BETWEEN {sql_string(lo)} AND {sql_string(hi)} THEN {sql_string(label)}"
+                         for lo, hi, label in self.service_line_ranges)
+        return f"CASE {whens} ELSE {sql_string(self.service_line_default)} END"
+
+    def clinical_flag(self, job_family: str) -> Column:
+        return F.expr(self.clinical_flag_sql(f"`{job_family}`"))
+
+    def service_line(self, deptid: str) -> Column:
+        return F.expr(self.service_line_sql(f"`{deptid}`"))
 
 
 DEFAULT_RULES = Rules()

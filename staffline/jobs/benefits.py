@@ -109,6 +109,6 @@ def benefit_cost_by_department(spark: SparkSession, source_dir: str, as_of=DEFAU
     home = (roster.where(F.col("EMPL_STATUS") == "A").groupBy("EMPLID")
             .agg(F.min("DEPT_NAME").alias("department")))
     joined = elections.join(home, "EMPLID", "inner")
-    return (joined.groupBy("department", labels.benefit_category(F.col("PLAN_TYPE")).alias("benefit_category"))
+    return (joined.groupBy("department", labels.benefit_category("PLAN_TYPE").alias("benefit_category"))
             .agg(F.count_distinct("EMPLID").alias("people"),
                  F.sum(F.col("DED_CUR") * F.lit(pay_periods)).cast("double").alias("annual_cost")))

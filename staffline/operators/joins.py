@@ -21,3 +21,18 @@ def broadcast_if_bounded(side: DataFrame, max_rows: int = LOOKUP_BROADCAST_MAX_R
     """
     rows = (counted if counted is not None else side).count()
     return F.broadcast(side) if rows <= max_rows else side
+
+
+def broadcast_bounded_sides(sides: dict[str, tuple[DataFrame, DataFrame]],
+                            max_rows: int = LOOKUP_BROADCAST_MAX_ROWS) -> dict[str, DataFrame]:
+    """:func:`broadcast_if_bounded` for several sides with one counting job.
+
+    ``sides`` maps a name to ``(side, counted)``; each result is broadcast
+    only when its ``counted`` frame has at most ``max_rows`` rows.
+    """
+    counts = None
+    for name, (_, counted) in sides.items():
+        one = counted.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("side"), "n")
+        counts = one if counts is None else counts.unionByName(one)
+    rows = {r["side"]: r["n"] for r in counts.collect()} if counts is not None else {}
+    return {name: F.broadcast(side) if rows[name] <= max_rows else side for name, (side, _) in sides.items()}

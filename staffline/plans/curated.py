@@ -46,12 +46,12 @@ def benefits_summary(health_benefit: DataFrame, roster: DataFrame, rules: Rules
     return joined.select(
         *[c(n) for n in ROSTER_CONTEXT],
         c("PLAN_TYPE"),
-        labels.benefit_category(c("PLAN_TYPE")).alias("BENEFIT_CATEGORY"),
+        labels.benefit_category("PLAN_TYPE").alias("BENEFIT_CATEGORY"),
         c("BENEFIT_PLAN"),
         c("COVERAGE_ELECT"),
-        labels.decode(c("COVERAGE_ELECT"), labels.ENROLLMENT_STATUS_LABELS).alias("ENROLLMENT_STATUS"),
+        labels.decode("COVERAGE_ELECT", labels.ENROLLMENT_STATUS_LABELS).alias("ENROLLMENT_STATUS"),
         c("COVRG_CD"),
-        labels.decode(c("COVRG_CD"), labels.COVERAGE_LEVEL_LABELS).alias("COVERAGE_LEVEL"),
+        labels.decode("COVRG_CD", labels.COVERAGE_LEVEL_LABELS).alias("COVERAGE_LEVEL"),
         c("DED_CUR").alias("DEDUCTION_PER_PERIOD"),
         (c("DED_CUR") * F.lit(rules.pay_periods)).cast("decimal(29,2)").alias("ANNUAL_EE_COST"),
         c("COVERAGE_BEGIN_DT"),
@@ -88,8 +88,8 @@ def training_compliance(training: DataFrame, roster: DataFrame) -> DataFrame:
     return joined.select(
         *[c(n) for n in ROSTER_CONTEXT], c("CLINICAL_FLAG"),
         c("COURSE"), c("COURSE_TITLE"), c("ATTENDANCE"),
-        labels.decode(c("ATTENDANCE"), labels.COMPLETION_STATUS_LABELS).alias("COMPLETION_STATUS"),
+        labels.decode("ATTENDANCE", labels.COMPLETION_STATUS_LABELS).alias("COMPLETION_STATUS"),
         c("TRAINING_REASON"),
-        labels.decode(c("TRAINING_REASON"), labels.REQUIREMENT_TYPE_LABELS).alias("REQUIREMENT_TYPE"),
+        labels.decode("TRAINING_REASON", labels.REQUIREMENT_TYPE_LABELS).alias("REQUIREMENT_TYPE"),
         c("COURSE_START_DT"), c("COURSE_END_DT"), c("COURSE_GRADE"), c("TRAINING_TYPE"),
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from staffline.functions import dates, labels
 from staffline.functions.rules import DEFAULT_RULES, Rules
 from staffline.operators.effective import effective_as_of, effective_on_dates
-from staffline.operators.joins import LOOKUP_BROADCAST_MAX_ROWS, broadcast_if_bounded
+from staffline.operators.joins import LOOKUP_BROADCAST_MAX_ROWS, broadcast_bounded_sides
 
 ROSTER_COLUMNS = (
     "EMPLID", "FIRST_NAME", "LAST_NAME", "FULL_NAME", "GENDER", "GENDER_DESC", "MAR_STATUS",
@@ -166,61 +166,52 @@ def _build_roster(sources, as_of, rules, history, primary_job_only, snapshot_dat
     # scales with the (parameter-sized) number of dates.
     copies = len(snapshot_dates) if snap else 1
     limit = max(1, LOOKUP_BROADCAST_MAX_ROWS // copies)
+    small = broadcast_bounded_sides({"dept": (dept, dept_raw), "loc": (loc, loc_raw), "jobcode": (jobcode, jc_raw)},
+                                    limit)
     roster = (roster
-              .join(broadcast_if_bounded(dept, limit, counted=dept_raw), ["DEPTID", *extra], "left")
-              .join(broadcast_if_bounded(loc, limit, counted=loc_raw), ["LOCATION", *extra], "left")
-              .join(broadcast_if_bounded(jobcode, limit, counted=jc_raw), ["JOBCODE", *extra], "left"))
+              .join(small["dept"], ["DEPTID", *extra], "left")
+              .join(small["loc"], ["LOCATION", *extra], "left")
+              .join(small["jobcode"], ["JOBCODE", *extra], "left"))
 
-    termination_for_tenure = F.col("TERMINATION_DT")
+    # The derived columns, as one SQL projection (a single plan node).
+    as_of_sql = f"`{SNAPSHOT}`" if snap else dates.date_sql(as_of)
+    termination = "TERMINATION_DT"
     if history == "as_of" or snap:
-        termination_for_tenure = F.when(F.col("TERMINATION_DT") <= as_of_col, F.col("TERMINATION_DT"))
-    age = dates.age_years(F.col("BIRTHDATE"), as_of_col)
-    days = dates.service_days(F.col("HIRE_DT"), termination_for_tenure, as_of_col)
-    roster = roster.withColumn("AGE", age).withColumn("__service_days", days)
-
+        termination = f"CASE WHEN TERMINATION_DT <= {as_of_sql} THEN TERMINATION_DT END"
+    roster = roster.selectExpr(
+        "*",
+        f"{dates.age_sql('BIRTHDATE', as_of_sql)} AS __age",
+        f"{dates.service_days_sql('HIRE_DT', termination, as_of_sql)} AS __service_days",
+    )
     if has_ethnicity:
-        ethnic_code = F.col("ETHNIC_GRP_CD")
-        ethnic_desc = labels.decode(ethnic_code, labels.ETHNICITY_LABELS, labels.ETHNICITY_FALLBACK)
+        ethnic_code = "ETHNIC_GRP_CD"
+        ethnic_desc = labels.decode_sql("ETHNIC_GRP_CD", labels.ETHNICITY_LABELS, labels.ETHNICITY_FALLBACK)
     else:
-        ethnic_code = F.lit(None).cast("string")
-        ethnic_desc = F.lit(labels.ETHNICITY_ABSENT)
-    email_col = F.col("EMAIL_ADDR") if has_email else F.lit(None).cast("string")
-
-    c = F.col
-    tail = [c(SNAPSHOT).alias("SNAPSHOT_DATE")] if snap else []
-    return roster.select(
-        c("EMPLID"), c("FIRST_NAME"), c("LAST_NAME"), c("FULL_NAME"),
-        c("SEX").alias("GENDER"),
-        labels.decode(c("SEX"), labels.GENDER_LABELS).alias("GENDER_DESC"),
-        c("MAR_STATUS"),
-        labels.decode(c("MAR_STATUS"), labels.MARITAL_STATUS_LABELS).alias("MAR_STATUS_DESC"),
-        c("BIRTHDATE"),
-        c("AGE"),
-        dates.age_band(c("AGE")).alias("AGE_BAND"),
-        ethnic_code.alias("ETHNIC_GRP_CD"),
-        ethnic_desc.alias("ETHNICITY_DESC"),
-        c("HIRE_DT"), c("REHIRE_DT"), c("TERMINATION_DT"), c("CMPNY_SENIORITY_DT"),
-        dates.tenure_years(c("__service_days")).alias("TENURE_YEARS"),
-        dates.tenure_band(c("__service_days")).alias("TENURE_BAND"),
-        c("EMPL_STATUS"),
-        labels.decode(c("EMPL_STATUS"), labels.EMPLOYEE_STATUS_LABELS).alias("EMPL_STATUS_DESC"),
-        c("FULL_PART_TIME"),
-        labels.decode(c("FULL_PART_TIME"), labels.FULL_PART_TIME_LABELS,
-                      labels.FULL_PART_TIME_FALLBACK).alias("FULL_PART_TIME_DESC"),
-        c("REG_TEMP"),
-        c("EMPL_TYPE"),
-        labels.decode(c("EMPL_TYPE"), labels.EMPLOYEE_TYPE_LABELS).alias("EMPL_TYPE_DESC"),
-        c("DEPTID"), c("DEPT_NAME"), c("JOBCODE"), c("JOB_TITLE"), c("JOB_FAMILY"),
-        c("LOCATION"), c("LOCATION_NAME"), c("CITY"), c("STATE"), c("COUNTRY"),
-        c("FLSA_STATUS"),
-        labels.decode(c("FLSA_STATUS"), labels.FLSA_LABELS).alias("FLSA_DESC"),
-        c("COMP_FREQUENCY"), c("COMPRATE"), c("ANNUAL_RT"), c("HOURLY_RT"), c("STD_HOURS"),
-        c("GRADE"), c("SAL_ADMIN_PLAN"), c("SUPERVISOR_ID"), c("COMPANY"), c("BUSINESS_UNIT"),
-        c("POSITION_NBR"),
-        c("ACTION").alias("LAST_ACTION"),
-        c("ACTION_REASON").alias("LAST_ACTION_REASON"),
-        email_col.alias("EMAIL_ADDR"),
-        rules.clinical_flag(c("JOB_FAMILY")).alias("CLINICAL_FLAG"),
-        rules.service_line(c("DEPTID")).alias("SERVICE_LINE"),
-        *tail,
-    )
+        ethnic_code = "CAST(NULL AS STRING)"
+        ethnic_desc = labels.sql_string(labels.ETHNICITY_ABSENT)
+    email = "EMAIL_ADDR" if has_email else "CAST(NULL AS STRING)"
+    derived = {
+        "GENDER": "SEX",
+        "GENDER_DESC": labels.decode_sql("SEX", labels.GENDER_LABELS),
+        "MAR_STATUS_DESC": labels.decode_sql("MAR_STATUS", labels.MARITAL_STATUS_LABELS),
+        "AGE": "__age",
+        "AGE_BAND": dates.age_band_sql("__age"),
+        "ETHNIC_GRP_CD": ethnic_code,
+        "ETHNICITY_DESC": ethnic_desc,
+        "TENURE_YEARS": dates.tenure_years_sql("__service_days"),
+        "TENURE_BAND": dates.tenure_band_sql("__service_days"),
+        "EMPL_STATUS_DESC": labels.decode_sql("EMPL_STATUS", labels.EMPLOYEE_STATUS_LABELS),
+        "FULL_PART_TIME_DESC": labels.decode_sql("FULL_PART_TIME", labels.FULL_PART_TIME_LABELS,
+                                                 labels.FULL_PART_TIME_FALLBACK),
+        "EMPL_TYPE_DESC": labels.decode_sql("EMPL_TYPE", labels.EMPLOYEE_TYPE_LABELS),
+        "FLSA_DESC": labels.decode_sql("FLSA_STATUS", labels.FLSA_LABELS),
+        "LAST_ACTION": "ACTION",
+        "LAST_ACTION_REASON": "ACTION_REASON",
+        "EMAIL_ADDR": email,
+        "CLINICAL_FLAG": rules.clinical_flag_sql("JOB_FAMILY"),
+        "SERVICE_LINE": rules.service_line_sql("DEPTID"),
+    }
+    projection = [f"{derived[name]} AS {name}" if name in derived else name for name in ROSTER_COLUMNS]
+    if snap:
+        projection.append(f"`{SNAPSHOT}` AS SNAPSHOT_DATE")
+    return roster.selectExpr(*projection)

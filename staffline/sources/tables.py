@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -49,15 +50,28 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def read_tables(spark: SparkSession, source_dir: str, names: Iterable[str] = HR_TABLES,
                 required: Iterable[str] = REQUIRED_TABLES) -> dict[str, DataFrame]:
-    """The named extracts that exist; a missing required one is an error."""
-    found: dict[str, DataFrame] = {}
+    """The named extracts that exist; a missing required one is an error.
+
+    Resolving a Parquet table (listing files, reading a footer for the
+    schema) is driver-side metadata work, so the tables resolve concurrently.
+    """
+    names = list(dict.fromkeys(names))
     required = set(required)
-    for name in names:
+
+    def attempt(name: str):
         try:
-            found[name] = read_table(spark, source_dir, name)
-        except AnalysisException:
-            if name in required:
-                raise
+            return read_table(spark, source_dir, name), None
+        except AnalysisException as err:
+            return None, err
+
+    with ThreadPoolExecutor(max_workers=min(8, max(1, len(names)))) as pool:
+        results = list(pool.map(attempt, names))
+    found: dict[str, DataFrame] = {}
+    for name, (df, err) in zip(names, results):
+        if df is not None:
+            found[name] = df
+        elif name in required:
+            raise err
     return found
 
 
