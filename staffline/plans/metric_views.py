@@ -83,7 +83,9 @@ COMPENSATION = MetricView(
 TRAINING_COMPLIANCE = MetricView(
     name="mv_training_compliance",
     comment="Completion of required training, leavers included",
-    filter="REQUIREMENT_TYPE = 'Required'",
+    # The raw-code test is equivalent (unknown codes pass through the decode
+    # unchanged) and lets the filter reach the Parquet scan.
+    filter="TRAINING_REASON IN ('REQ', 'Required') AND REQUIREMENT_TYPE = 'Required'",
     dimensions=_dims(
         ("course_title", "COURSE_TITLE", "Course", ("training", "class")),
         ("completion_status", "COMPLETION_STATUS", "Completion Status"),

@@ -135,11 +135,14 @@ def _build_roster(sources, as_of, rules, history, primary_job_only, snapshot_dat
              .select("EMPLID", *extra, "FIRST_NAME", "LAST_NAME", F.col("NAME").alias("FULL_NAME")))
     personal = dated("ps_pers_data_effdt").select("EMPLID", *extra, "SEX", "MAR_STATUS")
 
-    # Employment shares the (EMPLID, EMPL_RCD) key; join it before any fan-out.
-    roster = job.join(employment, ["EMPLID", "EMPL_RCD"], "inner")
-    roster = (roster.join(person, "EMPLID", "inner")
+    # Person-level joins share the EMPLID partitioning.  Employment adds
+    # EMPL_RCD to the key; with partial-key co-partitioning allowed
+    # (spark.sql.requireAllClusterKeysForCoPartition=false) it reuses the
+    # EMPLID partitioning instead of shuffling the job rows a second time.
+    roster = (job.join(person, "EMPLID", "inner")
               .join(names, ["EMPLID", *extra], "inner")
-              .join(personal, ["EMPLID", *extra], "inner"))
+              .join(personal, ["EMPLID", *extra], "inner")
+              .join(employment, ["EMPLID", "EMPL_RCD"], "inner"))
 
     has_ethnicity = "ps_divers_ethnic" in sources
     if has_ethnicity:

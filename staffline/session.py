@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Joins keyed on (EMPLID, EMPL_RCD) may reuse an EMPLID hash partitioning.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
 
 
