@@ -105,3 +105,10 @@ def pay_equity_adjusted_gap(spark: SparkSession, source_dir: str, as_of=DEFAULT_
     fitted = adjusted_gap_by_group(rows, "job_family", "GRADE", "y", "female", "tenure", min_rows)
     return fitted.select("job_family", (F.lit(100.0) * (F.exp("coef") - F.lit(1.0))).alias("adjusted_gap_pct"),
                          F.col("rows"))
+
+
+def salary_by_department(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Mean, exact median and total salary and people per department, highest total first."""
+    return MV.query(_roster(spark, source_dir, as_of), ["department"],
+                    ["avg_annual_salary", "median_annual_salary", "total_salary_cost", "employee_count"],
+                    order_by=[("total_salary_cost", False)])

@@ -130,3 +130,9 @@ def approx_tenure_quantiles_by_department(spark: SparkSession, source_dir: str,
     q = F.percentile_approx(F.col("TENURE_YEARS").cast("double"), [0.5, 0.9], accuracy)
     return (active.groupBy(F.col("DEPT_NAME").alias("department")).agg(q.alias("q"))
             .select("department", F.col("q")[0].alias("median_tenure"), F.col("q")[1].alias("p90_tenure")))
+
+
+def hires_by_year(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """People in scope by hire year, and how many of them are active now."""
+    return MV.query(load_roster(spark, source_dir, as_of), ["hire_year"], ["total_employees", "headcount"],
+                    order_by=[("hire_year", True)])
