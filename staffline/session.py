@@ -39,23 +39,17 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
 
 
 def shared_work_dir(spark: SparkSession) -> str:
-    """The cluster-shared folder for checkpoints and intermediate tables.
+    """The cluster-shared folder for intermediate tables and stream checkpoints.
 
-    Read from ``spark.checkpoint.dir``.  Where the session does not name one,
-    a folder under the SQL warehouse (also shared by every executor) is used
-    and registered as the checkpoint folder.
+    Read from the session's ``spark.checkpoint.dir``; where the session does
+    not name one, a folder under the SQL warehouse (also shared by every
+    executor) is used.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
         return conf_dir.rstrip("/")
-    current = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return str(current.get()).rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    chosen = f"{warehouse}/_staffline_work"
-    spark.sparkContext.setCheckpointDir(chosen)
-    return chosen
+    return f"{warehouse}/_staffline_work"
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

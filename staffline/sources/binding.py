@@ -99,3 +99,13 @@ def load_bound_tables(spark: SparkSession, mapping: Mapping[str, str], qualifier
     for logical, physical in mapping.items():
         out[logical] = spark.table(f"{qualifier}.{physical}" if qualifier else physical)
     return out
+
+
+def load_sources(spark: SparkSession, schema: str, overrides: Mapping[str, str] | None = None) -> dict[str, DataFrame]:
+    """Every resolvable logical table of a catalog schema as a DataFrame.
+
+    Raises :class:`MissingSourceTable` when a required table is absent; a
+    missing optional table is simply left out.
+    """
+    mapping = resolve_table_names(catalog_table_names(spark, schema), overrides)
+    return load_bound_tables(spark, mapping, schema)

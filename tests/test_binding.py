@@ -43,3 +43,14 @@ def test_failed_binding_writes_nothing(spark):
     with pytest.raises(MissingSourceTable):
         bind_tables(spark, ["ps_job"], target_schema="binding_never")
     assert not spark.catalog.databaseExists("binding_never")
+
+
+def test_load_sources_from_a_catalog_schema(spark):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS hr_catalog_test")
+    for name in REQUIRED_ONLY + ["JOB_DATA"]:
+        spark.createDataFrame([("E1",)], "EMPLID string").write.mode("overwrite").saveAsTable(f"hr_catalog_test.{name}")
+    from staffline.sources.binding import load_sources
+    sources = load_sources(spark, "hr_catalog_test")
+    assert set(sources) == {"ps_job", "ps_person", "ps_names", "ps_pers_data_effdt", "ps_employment",
+                            "ps_dept_tbl", "ps_location_tbl", "ps_jobcode_tbl"}
+    assert sources["ps_job"].count() == 1
