@@ -1,0 +1,82 @@
+-- The roster at 2026-12-31 built without the ethnicity extract.
+SELECT
+  j.EMPLID,
+  n.FIRST_NAME,
+  n.LAST_NAME,
+  n.NAME AS FULL_NAME,
+  pd.SEX AS GENDER,
+  CASE pd.SEX WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' WHEN 'U' THEN 'Unknown' WHEN 'O' THEN 'Other'
+    ELSE pd.SEX END AS GENDER_DESC,
+  pd.MAR_STATUS,
+  CASE pd.MAR_STATUS WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' WHEN 'D' THEN 'Divorced'
+    WHEN 'W' THEN 'Widowed' ELSE pd.MAR_STATUS END AS MAR_STATUS_DESC,
+  p.BIRTHDATE,
+  CAST(floor(date_diff('day', p.BIRTHDATE, DATE '2026-12-31') / 365.25::DOUBLE) AS BIGINT) AS AGE,
+  CASE
+    WHEN floor(date_diff('day', p.BIRTHDATE, DATE '2026-12-31') / 365.25::DOUBLE) < 25 THEN 'Under 25'
+    WHEN floor(date_diff('day', p.BIRTHDATE, DATE '2026-12-31') / 365.25::DOUBLE) < 35 THEN '25-34'
+    WHEN floor(date_diff('day', p.BIRTHDATE, DATE '2026-12-31') / 365.25::DOUBLE) < 45 THEN '35-44'
+    WHEN floor(date_diff('day', p.BIRTHDATE, DATE '2026-12-31') / 365.25::DOUBLE) < 55 THEN '45-54'
+    ELSE '55+' END AS AGE_BAND,
+  CAST(NULL AS VARCHAR) AS ETHNIC_GRP_CD,
+  'Not Available' AS ETHNICITY_DESC,
+  e.HIRE_DT,
+  e.REHIRE_DT,
+  e.TERMINATION_DT,
+  e.CMPNY_SENIORITY_DT,
+  CAST(round(date_diff('day', e.HIRE_DT, coalesce(e.TERMINATION_DT, DATE '2026-12-31')) / 365.25::DOUBLE, 1)
+    AS DECIMAL(5,1)) AS TENURE_YEARS,
+  CASE
+    WHEN date_diff('day', e.HIRE_DT, coalesce(e.TERMINATION_DT, DATE '2026-12-31')) < 365 THEN 'Under 1 Year'
+    WHEN date_diff('day', e.HIRE_DT, coalesce(e.TERMINATION_DT, DATE '2026-12-31')) < 730 THEN '1-2 Years'
+    WHEN date_diff('day', e.HIRE_DT, coalesce(e.TERMINATION_DT, DATE '2026-12-31')) < 1825 THEN '2-5 Years'
+    WHEN date_diff('day', e.HIRE_DT, coalesce(e.TERMINATION_DT, DATE '2026-12-31')) < 3650 THEN '5-10 Years'
+    ELSE '10+ Years' END AS TENURE_BAND,
+  j.EMPL_STATUS,
+  CASE j.EMPL_STATUS WHEN 'A' THEN 'Active' WHEN 'T' THEN 'Terminated' WHEN 'L' THEN 'Leave of Absence'
+    WHEN 'R' THEN 'Retired' WHEN 'S' THEN 'Suspended' WHEN 'P' THEN 'Leave with Pay'
+    WHEN 'W' THEN 'Short Work Break' WHEN 'D' THEN 'Deceased' ELSE j.EMPL_STATUS END AS EMPL_STATUS_DESC,
+  j.FULL_PART_TIME,
+  CASE j.FULL_PART_TIME WHEN 'F' THEN 'Full-Time' WHEN 'P' THEN 'Part-Time' ELSE 'Per Diem' END
+    AS FULL_PART_TIME_DESC,
+  j.REG_TEMP,
+  j.EMPL_TYPE,
+  CASE j.EMPL_TYPE WHEN 'S' THEN 'Salaried' WHEN 'H' THEN 'Hourly' ELSE j.EMPL_TYPE END AS EMPL_TYPE_DESC,
+  j.DEPTID,
+  d.DESCR AS DEPT_NAME,
+  j.JOBCODE,
+  jc.DESCR AS JOB_TITLE,
+  jc.JOB_FAMILY,
+  j.LOCATION,
+  l.DESCR AS LOCATION_NAME,
+  l.CITY,
+  l.STATE,
+  l.COUNTRY,
+  j.FLSA_STATUS,
+  CASE j.FLSA_STATUS WHEN 'E' THEN 'Exempt' WHEN 'N' THEN 'Non-Exempt' ELSE j.FLSA_STATUS END AS FLSA_DESC,
+  j.COMP_FREQUENCY,
+  j.COMPRATE,
+  j.ANNUAL_RT,
+  j.HOURLY_RT,
+  j.STD_HOURS,
+  j.GRADE,
+  j.SAL_ADMIN_PLAN,
+  j.SUPERVISOR_ID,
+  j.COMPANY,
+  j.BUSINESS_UNIT,
+  j.POSITION_NBR,
+  j.ACTION AS LAST_ACTION,
+  j.ACTION_REASON AS LAST_ACTION_REASON,
+  CAST(NULL AS VARCHAR) AS EMAIL_ADDR,
+  CASE WHEN jc.JOB_FAMILY IN ('NRS', 'NURS', 'NURSING', 'THR', 'THER', 'THERAPY', 'AID', 'AIDE', 'CLIN', 'CLINICAL')
+    THEN 'Clinical' ELSE 'Non-Clinical' END AS CLINICAL_FLAG,
+  'Unassigned' AS SERVICE_LINE
+FROM ps_job j
+JOIN ps_person p ON j.EMPLID = p.EMPLID
+JOIN ps_names n ON j.EMPLID = n.EMPLID AND n.NAME_TYPE = 'PRI'
+JOIN ps_pers_data_effdt pd ON j.EMPLID = pd.EMPLID
+JOIN ps_employment e ON j.EMPLID = e.EMPLID AND j.EMPL_RCD = e.EMPL_RCD
+LEFT JOIN ps_dept_tbl d ON j.DEPTID = d.DEPTID AND d.EFF_STATUS = 'A'
+LEFT JOIN ps_location_tbl l ON j.LOCATION = l.LOCATION AND l.EFF_STATUS <> 'I'
+LEFT JOIN ps_jobcode_tbl jc ON j.JOBCODE = jc.JOBCODE AND jc.EFF_STATUS = 'A'
+WHERE j.EFFSEQ = 0
