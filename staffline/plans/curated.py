@@ -2,7 +2,9 @@
 
 The joins use EMPLID alone, so an employee with two roster rows (a second job,
 or fan-out) doubles their benefit, leave and training rows; callers that want
-one row per election build the roster with ``primary_job_only=True``.
+one row per election build the roster with ``primary_job_only=True``.  Each
+join splits off employees with very many rows (a placeholder worker) so that
+no single task receives them all.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions import labels
 from staffline.functions.rules import DEFAULT_RULES, Rules
+from staffline.operators.joins import HOT_KEY_ROWS, skew_split_join
 
 ROSTER_CONTEXT = ("EMPLID", "FIRST_NAME", "LAST_NAME", "DEPT_NAME", "JOB_TITLE", "SERVICE_LINE")
 
@@ -37,11 +40,12 @@ def available_balance(carried="HRS_CARRIED_OVER", earned="HRS_EARNED_YTD", taken
             - F.coalesce(F.col(taken), z) + F.coalesce(F.col(adjusted), z)).cast("decimal(14,2)")
 
 
-def benefits_summary(health_benefit: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def benefits_summary(health_benefit: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_RULES,
+                     hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Elected coverage (COVERAGE_ELECT 'E') with labels and annual employee cost."""
     elected = health_benefit.where(F.col("COVERAGE_ELECT") == "E").select(
         "EMPLID", "PLAN_TYPE", "BENEFIT_PLAN", "COVERAGE_ELECT", "COVRG_CD", "DED_CUR", "COVERAGE_BEGIN_DT")
-    joined = elected.join(roster.select(*ROSTER_CONTEXT), "EMPLID", "inner")
+    joined = skew_split_join(elected, roster.select(*ROSTER_CONTEXT), "EMPLID", "inner", hot_key_rows=hot_key_rows)
     c = F.col
     return joined.select(
         *[c(n) for n in ROSTER_CONTEXT],
@@ -58,12 +62,12 @@ def benefits_summary(health_benefit: DataFrame, roster: DataFrame, rules: Rules
     )
 
 
-def leave_balances(leave_accrual: DataFrame, roster: DataFrame) -> DataFrame:
+def leave_balances(leave_accrual: DataFrame, roster: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every accrual row of active employees with the computed available balance."""
     active = roster.where(F.col("EMPL_STATUS") == "A").select(*ROSTER_CONTEXT, "TENURE_YEARS")
     accrual = leave_accrual.select("EMPLID", "BENEFIT_PLAN", "ACCRUAL_PROC_DT", "HRS_CARRIED_OVER",
                                    "HRS_EARNED_YTD", "HRS_TAKEN_YTD", "HRS_ADJUSTED_YTD")
-    joined = accrual.join(active, "EMPLID", "inner")
+    joined = skew_split_join(accrual, active, "EMPLID", "inner", hot_key_rows=hot_key_rows)
     c = F.col
     return joined.select(
         *[c(n) for n in ROSTER_CONTEXT], c("TENURE_YEARS"),
@@ -74,16 +78,17 @@ def leave_balances(leave_accrual: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
-def training_compliance(training: DataFrame, roster: DataFrame) -> DataFrame:
+def training_compliance(training: DataFrame, roster: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Every training record of a known employee, with completion and requirement labels.
 
-    A placeholder worker may own a large share of training rows; adaptive
-    execution splits that join partition (skew join) instead of one task
-    taking them all.
+    A placeholder worker may own a large share of training rows, so the join
+    splits off employees with more than ``hot_key_rows`` records and joins
+    them through a broadcast (see :func:`skew_split_join`).
     """
     records = training.select("EMPLID", "COURSE", "COURSE_TITLE", "ATTENDANCE", "TRAINING_REASON",
                               "COURSE_START_DT", "COURSE_END_DT", "COURSE_GRADE", "TRAINING_TYPE")
-    joined = records.join(roster.select(*ROSTER_CONTEXT, "CLINICAL_FLAG"), "EMPLID", "inner")
+    joined = skew_split_join(records, roster.select(*ROSTER_CONTEXT, "CLINICAL_FLAG"), "EMPLID", "inner",
+                             hot_key_rows=hot_key_rows)
     c = F.col
     return joined.select(
         *[c(n) for n in ROSTER_CONTEXT], c("CLINICAL_FLAG"),

@@ -216,3 +216,29 @@ def test_every_dimension_and_measure_resolves(spark):
     assert total >= 41
     assert sum(len(v.measures) for v in METRIC_VIEWS.values()) >= 25
     assert F is not None
+
+
+def test_hot_learner_split_keeps_every_row(spark, data_root):
+    from staffline.jobs.common import load_roster
+    from staffline.sources.tables import read_table
+    source = f"{data_root}/odd"
+    roster = load_roster(spark, source)
+    records = read_table(spark, source, "ps_training")
+    plain = training_compliance(records, roster, hot_key_rows=10 ** 12)
+    split = training_compliance(records, roster, hot_key_rows=50)
+    assert plain.exceptAll(split).count() == 0 and split.exceptAll(plain).count() == 0
+
+
+def test_salted_path_matches_plain_join(spark):
+    from staffline.operators import joins
+    big = spark.createDataFrame([("h", i) for i in range(300)] + [("c", 1), ("x", 2)], "k string, v int")
+    small = spark.createDataFrame([("h", "a"), ("h", "b"), ("c", "z")], "k string, w string")
+    saved = joins.HOT_SIDE_BROADCAST_MAX_ROWS
+    joins.HOT_SIDE_BROADCAST_MAX_ROWS = 0
+    try:
+        for how in ("inner", "left"):
+            got = joins.skew_split_join(big, small, "k", how, hot_key_rows=100, salts=4)
+            want = big.join(small, "k", how)
+            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    finally:
+        joins.HOT_SIDE_BROADCAST_MAX_ROWS = saved
