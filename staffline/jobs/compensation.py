@@ -18,9 +18,12 @@ from staffline.plans.metrics import Measure
 NURSE_FAMILIES = ("NRS", "NURS", "NURSING")
 
 QUARTILES = MV.with_measures(
-    Measure("p25", "percentile(CAST(ANNUAL_RT AS DOUBLE), 0.25D)", "Salary 25th Percentile", format="currency_usd"),
-    Measure("p50", "percentile(CAST(ANNUAL_RT AS DOUBLE), 0.5D)", "Salary Median", format="currency_usd"),
-    Measure("p75", "percentile(CAST(ANNUAL_RT AS DOUBLE), 0.75D)", "Salary 75th Percentile", format="currency_usd"),
+    Measure("p25", "percentile(CAST(ANNUAL_RT AS DOUBLE), 0.25D)", "Salary 25th Percentile", format="currency_usd",
+            quantile=("ANNUAL_RT", 0.25)),
+    Measure("p50", "percentile(CAST(ANNUAL_RT AS DOUBLE), 0.5D)", "Salary Median", format="currency_usd",
+            quantile=("ANNUAL_RT", 0.5)),
+    Measure("p75", "percentile(CAST(ANNUAL_RT AS DOUBLE), 0.75D)", "Salary 75th Percentile", format="currency_usd",
+            quantile=("ANNUAL_RT", 0.75)),
     Measure("rows", "count(*)", "Roster Rows"),
 )
 

@@ -71,7 +71,8 @@ COMPENSATION = MetricView(
     ),
     measures=(
         Measure("avg_annual_salary", mean("ANNUAL_RT"), "Average Annual Salary", format="currency_usd"),
-        Measure("median_annual_salary", median("ANNUAL_RT"), "Median Annual Salary", format="currency_usd"),
+        Measure("median_annual_salary", median("ANNUAL_RT"), "Median Annual Salary", format="currency_usd",
+                quantile=("ANNUAL_RT", 0.5)),
         Measure("min_salary", "CAST(min(ANNUAL_RT) AS DOUBLE)", "Minimum Salary", format="currency_usd"),
         Measure("max_salary", "CAST(max(ANNUAL_RT) AS DOUBLE)", "Maximum Salary", format="currency_usd"),
         Measure("total_salary_cost", total("ANNUAL_RT"), "Total Salary Cost", format="currency_usd"),

@@ -12,12 +12,16 @@ counts, medians and ratios are never rolled up from a finer result.
 from __future__ import annotations
 
 import dataclasses
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staffline.operators.quantiles import KEY, exact_from_sketch, sketch_columns, with_group_key
+from staffline.session import materialize
+
 _PRIVATE = "__dim_"
 
 
@@ -37,7 +41,14 @@ class Dimension:
 
 @dataclass(frozen=True)
 class Measure:
-    """A named aggregate expression."""
+    """A named aggregate expression.
+
+    A measure with ``quantile=(column, p)`` is the exact interpolated
+    percentile p of ``column``; it is computed in a separate pass that never
+    gathers a whole group in one task (see
+    :func:`staffline.operators.quantiles.exact_percentiles`), and ``expr``
+    only documents it.
+    """
 
     name: str
     expr: str
@@ -45,6 +56,7 @@ class Measure:
     comment: str = ""
     synonyms: tuple[str, ...] = ()
     format: str | None = None
+    quantile: tuple[str, float] | None = None
 
     def metadata(self) -> dict:
         return _metadata(self.display_name, self.comment, self.synonyms, self.format)
@@ -126,9 +138,24 @@ class MetricView:
         for name, value in where.items():
             rows = rows.where(_match(F.col(_PRIVATE + name), value))
 
-        aggregates = [F.expr(m.expr).alias(m.name) for m in chosen]
+        quantiles = [m for m in chosen if m.quantile is not None]
+        if quantiles:
+            # Exact percentiles take two passes over the rows: keep only the
+            # columns the measures and dimensions use, and compute them once.
+            rows = materialize(rows.select(*_used_columns(rows, dims + list(needed.values()), chosen)))
+        aggregates = [F.expr(m.expr).alias(m.name) for m in chosen if m.quantile is None]
+        by_column: dict[str, list[Measure]] = {}
+        for m in quantiles:
+            by_column.setdefault(m.quantile[0], []).append(m)
+        for i, (column, measures) in enumerate(by_column.items()):
+            # The first pass of the exact percentiles rides along with the other aggregates.
+            aggregates += sketch_columns(column, [m.quantile[1] for m in measures], f"__q{i}")
+        if not aggregates:
+            aggregates = [F.count(F.lit(1)).alias("__rows")]
         group_cols = [F.col(_PRIVATE + d.name) for d in dims]
         lead: list[Column] = []
+        if rollup and quantiles:
+            raise ValueError("exact quantile measures are not available with rollup")
         if rollup:
             level = sum((F.lit(1) - F.grouping(c) for c in group_cols), F.lit(0)).cast("int")
             aggregates.append(level.alias("level"))
@@ -138,6 +165,8 @@ class MetricView:
             result = rows.groupBy(*group_cols).agg(*aggregates)
         else:
             result = rows.agg(*aggregates)
+        if quantiles:
+            result = self._join_quantiles(result, rows, [_PRIVATE + d.name for d in dims], by_column)
         result = result.select(
             *lead,
             *[F.col(_PRIVATE + d.name).alias(d.name, metadata=d.metadata()) for d in dims],
@@ -151,6 +180,28 @@ class MetricView:
         return result
 
 
+    @staticmethod
+    def _join_quantiles(result: DataFrame, rows: DataFrame, group_cols: list[str],
+                        by_column: dict[str, list[Measure]]) -> DataFrame:
+        stats = with_group_key(result, group_cols)
+        keyed_rows = with_group_key(rows, group_cols)
+        out = stats
+        for i, (column, measures) in enumerate(by_column.items()):
+            values = exact_from_sketch(keyed_rows, stats, column, [m.quantile[1] for m in measures],
+                                       [m.name for m in measures], f"__q{i}")
+            out = out.join(values, KEY, "left")
+        return out.drop(KEY)
+
+
+def _used_columns(rows: DataFrame, dims: list[Dimension], measures: list[Measure]) -> list[str]:
+    """Columns of ``rows`` that the given dimensions (private copies) and measures refer to."""
+    text = " ".join([m.expr for m in measures] + [m.quantile[0] for m in measures if m.quantile])
+    private = {_PRIVATE + d.name for d in dims}
+    used = [c for c in rows.columns if c in private
+            or (not c.startswith(_PRIVATE) and re.search(rf"(?<![\w`]){re.escape(c)}(?![\w`])", text, re.IGNORECASE))]
+    return used or [c for c in rows.columns if c in private] or rows.columns[:1]
+
+
 def _match(column: Column, value: object) -> Column:
     if value is None:
         return column.isNull()

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job benefits from.  Adaptive execution re-plans joins and
 # shuffle partition counts from runtime statistics and splits skewed join
@@ -55,3 +55,19 @@ def shared_work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared work folder for one run of a job."""
     return f"{shared_work_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and read it back.
+
+    For multi-pass algorithms over an expensive input: later passes read the
+    checkpoint instead of recomputing the input, and lineage is cut there, so a
+    lost executor recomputes only what depends on the checkpoint.  Spark
+    removes the files when the DataFrame is garbage collected
+    (``spark.cleaner.referenceTracking.cleanCheckpoints``).
+    """
+    spark = df.sparkSession
+    context = spark.sparkContext
+    if not context._jsc.sc().getCheckpointDir().isDefined():
+        context.setCheckpointDir(shared_work_dir(spark))
+    return df.checkpoint(eager=True)

@@ -72,3 +72,20 @@ def test_approximate_deciles_are_close_in_rank(spark, data_root):
             ranks = [i + 1 for i, v in enumerate(values) if v == value]
             assert ranks, (fam, col, value)
             assert min(abs(rk - target) for rk in ranks) <= max(1, 0.01 * n), (fam, col)
+
+
+def test_exact_percentiles_of_large_and_small_groups(spark):
+    from staffline.operators.quantiles import exact_percentiles
+    rng = random.Random(11)
+    rows = [("big", round(rng.uniform(0, 1e5), 3)) for _ in range(5000)]
+    rows += [("ties", float(v)) for v in [5] * 3000 + [6] * 1500 + [7] * 700]
+    rows += [("few", v) for v in (3.0, 1.0, 2.0)] + [(None, 4.0), (None, None), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    ps = [0.0, 0.1, 0.5, 0.9, 0.999, 1.0]
+    names = [f"q{i}" for i in range(len(ps))]
+    got = {r["g"]: [r[n] for n in names] for r in exact_percentiles(df, ["g"], "v", ps, names, accuracy=500).collect()}
+    assert "empty" not in got
+    for g in ("big", "ties", "few", None):
+        values = np.array(sorted(v for k, v in rows if k == g and v is not None))
+        for p, value in zip(ps, got[g]):
+            assert math.isclose(value, float(np.quantile(values, p)), rel_tol=1e-12, abs_tol=1e-9), (g, p)
