@@ -98,9 +98,10 @@ def pay_equity_adjusted_gap(spark: SparkSession, source_dir: str, as_of=DEFAULT_
 
     Fits ln(salary) = a + b*female + grade effects + c*tenure per family with
     at least ``min_rows`` rows and both genders; the gap is 100*(exp(b) - 1).
+    A logarithm needs a positive salary, so other rates are left out.
     """
     rows = (_roster(spark, source_dir, as_of).where(F.expr(MV.filter))
-            .where(F.col("GENDER").isin("F", "M") & F.col("TENURE_YEARS").isNotNull())
+            .where(F.col("GENDER").isin("F", "M") & F.col("TENURE_YEARS").isNotNull() & (F.col("ANNUAL_RT") > 0))
             .select(F.col("JOB_FAMILY").alias("job_family"), "GRADE",
                     F.ln(F.col("ANNUAL_RT").cast("double")).alias("y"),
                     (F.col("GENDER") == "F").cast("double").alias("female"),

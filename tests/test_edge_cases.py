@@ -2,8 +2,6 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from staffline.plans.curated import benefits_summary, leave_balances, training_compliance
 from staffline.plans.metric_views import BENEFITS, COMPENSATION, HEADCOUNT_WORKFORCE, TRAINING_COMPLIANCE
 from staffline.plans.roster import ROSTER_COLUMNS, employee_roster
@@ -215,7 +213,6 @@ def test_every_dimension_and_measure_resolves(spark):
         total += len(view.dimensions)
     assert total >= 41
     assert sum(len(v.measures) for v in METRIC_VIEWS.values()) >= 25
-    assert F is not None
 
 
 def test_hot_learner_split_keeps_every_row(spark, data_root):
