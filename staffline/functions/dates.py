@@ -29,14 +29,17 @@ def date_sql(value: str | dt.date | None) -> str:
 
 
 def age_sql(birthdate: str, as_of: str) -> str:
+    """Whole years lived: days / 365.25, floored (not calendar age)."""
     return f"CAST(floor(datediff({as_of}, {birthdate}) / {DAYS_PER_YEAR}D) AS BIGINT)"
 
 
 def service_days_sql(hire_dt: str, termination_dt: str, as_of: str) -> str:
+    """Days from hire to termination, or to ``as_of`` while employed (may be negative)."""
     return f"datediff(coalesce({termination_dt}, {as_of}), {hire_dt})"
 
 
 def tenure_years_sql(days: str) -> str:
+    """Service days in 365.25-day years, rounded to one place."""
     return f"CAST(round({days} / {DAYS_PER_YEAR}D, 1) AS DECIMAL(5,1))"
 
 
@@ -45,26 +48,5 @@ def age_band_sql(age: str) -> str:
 
 
 def tenure_band_sql(days: str) -> str:
+    """Bands on the day count itself (365-day years), so 364 days is 'Under 1 Year'."""
     return labels.band_sql(days, labels.TENURE_BANDS, labels.TENURE_BAND_LAST)
-
-
-def age_years(birthdate: Column, as_of: Column) -> Column:
-    """Whole years lived: days / 365.25, floored (not calendar age)."""
-    return F.floor(F.datediff(as_of, birthdate) / F.lit(DAYS_PER_YEAR)).cast("bigint")
-
-
-def service_days(hire_dt: Column, termination_dt: Column, as_of: Column) -> Column:
-    """Days from hire to termination, or to ``as_of`` while employed."""
-    return F.datediff(F.coalesce(termination_dt, as_of), hire_dt)
-
-
-def tenure_years(days: Column) -> Column:
-    """Service days in 365.25-day years, rounded to one place."""
-    return F.round(days / F.lit(DAYS_PER_YEAR), 1).cast("decimal(5,1)")
-
-
-
-
-def month_start(value: str | dt.date) -> dt.date:
-    day = dt.date.fromisoformat(str(value))
-    return day.replace(day=1)
