@@ -1,0 +1,40 @@
+"""Lag and lead across partitions for a key with a long history (rows made up for the test)."""
+
+import datetime as dt
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from staffline.operators.effective import effective_as_of, effective_on_dates, neighbour_values
+
+
+def _history(spark):
+    start = dt.date(2000, 1, 1)
+    rows = [("HOT", 0, start + dt.timedelta(days=i), i % 2, f"D{i % 7}") for i in range(400)]
+    rows += [("K1", 0, start + dt.timedelta(days=3 * i), 0, f"D{i % 2}") for i in range(5)]
+    rows += [("K2", 1, start, 0, None)]
+    return spark.createDataFrame(rows, "EMPLID string, EMPL_RCD int, EFFDT date, EFFSEQ int, DEPTID string")
+
+
+def test_neighbours_match_a_window_in_both_directions(spark):
+    df = _history(spark)
+    keys, order = ["EMPLID", "EMPL_RCD"], ["EFFDT", "EFFSEQ"]
+    w = Window.partitionBy(*keys).orderBy(*order)
+    want = {(r["EMPLID"], r["EFFDT"], r["EFFSEQ"]): (r["p"], r["n"]) for r in
+            df.select("*", F.lag("DEPTID").over(w).alias("p"), F.lead("DEPTID").over(w).alias("n")).collect()}
+    prev = neighbour_values(df, keys, order, ["DEPTID"], "previous", partitions=5)
+    nxt = neighbour_values(df, keys, order, ["DEPTID"], "next", partitions=5)
+    got_prev = {(r["EMPLID"], r["EFFDT"], r["EFFSEQ"]): r["__prev_DEPTID"] for r in prev.collect()}
+    got_next = {(r["EMPLID"], r["EFFDT"], r["EFFSEQ"]): r["__next_DEPTID"] for r in nxt.collect()}
+    assert got_prev == {k: v[0] for k, v in want.items()}
+    assert got_next == {k: v[1] for k, v in want.items()}
+
+
+def test_multi_date_selection_equals_single_date_selection(spark):
+    df = _history(spark)
+    dates = [dt.date(2000, 1, 1), dt.date(2000, 3, 15), dt.date(2001, 6, 30), dt.date(1999, 1, 1)]
+    many = effective_on_dates(df, ["EMPLID", "EMPL_RCD"], dates, out_col="at")
+    for d in dates:
+        one = effective_as_of(df, ["EMPLID", "EMPL_RCD"], F.lit(d))
+        part = many.where(F.col("at") == F.lit(d)).drop("at").select(*df.columns)
+        assert one.exceptAll(part).count() == 0 and part.exceptAll(one).count() == 0
