@@ -19,7 +19,7 @@ DEFAULT_TARGET_SCHEMA = "hcm_analytics"
 
 
 def load_roster(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES,
-                history: str = "reference", primary_job_only: bool = False, drop: tuple[str, ...] = ()) -> DataFrame:
+                history: str = "plain", primary_job_only: bool = False, drop: tuple[str, ...] = ()) -> DataFrame:
     """The roster built from the extracts in ``source_dir``."""
     names = [n for n in ROSTER_TABLES if n not in drop]
     sources = read_tables(spark, source_dir, names)

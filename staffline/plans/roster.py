@@ -2,7 +2,7 @@
 
 Two history modes:
 
-* ``"reference"`` keeps every job row with sequence 0, and joins names,
+* ``"plain"`` keeps every job row with sequence 0, and joins names,
   personal data and lookups without looking at their dates.  Every match
   multiplies rows (a second primary name, two primary ethnicity rows or two
   active rows of one department all fan out), exactly like the plain joins.
@@ -43,7 +43,7 @@ JOB_COLUMNS = (
     "POSITION_NBR", "ACTION", "ACTION_REASON",
 )
 
-HISTORY_MODES = ("reference", "as_of")
+HISTORY_MODES = ("plain", "as_of")
 
 # Keys of the dated tables for point-in-time selection.
 AS_OF_KEYS = {
@@ -68,7 +68,7 @@ def _dated(sources: Mapping[str, DataFrame], name: str, history: str, as_of, sna
     return df
 
 
-def job_rows(sources: Mapping[str, DataFrame], as_of=None, history: str = "reference",
+def job_rows(sources: Mapping[str, DataFrame], as_of=None, history: str = "plain",
              primary_job_only: bool = False) -> DataFrame:
     """The job rows a roster is built from."""
     as_of_col = dates.as_date(as_of)
@@ -82,7 +82,7 @@ def job_rows(sources: Mapping[str, DataFrame], as_of=None, history: str = "refer
 
 
 def employee_roster(sources: Mapping[str, DataFrame], as_of: str | dt.date | None = None,
-                    rules: Rules = DEFAULT_RULES, history: str = "reference",
+                    rules: Rules = DEFAULT_RULES, history: str = "plain",
                     primary_job_only: bool = False) -> DataFrame:
     """The 54-column labelled roster.
 

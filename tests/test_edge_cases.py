@@ -94,11 +94,11 @@ def test_history_modes(spark):
     x.add("ps_job", **{**x.rows["ps_job"][0], "EFFDT": D("2001-06-01")})
     x.add("ps_job", **{**x.rows["ps_job"][0], "EFFDT": D("2001-06-01"), "EFFSEQ": 1, "EMPL_STATUS": "T"})
     frames = x.frames(spark)
-    reference = employee_roster(frames, "2002-01-01")
+    plain = employee_roster(frames, "2002-01-01")
     as_of = employee_roster(frames, "2002-01-01", history="as_of")
     measures = ["headcount", "terminated_count"]
-    assert reference.count() == 2 and as_of.count() == 1
-    assert HEADCOUNT_WORKFORCE.query(reference, [], measures).collect()[0][:] == (1, 0)
+    assert plain.count() == 2 and as_of.count() == 1
+    assert HEADCOUNT_WORKFORCE.query(plain, [], measures).collect()[0][:] == (1, 0)
     assert HEADCOUNT_WORKFORCE.query(as_of, [], measures).collect()[0][:] == (0, 1)
 
 

@@ -39,9 +39,9 @@ def test_history_modes_agree_without_history(spark):
     for i in range(6):
         x.person(f"E{i}", hire=f"201{i}-03-01", status="AT"[i % 2], term="2020-01-01" if i % 2 else None)
     frames = x.frames(spark)
-    reference = employee_roster(frames, "2026-12-31")
+    plain = employee_roster(frames, "2026-12-31")
     as_of = employee_roster(frames, "2026-12-31", history="as_of")
-    assert sorted(reference.collect()) == sorted(as_of.collect())
+    assert sorted(plain.collect()) == sorted(as_of.collect())
 
 
 def test_snapshot_roster_equals_single_date_rosters(spark, data_root):
