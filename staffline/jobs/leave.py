@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from staffline.functions import dates
 from staffline.jobs.common import DEFAULT_AS_OF, load_roster
 from staffline.operators.effective import latest_per_key
+from staffline.operators.joins import skew_split_join
 from staffline.plans.curated import available_balance
 from staffline.plans.curated import leave_balances as build_leave
 from staffline.sources.tables import read_table
@@ -50,3 +51,30 @@ def leave_balance_by_department(spark: SparkSession, source_dir: str, as_of=DEFA
                  F.sum("AVAILABLE_BALANCE").cast("double").alias("total_hours"),
                  F.try_divide(F.sum("AVAILABLE_BALANCE").cast("double"),
                               F.count("AVAILABLE_BALANCE").cast("double")).alias("mean_hours")))
+
+
+def hourly_rate():
+    """Hourly pay: the recorded hourly rate, else annual pay over 52 weeks of standard hours."""
+    weekly_hours = F.when(F.col("STD_HOURS") > 0, F.col("STD_HOURS").cast("double"))
+    return F.coalesce(F.col("HOURLY_RT").cast("double"),
+                      F.col("ANNUAL_RT").cast("double") / (weekly_hours * F.lit(52.0)))
+
+
+def leave_liability_by_department(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Value of available leave per department and leave type at ``as_of``.
+
+    Each active person's latest balance per leave plan (on or before
+    ``as_of``) is valued at the hourly rate of their point-in-time primary job
+    (the smallest department name when several rows remain).  Negative
+    balances reduce the liability; people without a rate count in hours only.
+    """
+    balances = latest_balances(read_table(spark, source_dir, "ps_leave_accrual"), as_of)
+    roster = load_roster(spark, source_dir, as_of, history="as_of", primary_job_only=True)
+    people = (roster.where(F.col("EMPL_STATUS") == "A")
+              .groupBy("EMPLID").agg(F.min(F.struct(F.col("DEPT_NAME"), hourly_rate().alias("rate"))).alias("p"))
+              .select("EMPLID", F.col("p.DEPT_NAME").alias("department"), F.col("p.rate").alias("rate")))
+    valued = skew_split_join(balances, people, "EMPLID", "inner")
+    return (valued.groupBy("department", F.col("BENEFIT_PLAN").alias("leave_type"))
+            .agg(F.count_distinct("EMPLID").alias("people"),
+                 F.sum("AVAILABLE_BALANCE").cast("double").alias("available_hours"),
+                 F.sum(F.col("AVAILABLE_BALANCE").cast("double") * F.col("rate")).alias("liability")))
