@@ -40,9 +40,7 @@ def broadcast_bounded_sides(sides: dict[str, tuple[DataFrame, DataFrame]],
 
 # A join key holding more rows than this on the large side is treated as hot.
 HOT_KEY_ROWS = 1_000_000
-# Hot keys are joined through a broadcast of the small side's matching rows
-# when those rows number at most this; otherwise they are salted.
-HOT_SIDE_BROADCAST_MAX_ROWS = 2_000_000
+# Hot keys' rows are spread over this many salts.
 HOT_KEY_SALTS = 64
 
 
@@ -50,29 +48,24 @@ def skew_split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inne
                     hot_key_rows: int = HOT_KEY_ROWS, salts: int = HOT_KEY_SALTS) -> DataFrame:
     """``big.join(small, key, how)`` that does not send a hot key's rows to one task.
 
-    Keys with more than ``hot_key_rows`` rows on ``big`` (at most
-    rows / ``hot_key_rows`` of them, so a bounded set, checked before it is
-    broadcast) are split off.  Their rows join the small side's matching rows
-    through a broadcast when those are few enough, else through a join salted
-    ``salts`` ways (big rows spread by a hash of the row, small rows copied once
-    per salt).  All other rows take the ordinary shuffle join.  ``how`` is
-    ``inner`` or ``left``.  Adaptive skew handling cannot do this split when the
-    small side's partitioning is reused from earlier joins.
+    Keys with more than ``hot_key_rows`` rows on ``big`` number at most
+    rows / ``hot_key_rows``, so that set is broadcast (a proven bound).  Their
+    rows join through a salted shuffle join: big rows spread over ``salts``
+    salts by a hash of the row, and the small side's matching rows copied once
+    per salt.  All other rows take the ordinary shuffle join.  The plan is one
+    query; with no hot key the salted branch is empty and adaptive execution
+    drops it.  ``how`` is ``inner`` or ``left``.  Adaptive skew handling
+    cannot do this split when the small side's partitioning is reused from
+    earlier joins.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    hot = big.groupBy(key).agg(F.count(F.lit(1)).alias("__rows")).where(F.col("__rows") > hot_key_rows).select(key)
-    hot_n = hot.count()
-    if hot_n == 0:
-        return big.join(small, key, how)
-    hot_b = F.broadcast(hot)
-    cold = big.join(hot_b, key, "left_anti").join(small, key, how)
-    big_hot = big.join(hot_b, key, "left_semi")
-    small_hot = small.join(hot_b, key, "left_semi")
-    if small_hot.count() <= HOT_SIDE_BROADCAST_MAX_ROWS:
-        warm = big_hot.join(F.broadcast(small_hot), key, how)
-    else:
-        salted_big = big_hot.withColumn("__salt", F.pmod(F.xxhash64(*big_hot.columns), F.lit(salts)).cast("int"))
-        salted_small = small_hot.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        warm = salted_big.join(salted_small, [key, "__salt"], how).drop("__salt")
+    hot = F.broadcast(big.groupBy(key).agg(F.count(F.lit(1)).alias("__rows"))
+                      .where(F.col("__rows") > hot_key_rows).select(key))
+    cold = big.join(hot, key, "left_anti").join(small, key, how)
+    big_hot = big.join(hot, key, "left_semi")
+    salted_big = big_hot.withColumn("__salt", F.pmod(F.xxhash64(*big_hot.columns), F.lit(salts)).cast("int"))
+    salted_small = (small.join(hot, key, "left_semi")
+                    .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
+    warm = salted_big.join(salted_small, [key, "__salt"], how).drop("__salt")
     return cold.unionByName(warm)

@@ -228,14 +228,10 @@ def test_hot_learner_split_keeps_every_row(spark, data_root):
 
 def test_salted_path_matches_plain_join(spark):
     from staffline.operators import joins
-    big = spark.createDataFrame([("h", i) for i in range(300)] + [("c", 1), ("x", 2)], "k string, v int")
+    big = spark.createDataFrame([("h", i) for i in range(300)] + [("g", i) for i in range(150)] + [("c", 1), ("x", 2)],
+                                "k string, v int")
     small = spark.createDataFrame([("h", "a"), ("h", "b"), ("c", "z")], "k string, w string")
-    saved = joins.HOT_SIDE_BROADCAST_MAX_ROWS
-    joins.HOT_SIDE_BROADCAST_MAX_ROWS = 0
-    try:
-        for how in ("inner", "left"):
-            got = joins.skew_split_join(big, small, "k", how, hot_key_rows=100, salts=4)
-            want = big.join(small, "k", how)
-            assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    finally:
-        joins.HOT_SIDE_BROADCAST_MAX_ROWS = saved
+    for how in ("inner", "left"):
+        got = joins.skew_split_join(big, small, "k", how, hot_key_rows=100, salts=4)
+        want = big.join(small, "k", how)
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
