@@ -147,9 +147,9 @@ class MetricView:
         by_column: dict[str, list[Measure]] = {}
         for m in quantiles:
             by_column.setdefault(m.quantile[0], []).append(m)
-        for i, (column, measures) in enumerate(by_column.items()):
+        for i, (column, group) in enumerate(by_column.items()):
             # The first pass of the exact percentiles rides along with the other aggregates.
-            aggregates += sketch_columns(column, [m.quantile[1] for m in measures], f"__q{i}")
+            aggregates += sketch_columns(column, [m.quantile[1] for m in group], f"__q{i}")
         if not aggregates:
             aggregates = [F.count(F.lit(1)).alias("__rows")]
         group_cols = [F.col(_PRIVATE + d.name) for d in dims]
@@ -179,16 +179,15 @@ class MetricView:
             ])
         return result
 
-
     @staticmethod
     def _join_quantiles(result: DataFrame, rows: DataFrame, group_cols: list[str],
                         by_column: dict[str, list[Measure]]) -> DataFrame:
         stats = with_group_key(result, group_cols)
         keyed_rows = with_group_key(rows, group_cols)
         out = stats
-        for i, (column, measures) in enumerate(by_column.items()):
-            values = exact_from_sketch(keyed_rows, stats, column, [m.quantile[1] for m in measures],
-                                       [m.name for m in measures], f"__q{i}")
+        for i, (column, group) in enumerate(by_column.items()):
+            values = exact_from_sketch(keyed_rows, stats, column, [m.quantile[1] for m in group],
+                                       [m.name for m in group], f"__q{i}")
             out = out.join(values, KEY, "left")
         return out.drop(KEY)
 
