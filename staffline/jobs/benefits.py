@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from staffline.functions import dates, labels
 from staffline.jobs.common import DEFAULT_AS_OF, load_roster
+from staffline.operators.joins import skew_split_join
 from staffline.plans import benefits as plans
 from staffline.plans.curated import benefits_summary as build_benefits
 from staffline.plans.metric_views import BENEFITS as MV
@@ -108,7 +109,7 @@ def benefit_cost_by_department(spark: SparkSession, source_dir: str, as_of=DEFAU
     roster = load_roster(spark, source_dir, as_of, history="as_of", primary_job_only=True)
     home = (roster.where(F.col("EMPL_STATUS") == "A").groupBy("EMPLID")
             .agg(F.min("DEPT_NAME").alias("department")))
-    joined = elections.join(home, "EMPLID", "inner")
+    joined = skew_split_join(elections, home, "EMPLID", "inner")
     return (joined.groupBy("department", labels.benefit_category("PLAN_TYPE").alias("benefit_category"))
             .agg(F.count_distinct("EMPLID").alias("people"),
                  F.sum(F.col("DED_CUR") * F.lit(pay_periods)).cast("double").alias("annual_cost")))
