@@ -38,3 +38,23 @@ def test_multi_date_selection_equals_single_date_selection(spark):
         one = effective_as_of(df, ["EMPLID", "EMPL_RCD"], F.lit(d))
         part = many.where(F.col("at") == F.lit(d)).drop("at").select(*df.columns)
         assert one.exceptAll(part).count() == 0 and part.exceptAll(one).count() == 0
+
+
+def test_person_level_joins_for_a_hot_employee(spark):
+    from staffline.plans.roster import join_person_level
+    job = spark.createDataFrame([("HOT", i % 2, i) for i in range(300)] + [("E1", 0, 1), ("E2", 0, 2)],
+                                "EMPLID string, EMPL_RCD int, V int")
+    person = spark.createDataFrame([("HOT", "x"), ("E1", "y")], "EMPLID string, P string")
+    names = spark.createDataFrame([("HOT", "n1"), ("HOT", "n2"), ("E1", "n3")], "EMPLID string, N string")
+    employment = spark.createDataFrame([("HOT", 0, "h0"), ("HOT", 1, "h1"), ("E1", 0, "e")],
+                                       "EMPLID string, EMPL_RCD int, H string")
+    ethnic = spark.createDataFrame([("HOT", "1"), ("E2", "2")], "EMPLID string, C string")
+    joins = [(person, ["EMPLID"], "inner"), (names, ["EMPLID"], "inner"),
+             (employment, ["EMPLID", "EMPL_RCD"], "inner"), (ethnic, ["EMPLID"], "left")]
+    want = job
+    for table, keys, how in joins:
+        want = want.join(table, keys, how)
+    got = join_person_level(job, joins, hot_key_rows=100, salts=8)
+    assert got.count() == 601
+    assert want.exceptAll(got.select(*want.columns)).count() == 0
+    assert got.select(*want.columns).exceptAll(want).count() == 0
