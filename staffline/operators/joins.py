@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Organisation lookups (departments, locations, job codes) hold hundreds to
@@ -44,6 +44,17 @@ HOT_KEY_ROWS = 1_000_000
 HOT_KEY_SALTS = 64
 
 
+def salt_column(salts: int) -> Column:
+    """A salt in ``[0, salts)`` drawn per row.
+
+    Random rather than a hash of the row, so that exact copies of one row
+    spread too and no extra column has to be read.  Any salt is correct (each
+    row meets the one copy of the other side with its salt); Spark reruns a
+    recomputed random stage as a whole.
+    """
+    return F.floor(F.rand(17) * F.lit(salts)).cast("int")
+
+
 def skew_split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
                     hot_key_rows: int = HOT_KEY_ROWS, salts: int = HOT_KEY_SALTS) -> DataFrame:
     """``big.join(small, key, how)`` that does not send a hot key's rows to one task.
@@ -51,8 +62,7 @@ def skew_split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inne
     Keys with more than ``hot_key_rows`` rows on ``big`` number at most
     rows / ``hot_key_rows``, so that set is broadcast (a proven bound).  Their
     rows join through a salted shuffle join: big rows spread over ``salts``
-    salts by a hash of the row, and the small side's matching rows copied once
-    per salt.  All other rows take the ordinary shuffle join.  The plan is one
+    random salts, and the small side's matching rows copied once per salt.  All other rows take the ordinary shuffle join.  The plan is one
     query; with no hot key the salted branch is empty and adaptive execution
     drops it.  ``how`` is ``inner`` or ``left``.  Adaptive skew handling
     cannot do this split when the small side's partitioning is reused from
@@ -64,7 +74,7 @@ def skew_split_join(big: DataFrame, small: DataFrame, key: str, how: str = "inne
                       .where(F.col("__rows") > hot_key_rows).select(key))
     cold = big.join(hot, key, "left_anti").join(small, key, how)
     big_hot = big.join(hot, key, "left_semi")
-    salted_big = big_hot.withColumn("__salt", F.pmod(F.xxhash64(*big_hot.columns), F.lit(salts)).cast("int"))
+    salted_big = big_hot.withColumn("__salt", salt_column(salts))
     salted_small = (small.join(hot, key, "left_semi")
                     .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
     warm = salted_big.join(salted_small, [key, "__salt"], how).drop("__salt")

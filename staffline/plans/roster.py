@@ -27,6 +27,7 @@ from staffline.operators.joins import (
     HOT_KEY_SALTS,
     LOOKUP_BROADCAST_MAX_ROWS,
     broadcast_bounded_sides,
+    salt_column,
 )
 
 ROSTER_COLUMNS = (
@@ -123,14 +124,15 @@ def join_person_level(job: DataFrame, joins, hot_key_rows: int = HOT_KEY_ROWS, s
     reused, adaptive skew handling cannot split an employee with a huge job
     history, so employees with more than ``hot_key_rows`` job rows (at most
     rows / ``hot_key_rows`` of them, a broadcast set) take a salted copy of
-    the joins: their job rows spread over ``salts`` salts and the matching
-    person-level rows are copied once per salt.
+    the joins: their job rows spread over ``salts`` random salts (so even
+    exact copies of one row spread) and the matching person-level rows are
+    copied once per salt.
     """
     hot = F.broadcast(job.groupBy("EMPLID").agg(F.count(F.lit(1)).alias("__rows"))
                       .where(F.col("__rows") > hot_key_rows).select("EMPLID"))
     cold = job.join(hot, "EMPLID", "left_anti")
     warm = job.join(hot, "EMPLID", "left_semi")
-    warm = warm.withColumn("__salt", F.pmod(F.xxhash64(*warm.columns), F.lit(salts)).cast("int"))
+    warm = warm.withColumn("__salt", salt_column(salts))
     for table, keys, how in joins:
         cold = cold.join(table, keys, how)
         copies = (table.join(hot, "EMPLID", "left_semi")

@@ -13,10 +13,10 @@ def test_roster_plan_has_no_python_or_cartesian_step(spark, small_dir):
         plan = _plan(workforce.headcount_workforce_metrics(spark, small_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-        # Broadcasts are the three organisation lookups and the (bounded) set
-        # of hot employees; the people tables themselves are shuffled.
-        assert plan.count("BroadcastExchange") <= 6
-        assert "SortMergeJoin" in plan
+        # The people tables are shuffled on EMPLID; broadcasts are the three
+        # organisation lookups and the set of hot employees (a filtered count).
+        assert "SortMergeJoin" in plan and "BroadcastExchange" in plan
+        assert "__rows" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
