@@ -65,13 +65,14 @@ def leave_liability_by_department(spark: SparkSession, source_dir: str, as_of=DE
 
     Each active person's latest balance per leave plan (on or before
     ``as_of``) is valued at the hourly rate of their point-in-time primary job
-    (the smallest department name when several rows remain).  Negative
+    (the smallest non-NULL department name when several rows remain).  Negative
     balances reduce the liability; people without a rate count in hours only.
     """
     balances = latest_balances(read_table(spark, source_dir, "ps_leave_accrual"), as_of)
     roster = load_roster(spark, source_dir, as_of, history="as_of", primary_job_only=True)
     people = (roster.where(F.col("EMPL_STATUS") == "A")
-              .groupBy("EMPLID").agg(F.min(F.struct(F.col("DEPT_NAME"), hourly_rate().alias("rate"))).alias("p"))
+              .groupBy("EMPLID").agg(F.min(F.struct(F.col("DEPT_NAME").isNull().alias("no_dept"), F.col("DEPT_NAME"),
+                                                    hourly_rate().alias("rate"))).alias("p"))
               .select("EMPLID", F.col("p.DEPT_NAME").alias("department"), F.col("p.rate").alias("rate")))
     valued = skew_split_join(balances, people, "EMPLID", "inner")
     return (valued.groupBy("department", F.col("BENEFIT_PLAN").alias("leave_type"))

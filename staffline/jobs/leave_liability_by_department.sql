@@ -8,7 +8,7 @@ WITH d AS (SELECT DISTINCT * FROM ps_leave_accrual WHERE ACCRUAL_PROC_DT <= DATE
                                CAST(ANNUAL_RT AS DOUBLE) / (CASE WHEN STD_HOURS > 0 THEN CAST(STD_HOURS AS DOUBLE) END * 52.0)) AS rate
                FROM primary_job_roster_as_of WHERE EMPL_STATUS = 'A'),
      people AS (SELECT EMPLID, DEPT_NAME AS department, rate FROM (
-                  SELECT *, row_number() OVER (PARTITION BY EMPLID ORDER BY DEPT_NAME ASC NULLS FIRST, rate ASC NULLS FIRST) AS rn
+                  SELECT *, row_number() OVER (PARTITION BY EMPLID ORDER BY DEPT_NAME ASC NULLS LAST, rate ASC NULLS FIRST) AS rn
                   FROM rated) WHERE rn = 1)
 SELECT p.department, l.BENEFIT_PLAN AS leave_type,
        count(DISTINCT l.EMPLID) AS people,
