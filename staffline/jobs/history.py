@@ -61,9 +61,11 @@ def department_transfer_flows(spark: SparkSession, source_dir: str) -> DataFrame
 def promotion_rate_by_department(spark: SparkSession, source_dir: str) -> DataFrame:
     """Promotions per department and year against the department's active people on 1 January.
 
-    Years run from the first to the last year with job rows.  The people in
-    effect on each 1 January come from one pass over the history: each job
-    version is tagged with the year starts it covers.
+    Years run from the first to the last year with job rows.  The rows in
+    effect on every 1 January come from one aggregation over the history (see
+    :func:`effective_on_dates`).  Promotion and base counts are stacked and
+    summed per (year, department), so a NULL department is a group like any
+    other and no join is needed.
     """
     job = read_table(spark, source_dir, "ps_job").dropDuplicates()
     span = job.agg(F.min("EFFDT").alias("lo"), F.max("EFFDT").alias("hi")).first()
@@ -73,20 +75,16 @@ def promotion_rate_by_department(spark: SparkSession, source_dir: str) -> DataFr
     in_effect = effective_on_dates(job, plans.JOB_KEY, starts, out_col="year_start")
     base = (in_effect.where(F.col("EMPL_STATUS") == "A")
             .groupBy(F.year("year_start").alias("year"), "DEPTID")
-            .agg(F.count_distinct("EMPLID").alias("base")))
+            .agg(F.lit(0).cast("bigint").alias("promotions"), F.count_distinct("EMPLID").alias("base")))
     promotions = (job.where(F.col("ACTION") == "PRO")
-                  .groupBy(F.year("EFFDT").alias("year"), "DEPTID").agg(F.count(F.lit(1)).alias("promotions")))
-    # Full outer join with a null-safe department key: take keys from whichever side matched.
-    joined = (promotions.alias("p").join(base.alias("b"),
-                                        (F.col("p.year") == F.col("b.year")) & F.col("p.DEPTID").eqNullSafe(F.col("b.DEPTID")),
-                                        "full_outer")
-              .select(F.coalesce(F.col("p.year"), F.col("b.year")).alias("year"),
-                      F.when(F.col("p.year").isNotNull(), F.col("p.DEPTID")).otherwise(F.col("b.DEPTID")).alias("DEPTID"),
-                      F.coalesce(F.col("p.promotions"), F.lit(0)).cast("bigint").alias("promotions"),
-                      F.coalesce(F.col("b.base"), F.lit(0)).cast("bigint").alias("base")))
+                  .groupBy(F.year("EFFDT").alias("year"), "DEPTID")
+                  .agg(F.count(F.lit(1)).alias("promotions"), F.lit(0).cast("bigint").alias("base")))
+    counts = (promotions.unionByName(base).groupBy("year", "DEPTID")
+              .agg(F.sum("promotions").alias("promotions"), F.sum("base").alias("base")))
     rate = F.try_divide(F.col("promotions").cast("double") * F.lit(100.0), F.col("base").cast("double"))
-    return (joined.where((F.col("promotions") > 0) | (F.col("base") > 0))
-            .select(F.col("year").cast("int"), "DEPTID", "promotions", "base", rate.alias("promotion_rate")))
+    return (counts.where((F.col("promotions") > 0) | (F.col("base") > 0))
+            .select(F.col("year").cast("int"), "DEPTID", F.col("promotions").cast("bigint"),
+                    F.col("base").cast("bigint"), rate.alias("promotion_rate")))
 
 
 def hire_cohort_retention(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
