@@ -79,9 +79,11 @@ def deduplicate_tables(spark: SparkSession, tables: dict[str, DataFrame], output
     for name, df in tables.items():
         path = f"{output_dir}/{name}"
         df.dropDuplicates().write.mode("overwrite").parquet(path)
-        rows_in = df.agg(F.count(F.lit(1)).alias("rows_in")).withColumn("table_name", F.lit(name))
-        rows_out = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows_out")).withColumn("table_name", F.lit(name))
-        parts.append(rows_in.join(rows_out, "table_name").select("table_name", "rows_in", "rows_out"))
+        rows_in = df.agg(F.count(F.lit(1)).alias("rows_in"), F.lit(None).cast("bigint").alias("rows_out"))
+        rows_out = spark.read.parquet(path).agg(F.lit(None).cast("bigint").alias("rows_in"),
+                                                F.count(F.lit(1)).alias("rows_out"))
+        parts.append(rows_in.unionByName(rows_out).agg(F.max("rows_in").alias("rows_in"), F.max("rows_out").alias("rows_out"))
+                     .select(F.lit(name).alias("table_name"), "rows_in", "rows_out"))
     return reduce(DataFrame.unionByName, parts)
 
 

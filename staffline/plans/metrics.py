@@ -23,6 +23,7 @@ from staffline.operators.quantiles import KEY, exact_from_sketch, sketch_columns
 from staffline.session import materialize
 
 _PRIVATE = "__dim_"
+_ALL = "__all_rows"
 
 
 @dataclass(frozen=True)
@@ -142,7 +143,12 @@ class MetricView:
         if quantiles:
             # Exact percentiles take two passes over the rows: keep only the
             # columns the measures and dimensions use, and compute them once.
-            rows = materialize(rows.select(*_used_columns(rows, dims + list(needed.values()), chosen)))
+            # Without dimensions, a stored constant column stands in as the
+            # group so that later joins have a real key, not a literal.
+            kept = _used_columns(rows, dims + list(needed.values()), chosen)
+            if not dims:
+                rows, kept = rows.withColumn(_ALL, F.lit(0)), kept + [_ALL]
+            rows = materialize(rows.select(*kept))
         aggregates = [F.expr(m.expr).alias(m.name) for m in chosen if m.quantile is None]
         by_column: dict[str, list[Measure]] = {}
         for m in quantiles:
@@ -156,6 +162,8 @@ class MetricView:
         lead: list[Column] = []
         if rollup and quantiles:
             raise ValueError("exact quantile measures are not available with rollup")
+        if quantiles and not dims:
+            return self._order(self._global_with_quantiles(rows, aggregates, by_column, chosen), order_by)
         if rollup:
             level = sum((F.lit(1) - F.grouping(c) for c in group_cols), F.lit(0)).cast("int")
             aggregates.append(level.alias("level"))
@@ -172,12 +180,36 @@ class MetricView:
             *[F.col(_PRIVATE + d.name).alias(d.name, metadata=d.metadata()) for d in dims],
             *[F.col(m.name).alias(m.name, metadata=m.metadata()) for m in chosen],
         )
-        if order_by:
-            result = result.orderBy(*[
-                F.col(col).asc_nulls_first() if ascending else F.col(col).desc_nulls_last()
-                for col, ascending in order_by
-            ])
-        return result
+        return self._order(result, order_by)
+
+    @staticmethod
+    def _order(result: DataFrame, order_by: Sequence[tuple[str, bool]]) -> DataFrame:
+        if not order_by:
+            return result
+        return result.orderBy(*[
+            F.col(col).asc_nulls_first() if ascending else F.col(col).desc_nulls_last()
+            for col, ascending in order_by
+        ])
+
+    def _global_with_quantiles(self, rows: DataFrame, aggregates: list[Column],
+                               by_column: dict[str, list[Measure]], chosen: list[Measure]) -> DataFrame:
+        """One row of measures over all rows, exact percentiles included.
+
+        The plain aggregate always yields one row (also over no rows); the
+        percentiles come from the grouped two-pass computation over the stored
+        constant group (no row when there are no values).  The two are stacked
+        and folded with ``max``, so no join on a constant is needed.
+        """
+        plain = rows.agg(*aggregates)
+        grouped = rows.groupBy(_ALL).agg(*aggregates)
+        values = self._join_quantiles(grouped, rows, [_ALL], by_column)
+        names = [m.name for m in chosen if m.quantile is None] + [m.name for m in chosen if m.quantile is not None]
+        types = {f.name: f.dataType for f in plain.schema.fields}
+        q_names = {m.name for m in chosen if m.quantile is not None}
+        top = plain.select(*[F.col(n) if n in types else F.lit(None).cast("double").alias(n) for n in names])
+        bottom = values.select(*[F.col(n) if n in q_names else F.lit(None).cast(types[n]).alias(n) for n in names])
+        folded = top.unionByName(bottom).agg(*[F.max(n).alias(n) for n in names])
+        return folded.select(*[F.col(m.name).alias(m.name, metadata=m.metadata()) for m in chosen])
 
     @staticmethod
     def _join_quantiles(result: DataFrame, rows: DataFrame, group_cols: list[str],

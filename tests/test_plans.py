@@ -35,3 +35,18 @@ def test_scans_read_only_needed_columns(spark, small_dir):
     assert "ReadSchema" in plan
     plan = _plan(workforce.active_headcount(spark, small_dir))
     assert "ANNUAL_RT" not in plan and "LASTUPDDTTM" not in plan
+
+
+def test_global_percentile_and_dedup_counts_need_no_cartesian_join(spark, small_dir, tmp_path):
+    from staffline.jobs import compensation, quality
+    from staffline.sources.tables import read_tables
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        median = compensation.nurse_median_salary(spark, small_dir)
+        counts = quality.deduplicate_tables(spark, read_tables(spark, small_dir, ["ps_person"], required=[]),
+                                            str(tmp_path / "dedup"))
+        for df in (median, counts):
+            plan = _plan(df)
+            assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
