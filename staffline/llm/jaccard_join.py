@@ -9,23 +9,20 @@ difference.  Sets that share an index entry are then compared in full.
 The order comes from counts over the whole corpus.  Only the commonest shingles
 need an explicit place in it, and there are few of those by their definition,
 so every task can hold the list.
-
-Between tasks, shingles travel as packed arrays, one row per task and shard.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from staffline.llm.common import partitions, read_table, stored
 from staffline.llm.components import connect_groups
-from staffline.llm.shingles import distinct, jaccard_at_least, mix, shingle_sets
+from staffline.llm.shingles import mix
+from staffline.llm.shingle_sets import (
+    HELD, HIGH, PACKED, by_shard, distinct_sets, groups_by_entry, shard_codes, shingle_profiles, similar, texts_of, unpack)
 
 SIMILAR_PERCENT = 80
 
@@ -33,68 +30,6 @@ SIMILAR_PERCENT = 80
 # so at most this many shingles are.
 COMMON_SHINGLES = 1 << 21
 
-# Index entries gathered by a task before it hands them on.
-_HELD = 4_000_000
-
-_LOW = np.uint64(0xFFFFFFFF)
-_HIGH = np.uint64(32)
-
-
-def set_key(shingles: np.ndarray) -> int | None:
-    """A 64-bit name for a set of shingles; None for the empty set."""
-    if not len(shingles):
-        return None
-    return int(mix(np.array([mix(shingles).sum(dtype=np.uint64) + np.uint64(len(shingles))], np.uint64)).view(np.int64)[0])
-
-
-def _codes(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """Hashes with their shard in the upper half, so that sorted codes are grouped by shard."""
-    return ((hashes >> _HIGH) % np.uint64(shards)) << _HIGH | (hashes & _LOW)
-
-
-def _distinct_sets(batch: pa.RecordBatch, found: dict[int, bool]) -> Iterator[tuple[int, np.ndarray]]:
-    """The sets of a batch that this task has not yet met since ``found`` was emptied."""
-    for shingles in shingle_sets(batch.column("text").to_pylist()):
-        key = set_key(shingles)
-        if key is not None and key not in found:
-            found[key] = True
-            yield key, shingles
-
-
-def _by_shard(codes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
-    """Sorted codes and their values, one row per shard."""
-    shard = (codes >> _HIGH).astype(np.int64)
-    starts = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])) if len(codes) else np.empty(0, np.int64)
-    ends = np.append(starts[1:], len(codes))
-    low = (codes & _LOW).astype(np.uint32)
-    return pa.RecordBatch.from_arrays([
-        pa.array(shard[starts]),
-        pa.array([low[i:j].tobytes() for i, j in zip(starts, ends, strict=False)], pa.binary()),
-        pa.array([values[i:j].tobytes() for i, j in zip(starts, ends, strict=False)], pa.binary()),
-    ], ["shard", "codes", "values"])
-
-
-_PACKED = "shard long, codes binary, values binary"
-
-
-def _unpack(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint32)
-    return codes, np.frombuffer(b"".join(table.column("values").to_pylist()), kind)
-
-
-def shingle_profiles(docs: DataFrame) -> DataFrame:
-    """``(doc_id, set_key, n_shingles)`` of each row of ``docs (doc_id, text)``."""
-
-    def profile(batches):
-        for batch in batches:
-            sets = [(set_key(s), len(s)) for s in shingle_sets(batch.column("text").to_pylist())]
-            yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), pa.array([k for k, _ in sets], pa.int64()), pa.array([n for _, n in sets], pa.int64()),
-            ], ["doc_id", "set_key", "n_shingles"])
-
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("set_key", T.LongType()), T.StructField("n_shingles", T.LongType())])
-    return docs.select("doc_id", "text").mapInArrow(profile, schema)
-
 
 def _common_shingles(docs: DataFrame, total: int, percent: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Sorted codes of the common shingles, and how common each is (on a logarithmic scale)."""
@@ -106,14 +41,14 @@ def _common_shingles(docs: DataFrame, total: int, percent: int, shards: int) ->
         def flush():
             codes = np.sort(np.concatenate(held))
             starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-            return _by_shard(codes[starts], np.diff(np.append(starts, len(codes))).astype(np.uint32))
+            return by_shard(codes[starts], np.diff(np.append(starts, len(codes))).astype(np.uint32))
 
         for batch in batches:
-            for _, shingles in _distinct_sets(batch, found):
+            for _, shingles in distinct_sets(batch, found):
                 # Only the smaller hashes can come to stand in a prefix.
-                held.append(_codes(shingles[: len(shingles) * share // 100 + 1], shards))
+                held.append(shard_codes(shingles[: len(shingles) * share // 100 + 1], shards))
                 size += len(held[-1])
-                if size > _HELD:
+                if size > HELD:
                     yield flush()
                     held, size, found = [], 0, {}
         if held:
@@ -122,7 +57,7 @@ def _common_shingles(docs: DataFrame, total: int, percent: int, shards: int) ->
     least = max(2, total * share // 100 // COMMON_SHINGLES)
 
     def common(table: pa.Table) -> pa.Table:
-        codes, counts = _unpack(table, np.uint32)
+        codes, counts = unpack(table, np.uint32)
         order = np.argsort(codes, kind="stable")
         codes, counts = codes[order], counts[order]
         starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
@@ -132,9 +67,9 @@ def _common_shingles(docs: DataFrame, total: int, percent: int, shards: int) ->
         return pa.table({"shard": table.column("shard")[:1], "codes": pa.array([codes[starts][keep].tobytes()], pa.binary()),
                          "values": pa.array([levels.tobytes()], pa.binary())})
 
-    rows = docs.select("text").mapInArrow(count, _PACKED).groupBy("shard").applyInArrow(common, _PACKED).collect()
+    rows = docs.select("text").mapInArrow(count, PACKED).groupBy("shard").applyInArrow(common, PACKED).collect()
     rows.sort(key=lambda row: row["shard"])
-    codes = [np.frombuffer(r["codes"], np.uint32).astype(np.uint64) | np.uint64(r["shard"]) << _HIGH for r in rows]
+    codes = [np.frombuffer(r["codes"], np.uint32).astype(np.uint64) | np.uint64(r["shard"]) << HIGH for r in rows]
     levels = [np.frombuffer(r["values"], np.uint8) for r in rows]
     return (np.concatenate(codes), np.concatenate(levels)) if rows else (np.empty(0, np.uint64), np.empty(0, np.uint8))
 
@@ -182,86 +117,17 @@ def index_entries(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.
 
 def candidate_groups(docs: DataFrame, total: int, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``(bucket, member)``: the sets, by ``set_key``, that share an index entry."""
-    spark = docs.sparkSession
-    shards = 4 * partitions(spark)
-    common = spark.sparkContext.broadcast(_common_shingles(docs, total, percent, shards))
+    shards = 4 * partitions(docs.sparkSession)
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, total, percent, shards))
 
-    def index(batches):
-        held, keys, size, found = [], [], 0, {}
+    def entries(shingles: np.ndarray) -> np.ndarray:
         codes, levels = common.value
+        own = shard_codes(shingles, shards)
+        at = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
+        known = np.where(codes[at] == own, levels[at], 0) if len(codes) else np.zeros(len(own), np.uint8)
+        return index_entries(shingles, known, percent)
 
-        def flush():
-            entries, owners = np.concatenate(held), np.repeat(np.array(keys, np.int64), [len(x) for x in held])
-            order = np.argsort(entries)
-            return _by_shard(entries[order], owners[order])
-
-        for batch in batches:
-            for key, shingles in _distinct_sets(batch, found):
-                own = _codes(shingles, shards)
-                at = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
-                known = np.where(codes[at] == own, levels[at], 0) if len(codes) else np.zeros(len(own), np.uint8)
-                held.append(_codes(index_entries(shingles, known, percent), shards))
-                keys.append(key)
-                size += len(held[-1])
-                if size > _HELD // 4:
-                    yield flush()
-                    held, keys, size, found = [], [], 0, {}
-        if held:
-            yield flush()
-
-    def meet(table: pa.Table) -> pa.Table:
-        codes, keys = _unpack(table, np.int64)
-        order = np.lexsort((keys, codes))
-        codes, keys = codes[order], keys[order]
-        new = np.append(True, (codes[1:] != codes[:-1]) | (keys[1:] != keys[:-1]))
-        codes, keys = codes[new], keys[new]
-        starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
-        sizes = np.diff(np.append(starts, len(codes)))
-        # A group is named by its members, so that the many entries shared by the same sets make one group.
-        names = mix(np.add.reduceat(mix(keys.view(np.uint64)), starts)).view(np.int64)
-        first = np.zeros(len(starts), bool)
-        first[np.unique(names, return_index=True)[1]] = True
-        keep = np.repeat(first & (sizes > 1), sizes)
-        return pa.table({"bucket": np.repeat(names, sizes)[keep], "member": keys[keep]})
-
-    entries = docs.select("text").mapInArrow(index, _PACKED)
-    return entries.groupBy("shard").applyInArrow(meet, "bucket long, member long").distinct()
-
-
-def _texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``(set_key, text)``: one text for each wanted set."""
-
-    def keyed(batches):
-        for batch in batches:
-            found, keys_, texts = {}, [], []
-            values = batch.column("text").to_pylist()
-            for text, shingles in zip(values, shingle_sets(values), strict=True):
-                key = set_key(shingles)
-                if key is not None and key not in found:
-                    found[key] = True
-                    keys_.append(key)
-                    texts.append(text)
-            yield pa.RecordBatch.from_arrays([pa.array(keys_, pa.int64()), pa.array(texts, pa.string())], ["set_key", "text"])
-
-    every = docs.select("text").mapInArrow(keyed, "set_key long, text string")
-    return every.join(keys, "set_key", "left_semi").groupBy("set_key").agg(F.first("text").alias("text"))
-
-
-def _similar(texts: DataFrame, percent: int):
-    """A function that keeps the pairs ``(a, b)`` of set keys whose sets are similar."""
-
-    def compare(batches):
-        for batch in batches:
-            first, second = (shingle_sets(batch.column(x).to_pylist()) for x in ("text_a", "text_b"))
-            yield batch.select(["a", "b"]).filter(
-                pa.array([jaccard_at_least(x, y, percent) for x, y in zip(first, second, strict=True)], pa.bool_()))
-
-    def verify(pairs: DataFrame) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(texts.select(F.col("set_key").alias(side), F.col("text").alias(f"text_{side}")), side)
-        return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
-
-    return verify
+    return groups_by_entry(docs, entries)
 
 
 def near_duplicate_classes(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
@@ -278,9 +144,9 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> D
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n")))
     total = sets.agg(F.sum("n")).first()[0] or 0
     groups = stored(candidate_groups(docs, total, percent))
-    texts = stored(_texts_of(docs, groups.select(F.col("member").alias("set_key")).distinct()))
+    texts = stored(texts_of(docs, groups.select(F.col("member").alias("set_key")).distinct()))
     weights = sets.select(F.col("set_key").alias("member"), "copies")
-    roots = connect_groups(groups, weights, _similar(texts, percent))
+    roots = connect_groups(groups, weights, similar(texts, percent))
     rooted = sets.join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "first_id", "copies", F.coalesce("root", "set_key").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
