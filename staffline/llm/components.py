@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staffline.llm.common import stored
+from staffline.llm.shingle_sets import LACK_SCALE
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -31,28 +32,36 @@ def components(links: DataFrame) -> DataFrame:
             F.col("a").alias("node"), F.least("least", "further").alias("root")))
 
 
-def connect_groups(members: DataFrame, weights: DataFrame, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``(node, root)`` of the components that verified pairs within groups form.
+def connect_groups(members: DataFrame, sets: DataFrame, percent: int, verify: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``(node, root)`` of the components that similar sets within groups form.
 
-    ``members (bucket, member)`` lists groups that hold every pair worth
-    comparing; ``weights (member, copies)`` says who is common; ``verify`` takes
-    distinct pairs ``(a, b)`` and keeps those that are links.  Comparing all
-    pairs of a large group is wasteful, because one link is enough to join two
-    components.  So each group is first compared with its most common member.
-    Then only pairs that still lie in different components are compared, all of
-    them, which makes the components the same as those of a full comparison.
+    ``members (bucket, member, lacks)`` lists groups that hold every pair worth
+    comparing, ``sets (member, n, copies)`` the size of each set and how often it
+    occurs; ``verify`` takes distinct pairs ``(a, b)`` and keeps the similar ones.
+
+    At the first entry that two similar sets share, neither can have spent more
+    shingles than it may lack.  Other pairs are passed over there.
+
+    Comparing all pairs of a large group is wasteful, because one link is enough
+    to join two components.  So each group is first compared with its most typical
+    member, which has the fewest shingles of its own.  Then only pairs that still
+    lie in different components are compared, all of them, which makes the
+    components the same as those of a full comparison.
     """
-    heaviest = F.max_by("member", F.struct("copies", "member"))
-    leaders = members.join(weights, "member").groupBy("bucket").agg(heaviest.alias("a"))
-    stars = members.join(leaders, "bucket").where("a <> member").select("a", F.col("member").alias("b"))
-    links = stored(verify(stars.distinct()))
+    members = stored(members.join(sets, "member").withColumn("left", F.expr(f"n * ({LACK_SCALE} - lacks) / {LACK_SCALE}")))
+    typical = F.max_by(F.struct("member", "n", "left"), F.struct(-F.col("lacks"), "copies", "member"))
+    leaders = members.groupBy("bucket").agg(typical.alias("lead")).select(
+        "bucket", F.col("lead.member").alias("a"), F.col("lead.n").alias("n_a"), F.col("lead.left").alias("left_a"))
+    enough = lambda n_a, left_a, n_b, left_b: F.least(left_a, left_b) * (100 + percent) >= (n_a + n_b) * percent
+    stars = members.join(leaders, "bucket").where("a <> member").where(enough(*map(F.col, ("n_a", "left_a", "n", "left"))))
+    stars = stored(stars.select(F.least("a", "member").alias("a"), F.greatest("a", "member").alias("b")).distinct())
+    links = stored(verify(stars))
     roots = components(links)
-    placed = members.join(roots, F.col("member") == F.col("node"), "left").select(
-        "bucket", "member", F.coalesce("root", "member").alias("root"))
+    placed = members.join(roots, F.col("member") == F.col("node"), "left").withColumn("root", F.coalesce("root", "member"))
     apart = placed.groupBy("bucket").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
     rest = stored(placed.join(apart.select("bucket"), "bucket"))
-    left, right = (rest.select("bucket", F.col("member").alias(x), F.col("root").alias(f"{x}_root")) for x in "ab")
-    pairs = left.join(right, "bucket").where("a < b AND a_root <> b_root").select("a", "b").distinct()
-    tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = stored(verify(pairs.join(tried, ["a", "b"], "left_anti")))
+    left, right = (rest.select("bucket", *(F.col(c).alias(f"{c}_{x}") for c in ("member", "root", "n", "left"))) for x in "ab")
+    pairs = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("member_a") < F.col("member_b")) & (F.col("root_a") != F.col("root_b"))
+                      & enough(*map(F.col, ("n_a", "left_a", "n_b", "left_b")))).select(F.col("member_a").alias("a"), F.col("member_b").alias("b"))
+    more = stored(verify(pairs.distinct().join(stars, ["a", "b"], "left_anti")))
     return roots if more.isEmpty() else components(links.union(more))

@@ -26,15 +26,15 @@ from staffline.llm.shingle_sets import (
 
 SIMILAR_PERCENT = 80
 
-# A shingle is common if it is in more than this share of a corpus's prefixes,
-# so at most this many shingles are.
+# The order lists at most this many shingles, the most common ones.  All others are rare.
 COMMON_SHINGLES = 1 << 21
 
+# A shingle in fewer sets than this is rare in any case.
+MIN_COMMON = 3
 
-def _common_shingles(docs: DataFrame, total: int, percent: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted codes of the common shingles, and how common each is (on a logarithmic scale)."""
-    share = 2 * (100 - percent)
 
+def _common_shingles(docs: DataFrame, shards: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted codes of the common shingles, and how common each is (on a logarithmic scale)."""
     def count(batches):
         held, size, found = [], 0, {}
 
@@ -45,8 +45,7 @@ def _common_shingles(docs: DataFrame, total: int, percent: int, shards: int) ->
 
         for batch in batches:
             for _, shingles in distinct_sets(batch, found):
-                # Only the smaller hashes can come to stand in a prefix.
-                held.append(shard_codes(shingles[: len(shingles) * share // 100 + 1], shards))
+                held.append(shard_codes(shingles, shards))
                 size += len(held[-1])
                 if size > HELD:
                     yield flush()
@@ -54,28 +53,45 @@ def _common_shingles(docs: DataFrame, total: int, percent: int, shards: int) ->
         if held:
             yield flush()
 
-    least = max(2, total * share // 100 // COMMON_SHINGLES)
-
     def common(table: pa.Table) -> pa.Table:
         codes, counts = unpack(table, np.uint32)
         order = np.argsort(codes, kind="stable")
         codes, counts = codes[order], counts[order]
         starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
         sums = np.add.reduceat(counts.astype(np.int64), starts)
-        keep = sums > least
+        keep = sums >= MIN_COMMON
         levels = (4 * np.log2(sums[keep])).astype(np.uint8)
         return pa.table({"shard": table.column("shard")[:1], "codes": pa.array([codes[starts][keep].tobytes()], pa.binary()),
                          "values": pa.array([levels.tobytes()], pa.binary())})
 
-    rows = docs.select("text").mapInArrow(count, PACKED).groupBy("shard").applyInArrow(common, PACKED).collect()
-    rows.sort(key=lambda row: row["shard"])
+    def spread(batches):
+        for batch in batches:
+            for levels in batch.column("values"):
+                sizes = np.bincount(np.frombuffer(levels.as_py(), np.uint8), minlength=256)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(sizes)], ["level", "n"])
+
+    counted = stored(docs.select("text").mapInArrow(count, PACKED).groupBy("shard").applyInArrow(common, PACKED))
+    sizes = dict(counted.mapInArrow(spread, "level long, n long").groupBy("level").agg(F.sum("n")).collect())
+    lowest, left = 256, COMMON_SHINGLES
+    while lowest > 1 and sizes.get(lowest - 1, 0) <= left:
+        lowest -= 1
+        left -= sizes.get(lowest, 0)
+
+    def most_common(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                keep = np.frombuffer(row["values"], np.uint8) >= lowest
+                codes = np.frombuffer(row["codes"], np.uint32)[keep].astype(np.uint64) | np.uint64(row["shard"]) << HIGH
+                yield by_shard(codes, np.frombuffer(row["values"], np.uint8)[keep])
+
+    rows = sorted(counted.mapInArrow(most_common, PACKED).collect(), key=lambda row: row["shard"])
     codes = [np.frombuffer(r["codes"], np.uint32).astype(np.uint64) | np.uint64(r["shard"]) << HIGH for r in rows]
     levels = [np.frombuffer(r["values"], np.uint8) for r in rows]
     return (np.concatenate(codes), np.concatenate(levels)) if rows else (np.empty(0, np.uint64), np.empty(0, np.uint8))
 
 
-def index_entries(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
-    """The entries under which a set is indexed.
+def index_entries(shingles: np.ndarray, levels: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entries under which a set is indexed, and how many shingles a set must lack to have none before each.
 
     ``levels`` says how common each of the sorted ``shingles`` is, 0 for rare
     ones.  Any two sets at least ``percent`` (over 50) similar, but not equal,
@@ -92,7 +108,7 @@ def index_entries(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.
     rare = shingles[levels == 0][: missing + 1]
     wanted = missing + 1 - len(rare)
     if not wanted:
-        return rare
+        return rare, np.arange(len(rare))
     common = np.flatnonzero(levels)
     common = shingles[common[np.argsort(levels[common], kind="stable")]]
     ratio = 100 / percent
@@ -112,15 +128,16 @@ def index_entries(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.
                 break
             first, second = picked[:-gap][same], picked[gap:][same]
             out.append(mix(mix(first + np.uint64(at)) + second))
-    return np.concatenate(out)
+    entries = np.concatenate(out)
+    return entries, np.minimum(np.arange(len(entries)), len(rare))
 
 
-def candidate_groups(docs: DataFrame, total: int, percent: int = SIMILAR_PERCENT) -> DataFrame:
-    """``(bucket, member)``: the sets, by ``set_key``, that share an index entry."""
+def candidate_groups(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """``(bucket, member, lacks)``: the sets, by ``set_key``, that share an index entry."""
     shards = 4 * partitions(docs.sparkSession)
-    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, total, percent, shards))
+    common = docs.sparkSession.sparkContext.broadcast(_common_shingles(docs, shards))
 
-    def entries(shingles: np.ndarray) -> np.ndarray:
+    def entries(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         codes, levels = common.value
         own = shard_codes(shingles, shards)
         at = np.minimum(np.searchsorted(codes, own), len(codes) - 1)
@@ -142,11 +159,9 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> D
     profiles = stored(shingle_profiles(docs))
     sets = stored(profiles.where("set_key IS NOT NULL").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n")))
-    total = sets.agg(F.sum("n")).first()[0] or 0
-    groups = stored(candidate_groups(docs, total, percent))
+    groups = stored(candidate_groups(docs, percent))
     texts = stored(texts_of(docs, groups.select(F.col("member").alias("set_key")).distinct()))
-    weights = sets.select(F.col("set_key").alias("member"), "copies")
-    roots = connect_groups(groups, weights, similar(texts, percent))
+    roots = connect_groups(groups, sets.select(F.col("set_key").alias("member"), "n", "copies"), percent, similar(texts, percent))
     rooted = sets.join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "first_id", "copies", F.coalesce("root", "set_key").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -17,7 +17,14 @@ from staffline.llm.common import partitions
 from staffline.llm.shingles import jaccard_at_least, mix, shingle_sets
 
 # Index entries gathered by a task before it hands them on.
-HELD = 4_000_000
+HELD = 2_000_000
+
+SKETCH_BITS = 2_048
+
+# An index entry's set, and the share of the set's shingles that a similar set
+# without any earlier entry must lack, in parts of LACK_SCALE.
+OWNER = np.dtype([("key", np.int64), ("lacks", np.uint8)])
+LACK_SCALE = 500
 
 LOW = np.uint64(0xFFFFFFFF)
 HIGH = np.uint64(32)
@@ -35,9 +42,14 @@ def shard_codes(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> HIGH) % np.uint64(shards)) << HIGH | (hashes & LOW)
 
 
+def texts_in(batch: pa.RecordBatch, column: str = "text") -> Iterator[str | None]:
+    """The texts of a batch one by one, so that they aren't all held twice."""
+    return (value.as_py() for value in batch.column(column))
+
+
 def distinct_sets(batch: pa.RecordBatch, found: dict[int, bool]) -> Iterator[tuple[int, np.ndarray]]:
     """The sets of a batch that this task has not yet met since ``found`` was emptied."""
-    for shingles in shingle_sets(batch.column("text").to_pylist()):
+    for shingles in shingle_sets(texts_in(batch)):
         key = set_key(shingles)
         if key is not None and key not in found:
             found[key] = True
@@ -70,7 +82,7 @@ def shingle_profiles(docs: DataFrame) -> DataFrame:
 
     def profile(batches):
         for batch in batches:
-            sets = [(set_key(s), len(s)) for s in shingle_sets(batch.column("text").to_pylist())]
+            sets = [(set_key(s), len(s)) for s in shingle_sets(texts_in(batch))]
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([k for k, _ in sets], pa.int64()), pa.array([n for _, n in sets], pa.int64()),
             ], ["doc_id", "set_key", "n_shingles"])
@@ -79,79 +91,107 @@ def shingle_profiles(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profile, schema)
 
 
-def groups_by_entry(texts: DataFrame, entries_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-    """``(bucket, member)``: groups of sets, by ``set_key``, that have one of their ``entries_of(shingles)`` in common."""
+def groups_by_entry(texts: DataFrame, entries_of: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """``(bucket, member, lacks)``: groups of sets, by ``set_key``, that have an index entry in common.
+
+    ``entries_of(shingles)`` gives the entries of a set, and for each the number of
+    shingles that another set must lack to have none of the earlier ones.
+    """
     shards = 4 * partitions(texts.sparkSession)
 
     def index(batches):
-        held, keys, size, found = [], [], 0, {}
+        held, owners, size, found = [], [], 0, {}
 
         def flush():
-            entries, owners = np.concatenate(held), np.repeat(np.array(keys, np.int64), [len(x) for x in held])
+            entries = np.concatenate(held)
             order = np.argsort(entries)
-            return by_shard(entries[order], owners[order])
+            return by_shard(entries[order], np.concatenate(owners)[order])
 
         for batch in batches:
             for key, shingles in distinct_sets(batch, found):
-                held.append(shard_codes(entries_of(shingles), shards))
-                keys.append(key)
-                size += len(held[-1])
-                if size > HELD // 4:
+                entries, lacks = entries_of(shingles)
+                held.append(shard_codes(entries, shards))
+                owners.append(np.empty(len(entries), OWNER))
+                owners[-1]["key"], owners[-1]["lacks"] = key, np.minimum(lacks * LACK_SCALE // len(shingles), 255)
+                size += len(entries)
+                if size > HELD // 2:
                     yield flush()
-                    held, keys, size, found = [], [], 0, {}
+                    held, owners, size, found = [], [], 0, {}
         if held:
             yield flush()
 
     def meet(table: pa.Table) -> pa.Table:
-        codes, keys = unpack(table, np.int64)
-        order = np.lexsort((keys, codes))
-        codes, keys = codes[order], keys[order]
+        codes, owners = unpack(table, OWNER)
+        order = np.lexsort((owners["lacks"], owners["key"], codes))
+        codes, keys, lacks = codes[order], owners["key"][order], owners["lacks"][order]
         new = np.append(True, (codes[1:] != codes[:-1]) | (keys[1:] != keys[:-1]))
-        codes, keys = codes[new], keys[new]
+        codes, keys, lacks = codes[new], keys[new], lacks[new]
         starts = np.flatnonzero(np.append(True, codes[1:] != codes[:-1]))
         sizes = np.diff(np.append(starts, len(codes)))
         # A group is named by its members, so that the many entries shared by the same sets make one group.
         names = mix(np.add.reduceat(mix(keys.view(np.uint64)), starts)).view(np.int64)
-        first = np.zeros(len(starts), bool)
-        first[np.unique(names, return_index=True)[1]] = True
-        keep = np.repeat(first & (sizes > 1), sizes)
-        return pa.table({"bucket": np.repeat(names, sizes)[keep], "member": keys[keep]})
+        keep = np.repeat(sizes > 1, sizes)
+        return pa.table({"bucket": np.repeat(names, sizes)[keep], "member": keys[keep], "lacks": lacks[keep].astype(np.int32)}).group_by(
+            ["bucket", "member"]).aggregate([("lacks", "min")]).rename_columns(["bucket", "member", "lacks"])
 
     entries = texts.select("text").mapInArrow(index, PACKED)
-    return entries.groupBy("shard").applyInArrow(meet, "bucket long, member long").distinct()
+    return entries.groupBy("shard").applyInArrow(meet, "bucket long, member long, lacks int").groupBy("bucket", "member").agg(
+        F.min("lacks").alias("lacks"))
 
 
 def texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """``(set_key, text)``: one text for each wanted set."""
+    """One text for each wanted set, with the size and the sketch of the set: ``(set_key, text, n, sketch)``.
+
+    The sketch counts, modulo 2, the shingles that fall on each of its bits.
+    """
 
     def keyed(batches):
         for batch in batches:
-            found, keys_, texts = {}, [], []
-            values = batch.column("text").to_pylist()
-            for text, shingles in zip(values, shingle_sets(values), strict=True):
+            found = {}
+            for row, shingles in enumerate(shingle_sets(texts_in(batch))):
                 key = set_key(shingles)
-                if key is not None and key not in found:
-                    found[key] = True
-                    keys_.append(key)
-                    texts.append(text)
-            yield pa.RecordBatch.from_arrays([pa.array(keys_, pa.int64()), pa.array(texts, pa.string())], ["set_key", "text"])
+                if key is not None:
+                    found.setdefault(key, row)
+            rows = pa.array(list(found.values()), pa.int64())
+            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), batch.column("text").take(rows)], ["set_key", "text"])
+
+    def sketched(batches):
+        for batch in batches:
+            sizes, sketches = [], []
+            for shingles in shingle_sets(texts_in(batch)):
+                odd = np.bincount((shingles % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+                sizes.append(len(shingles))
+                sketches.append(np.packbits(odd.astype(bool)).view(np.int64))
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(sizes, pa.int64()), pa.array(sketches, pa.list_(pa.int64()))], ["set_key", "text", "n", "sketch"])
 
     every = docs.select("text").mapInArrow(keyed, "set_key long, text string")
-    return every.join(keys, "set_key", "left_semi").groupBy("set_key").agg(F.first("text").alias("text"))
+    wanted = every.join(keys, "set_key", "left_semi").groupBy("set_key").agg(F.first("text").alias("text"))
+    return wanted.mapInArrow(sketched, "set_key long, text string, n long, sketch array<long>")
 
 
 def similar(texts: DataFrame, percent: int):
-    """A function that keeps the pairs ``(a, b)`` of set keys whose sets are similar."""
+    """A function that keeps the pairs ``(a, b)`` of set keys whose sets are similar.
+
+    Each bit that differs between two sketches stands for at least one shingle
+    that only one of the sets has.  That rules out most pairs before any text is
+    moved, and never a similar one.
+    """
 
     def compare(batches):
         for batch in batches:
-            first, second = (shingle_sets(batch.column(x).to_pylist()) for x in ("text_a", "text_b"))
+            first, second = (shingle_sets(texts_in(batch, x)) for x in ("text_a", "text_b"))
             yield batch.select(["a", "b"]).filter(
                 pa.array([jaccard_at_least(x, y, percent) for x, y in zip(first, second, strict=True)], pa.bool_()))
 
-    def verify(pairs: DataFrame) -> DataFrame:
+    def beside(pairs: DataFrame, *columns: str) -> DataFrame:
         for side in "ab":
-            pairs = pairs.join(texts.select(F.col("set_key").alias(side), F.col("text").alias(f"text_{side}")), side)
-        return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+            pairs = pairs.join(texts.select(F.col("set_key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
+        return pairs
+
+    def verify(pairs: DataFrame) -> DataFrame:
+        apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+        possible = beside(pairs, "n", "sketch").where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
+        return beside(possible, "text").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
     return verify

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from staffline.llm.common import broadcast_if_small, read_table, stored
+from staffline.llm.shingle_sets import texts_in
 from staffline.llm.shingles import words_of
 
 REJECT_AT = 0.3
@@ -79,7 +80,7 @@ def _counted(docs: DataFrame, codes_of, schema: str = "toxic int, code long, n l
     def count(batches):
         for batch in batches:
             toxic = np.array(batch.column("toxic").to_pylist(), np.int64)
-            found = [codes_of(words) for words in words_of(batch.column("text").to_pylist())]
+            found = [codes_of(words) for words in words_of(texts_in(batch))]
             for label in (0, 1):
                 own = [x for x, y in zip(found, toxic, strict=True) if y == label and len(x)]
                 if own:
@@ -157,7 +158,7 @@ def _mean_ratios(docs: DataFrame, model: Ratios) -> DataFrame:
 
     def score(batches):
         for batch in batches:
-            ratios = [sent.value.mean_ratio(words) for words in words_of(batch.column("text").to_pylist())]
+            ratios = [sent.value.mean_ratio(words) for words in words_of(texts_in(batch))]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), pa.array(ratios, pa.float64())], [*others, "mean_ratio"])
 
     return docs.mapInArrow(score, T.StructType([*(docs.schema[c] for c in others), T.StructField("mean_ratio", T.DoubleType())]))
@@ -224,7 +225,7 @@ def drop_toxic(docs: DataFrame, model: Ratios) -> DataFrame:
 
     def keep(batches):
         for batch in batches:
-            ratios = np.array([sent.value.mean_ratio(words) for words in words_of(batch.column("text").to_pylist())])
+            ratios = np.array([sent.value.mean_ratio(words) for words in words_of(texts_in(batch))])
             yield batch.filter(pa.array(sent.value.score(ratios) < REJECT_AT))
 
     return docs.mapInArrow(keep, docs.schema)
