@@ -22,7 +22,7 @@ from staffline.llm.common import partitions, read_table, stored
 from staffline.llm.components import connect_groups
 from staffline.llm.shingles import mix
 from staffline.llm.shingle_sets import (
-    HELD, HIGH, PACKED, by_shard, distinct_sets, groups_by_entry, shard_codes, shingle_profiles, similar, texts_of, unpack)
+    HELD, HIGH, PACKED, by_shard, distinct_sets, groups_by_entry, shard_codes, shingle_profiles, texts_of, unpack)
 
 SIMILAR_PERCENT = 80
 
@@ -158,10 +158,10 @@ def near_duplicate_classes(docs: DataFrame, percent: int = SIMILAR_PERCENT) -> D
     """
     profiles = stored(shingle_profiles(docs))
     sets = stored(profiles.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("n_shingles").alias("n")))
+        F.min("doc_id").alias("first_id"), F.count("*").alias("copies")))
     groups = stored(candidate_groups(docs, percent))
     texts = stored(texts_of(docs, groups.select(F.col("member").alias("set_key")).distinct()))
-    roots = connect_groups(groups, sets.select(F.col("set_key").alias("member"), "n", "copies"), percent, similar(texts, percent))
+    roots = connect_groups(groups, sets.select(F.col("set_key").alias("member"), "copies"), texts, percent)
     rooted = sets.join(roots, F.col("set_key") == F.col("node"), "left").select(
         "set_key", "first_id", "copies", F.coalesce("root", "set_key").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -170,13 +170,18 @@ def texts_of(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return wanted.mapInArrow(sketched, "set_key long, text string, n long, sketch array<long>")
 
 
-def similar(texts: DataFrame, percent: int):
-    """A function that keeps the pairs ``(a, b)`` of set keys whose sets are similar.
+def may_be_similar(percent: int) -> Column:
+    """Whether the sets of a pair may be similar, by their sizes ``n_a``, ``n_b`` and sketches ``sketch_a``, ``sketch_b``.
 
     Each bit that differs between two sketches stands for at least one shingle
-    that only one of the sets has.  That rules out most pairs before any text is
-    moved, and never a similar one.
+    that only one of the sets has.  So this never rules out a similar pair.
     """
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
+    return apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
+
+
+def similar(texts: DataFrame, percent: int) -> Callable[[DataFrame], DataFrame]:
+    """A function that keeps the pairs ``(a, b)`` of set keys whose sets are similar."""
 
     def compare(batches):
         for batch in batches:
@@ -184,14 +189,9 @@ def similar(texts: DataFrame, percent: int):
             yield batch.select(["a", "b"]).filter(
                 pa.array([jaccard_at_least(x, y, percent) for x, y in zip(first, second, strict=True)], pa.bool_()))
 
-    def beside(pairs: DataFrame, *columns: str) -> DataFrame:
-        for side in "ab":
-            pairs = pairs.join(texts.select(F.col("set_key").alias(side), *(F.col(c).alias(f"{c}_{side}") for c in columns)), side)
-        return pairs
-
     def verify(pairs: DataFrame) -> DataFrame:
-        apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
-        possible = beside(pairs, "n", "sketch").where(apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)).select("a", "b")
-        return beside(possible, "text").select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
+        for side in "ab":
+            pairs = pairs.join(texts.select(F.col("set_key").alias(side), F.col("text").alias(f"text_{side}")), side)
+        return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
 
     return verify
