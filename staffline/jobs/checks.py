@@ -2,8 +2,10 @@
 
 A ``<job>.sql`` file beside the job modules holds one statement over the raw
 extracts (registered as views under their table names).  A first line
-``-- with: a, b`` names other statements (for example ``employee_roster``)
-that the file reads as if they were tables; they are prepended as CTEs.
+``-- with: a, b`` names other statements that the file reads as if they were
+tables; they are prepended as CTEs.  Names without a file, such as
+``employee_roster``, are results of the library that are tested on their own:
+whoever runs the statement registers them as tables (:func:`given_tables`).
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ def _read(name: str) -> tuple[list[str], str]:
 def _collect(name: str, order: list[str], seen: set[str]) -> None:
     deps, _ = _read(name)
     for dep in deps:
-        if dep not in seen:
+        if dep not in seen and (SQL_DIR / f"{dep}.sql").exists():
             _collect(dep, order, seen)
             seen.add(dep)
             order.append(dep)
@@ -55,5 +57,12 @@ def check_sql(name: str) -> str:
     return f"{head}WITH {ctes}\n{statement}"
 
 
+def given_tables(name: str) -> set[str]:
+    """The tables that job ``name``'s statement reads beside the raw extracts."""
+    deps, _ = _read(name)
+    files = {dep for dep in deps if (SQL_DIR / f"{dep}.sql").exists()}
+    return (set(deps) - files).union(*map(given_tables, files))
+
+
 def available_checks() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))

@@ -235,3 +235,24 @@ def test_salted_path_matches_plain_join(spark):
         got = joins.skew_split_join(big, small, "k", how, hot_key_rows=100, salts=4)
         want = big.join(small, "k", how)
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_business_email_joins_and_other_kinds_do_not(spark):
+    x = Extracts()
+    x.person("E1")
+    x.person("E2")
+    frames = x.frames(spark)
+    frames["ps_email_addresses"] = spark.createDataFrame(
+        [("E1", "BUSN", "e1@example.com"), ("E1", "HOME", "home@example.com"), ("E2", "HOME", "e2@example.com")],
+        "EMPLID string, E_ADDR_TYPE string, EMAIL_ADDR string")
+    got = {r["EMPLID"]: r["EMAIL_ADDR"] for r in employee_roster(frames, "2026-12-31").collect()}
+    assert got == {"E1": "e1@example.com", "E2": None}
+
+
+def test_roster_row_worked_by_hand(spark):
+    x = Extracts()
+    x.person("E1", birth="1980-06-15", sex="F", hire="2010-01-01", salary="60000")
+    row = employee_roster(x.frames(spark), "2026-12-31").collect()[0].asDict()
+    want = {"EMPLID": "E1", "FULL_NAME": "Doe,E1", "GENDER_DESC": "Female", "AGE": 46, "TENURE_YEARS": 17.0, "DEPT_NAME": "Nursing",
+            "LOCATION_NAME": "Main", "STATE": "IL", "JOB_TITLE": "Nurse", "JOB_FAMILY": "NRS", "EMPL_STATUS": "A"}
+    assert {k: float(v) if k == "TENURE_YEARS" else v for k, v in row.items() if k in want} == want
