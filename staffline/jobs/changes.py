@@ -1,8 +1,7 @@
 """Merging job-history change batches into a keyed job table.
 
-Batches are LASTUPDDTTM ranges of the change feed.  Each merged batch leaves
-a progress marker beside the table, so a restarted run resumes after the last
-merged batch; replaying a batch anyway changes nothing because the winner per
+Batches are LASTUPDDTTM ranges of the change feed.  The table's manifest lists
+the merged batches, so a restarted run resumes after the last one; replaying a batch anyway changes nothing because the winner per
 key (latest LASTUPDDTTM, then the greatest remaining columns) is idempotent.
 """
 
@@ -13,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.operators.merge import merge_batch, path_exists, read_keyed, touch
+from staffline.operators.merge import merge_batch, read_keyed
 from staffline.session import new_run_dir
 from staffline.sources.tables import read_table
 
@@ -33,19 +32,13 @@ def batch_bounds(changes: DataFrame, batches: int, column: str = "LASTUPDDTTM")
 
 
 def upsert_batches(spark: SparkSession, changes: DataFrame, target_path: str, bounds: list[tuple],
-                   buckets: int = 16, key=JOB_KEY, order=UPDATE_ORDER, column: str = "LASTUPDDTTM") -> DataFrame:
+                   buckets: int = 64, key=JOB_KEY, order=UPDATE_ORDER, column: str = "LASTUPDDTTM") -> DataFrame:
     """Merge each LASTUPDDTTM range of ``changes`` into the keyed table at ``target_path``."""
-    progress = f"{target_path}/_progress"
-    staging_root = f"{target_path}/_staging"
     for lo, hi, closed in bounds:
-        label = f"{_stamp(lo)}-{_stamp(hi)}"
-        marker = f"{progress}/{label}"
-        if path_exists(spark, marker):
-            continue
+        label = f"{_stamp(lo)}-{_stamp(hi)}{'-closed' if closed else ''}"
         upper = F.col(column) <= F.lit(hi) if closed else F.col(column) < F.lit(hi)
         batch = changes.where((F.col(column) >= F.lit(lo)) & upper)
-        merge_batch(spark, batch, target_path, key, order, buckets, staging_root)
-        touch(spark, marker)
+        merge_batch(spark, batch, target_path, key, order, buckets, label=label)
     return read_keyed(spark, target_path)
 
 
@@ -55,8 +48,11 @@ def _stamp(value) -> str:
     return str(value).replace(" ", "T").replace(":", "")
 
 
-def upsert_job_changes(spark: SparkSession, source_dir: str, batches: int = 4) -> DataFrame:
-    """The job table after merging the change feed in ``batches`` update-time ranges."""
+def upsert_job_changes(spark: SparkSession, source_dir: str, batches: int = 4, target: str | None = None) -> DataFrame:
+    """The job table after merging the change feed in ``batches`` update-time ranges.
+
+    With a ``target`` folder, a run that was stopped resumes there.
+    """
     job = read_table(spark, source_dir, "ps_job")
-    target = f"{new_run_dir(spark, 'job_upsert')}/ps_job_current"
+    target = target or f"{new_run_dir(spark, 'job_upsert')}/ps_job_current"
     return upsert_batches(spark, job, target, batch_bounds(job, batches))

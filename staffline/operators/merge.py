@@ -2,18 +2,25 @@
 
 The target is partitioned by a hash bucket of the key.  A batch is merged by
 reading only the buckets it touches, keeping per key the winning row among the
-stored and incoming rows, and replacing just those bucket partitions (dynamic
-partition overwrite).  Winner selection is deterministic and idempotent, so
-the result does not depend on batch boundaries, arrival order or replays.
+stored and incoming rows, and writing those buckets to a new folder.  One small
+manifest file then names the folder of every bucket and the batches merged so
+far.  Readers follow the newest manifest, so a merge that stops at any point
+leaves the table as it was, and its retry starts afresh.  Folders that no
+manifest needs any more stay until the table's owner removes them.
+
+Winner selection is deterministic and idempotent, so the result does not depend
+on batch boundaries, arrival order or replays.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 BUCKET = "bucket"
 
@@ -53,47 +60,65 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    p, fs = _fs(spark, path)
-    fs.create(p, True).close()
+def _manifests(spark: SparkSession, target_path: str) -> list[str]:
+    """The manifests of a table, oldest first."""
+    folder, fs = _fs(spark, f"{target_path}/_manifests")
+    return sorted(str(f.getPath()) for f in fs.listStatus(folder) if f.getPath().getName().isdigit()) if fs.exists(folder) else []
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the same run."""
-    p, fs = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+def _read_manifest(spark: SparkSession, target_path: str) -> dict:
+    known = _manifests(spark, target_path)
+    if not known:
+        return {"number": 0, "schema": None, "buckets": {}, "merged": []}
+    return json.loads(spark.read.text(known[-1], wholetext=True).first()[0])
+
+
+def _publish(spark: SparkSession, target_path: str, manifest: dict) -> None:
+    """Make ``manifest`` the newest one in a single rename."""
+    draft, fs = _fs(spark, f"{target_path}/_manifests/draft-{uuid.uuid4().hex[:12]}")
+    out = fs.create(draft, True)
+    out.write(json.dumps(manifest).encode())
+    out.close()
+    final, _ = _fs(spark, f"{target_path}/_manifests/{manifest['number']:012d}")
+    if not fs.rename(draft, final):
+        raise RuntimeError(f"Another merge has changed {target_path}; merge the batch again.")
+
+
+def _buckets(spark: SparkSession, manifest: dict, only: Sequence[int] | None = None) -> DataFrame:
+    """The stored rows, of the buckets in ``only`` if given."""
+    schema = StructType.fromJson(manifest["schema"])
+    folders = [f"{folder}/{BUCKET}={b}" for b, folder in manifest["buckets"].items() if only is None or int(b) in only]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, target_path: str, key: Sequence[str], order: Sequence[str],
-                buckets: int, staging_root: str, keep_ties: bool = False) -> None:
+                buckets: int, keep_ties: bool = False, label: str | None = None) -> None:
     """Merge one batch of rows into the keyed table at ``target_path``.
 
     Rows with a NULL key column are not merged.  Only the buckets the batch
-    touches are read and rewritten; the merged buckets are first written to a
-    staging folder (the target cannot be overwritten while it is read).
+    touches are read and rewritten.  A batch whose ``label`` was merged before is
+    skipped.
     """
+    manifest = _read_manifest(spark, target_path)
+    if label is not None and label in manifest["merged"]:
+        return
     keyed = batch
     for c in key:
         keyed = keyed.where(F.col(c).isNotNull())
-    incoming = latest_rows(keyed, key, order, keep_ties).withColumn(BUCKET, key_bucket(key, buckets))
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    columns = batch.columns
-    if path_exists(spark, target_path):
-        stored = spark.read.parquet(target_path).where(F.col(BUCKET).isin(*touched)).select(*columns, BUCKET)
-        both = stored.unionByName(incoming.select(*columns, BUCKET))
-    else:
-        both = incoming.select(*columns, BUCKET)
-    merged = latest_rows(both.drop(BUCKET), key, order, keep_ties).withColumn(BUCKET, key_bucket(key, buckets))
-    staging = f"{staging_root}/merge-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
-    (spark.read.parquet(staging).select(*columns, BUCKET)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target_path))
-    remove_own(spark, staging)
+    incoming = latest_rows(keyed, key, order, keep_ties)
+    touched = {r[0] for r in incoming.select(key_bucket(key, buckets)).distinct().collect()}
+    manifest["schema"] = manifest["schema"] or batch.schema.jsonValue()
+    if touched:
+        both = _buckets(spark, manifest, touched).select(*batch.columns).unionByName(incoming.select(*batch.columns))
+        merged = latest_rows(both, key, order, keep_ties).withColumn(BUCKET, key_bucket(key, buckets))
+        folder = f"{target_path}/data-{uuid.uuid4().hex[:12]}"
+        merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
+        manifest["buckets"].update({str(b): folder for b in touched})
+    manifest["number"] += 1
+    manifest["merged"] += [label] if label is not None else []
+    _publish(spark, target_path, manifest)
 
 
 def read_keyed(spark: SparkSession, target_path: str) -> DataFrame:
-    """The keyed table without its bucket column."""
-    return spark.read.parquet(target_path).drop(BUCKET)
+    """The keyed table as its newest manifest describes it."""
+    return _buckets(spark, _read_manifest(spark, target_path))

@@ -22,13 +22,13 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: StructType, files
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
 
 
-def start_upsert(stream: DataFrame, target_path: str, checkpoint_path: str, key, order, buckets: int = 16,
+def start_upsert(stream: DataFrame, target_path: str, checkpoint_path: str, key, order, buckets: int = 64,
                  keep_ties: bool = False, after_merge=None, available_now: bool = True) -> StreamingQuery:
     """Merge every micro-batch into the keyed table at ``target_path``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        merge_batch(session, batch, target_path, key, order, buckets, f"{target_path}/_staging", keep_ties)
+        merge_batch(session, batch, target_path, key, order, buckets, keep_ties)
         if after_merge is not None:
             after_merge(session)
 

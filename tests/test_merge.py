@@ -2,9 +2,11 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from staffline.jobs.changes import upsert_batches
+from staffline.jobs.changes import batch_bounds, upsert_batches
+from staffline.operators import merge
 from staffline.operators.merge import latest_rows, merge_batch, read_keyed
 from staffline.streaming import upserts
 
@@ -37,7 +39,7 @@ def test_batches_and_replays_do_not_change_the_result(spark, tmp_path):
     for order, name in ((parts, "fwd"), (parts[::-1], "rev")):
         target = str(tmp_path / name)
         for part in order + order[:1]:
-            merge_batch(spark, part, target, ["K"], ["T"], 4, str(tmp_path / "staging"))
+            merge_batch(spark, part, target, ["K"], ["T"], 4)
         got = {r["K"]: (r["V"], r["N"], r["T"]) for r in read_keyed(spark, target).collect()}
         assert got == want
 
@@ -52,6 +54,39 @@ def test_batch_upsert_resumes_after_the_last_merged_batch(spark, tmp_path):
     assert {r["K"]: r["V"] for r in result.collect()} == {"a": "z", "b": None}
 
 
+def test_a_merge_that_stops_before_the_switch_changes_nothing(spark, tmp_path, monkeypatch):
+    df, target = _rows(spark), str(tmp_path / "t")
+    merge_batch(spark, df.where("K = 'b'"), target, ["K"], ["T"], 4)
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(merge, "_publish", stop)
+        merge_batch(spark, df, target, ["K"], ["T"], 4, label="all")
+    assert [r["K"] for r in read_keyed(spark, target).collect()] == ["b"]
+    merge_batch(spark, df, target, ["K"], ["T"], 4, label="all")
+    assert {r["K"]: (r["V"], r["N"], r["T"]) for r in read_keyed(spark, target).collect()} == _expected(df)
+
+
+def test_a_merge_that_stops_during_the_switch_leaves_only_a_draft(spark, tmp_path):
+    df, target = _rows(spark), tmp_path / "t"
+    merge_batch(spark, df.where("K = 'b'"), str(target), ["K"], ["T"], 4)
+    (target / "_manifests" / "draft-0").write_text('{"number": 2, "buck')
+    assert [r["K"] for r in read_keyed(spark, str(target)).collect()] == ["b"]
+    merge_batch(spark, df, str(target), ["K"], ["T"], 4)
+    assert read_keyed(spark, str(target)).count() == 3
+
+
+def test_feeds_with_an_empty_first_range_or_a_single_update_time(spark, tmp_path):
+    df = _rows(spark).where("K IS NOT NULL").withColumn("T", F.lit(dt.datetime(2021, 1, 1)))
+    run = lambda bounds, name: upsert_batches(spark, df, str(tmp_path / name), bounds, buckets=2, key=("K",), order=("T",), column="T")
+    assert run(batch_bounds(df, 4, "T"), "single").count() == 3
+    empty = [(dt.datetime(2000, 1, 1), dt.datetime(2001, 1, 1), False)]
+    assert run(empty, "late").count() == 0
+    assert run([*empty, (dt.datetime(2001, 1, 1), dt.datetime(2022, 1, 1), True)], "late").count() == 3
+
+
 def test_stream_restart_loses_and_duplicates_nothing(spark, tmp_path):
     df = _rows(spark).where(F.col("K").isNotNull())
     landing, checkpoint, target = str(tmp_path / "landing"), str(tmp_path / "cp"), str(tmp_path / "target")
