@@ -62,7 +62,7 @@ def promotion_rate_by_department(spark: SparkSession, source_dir: str) -> DataFr
     """Promotions per department and year against the department's active people on 1 January.
 
     Years run from the first to the last year with job rows.  The rows in
-    effect on every 1 January come from one aggregation over the history (see
+    effect on every 1 January come from one pass over the history (see
     :func:`effective_on_dates`).  Promotion and base counts are stacked and
     summed per (year, department), so a NULL department is a group like any
     other and no join is needed.
@@ -183,6 +183,6 @@ def _written_months(spark: SparkSession, output_path: str) -> set[dt.date]:
 
 
 def monthly_roster_snapshots(spark: SparkSession, source_dir: str, start=DEFAULT_START_MONTH,
-                             end=DEFAULT_END_MONTH) -> DataFrame:
-    """Month-end roster snapshots written under a fresh folder of the shared work area."""
-    return write_monthly_snapshots(spark, source_dir, new_run_dir(spark, "roster_snapshots"), start, end)
+                             end=DEFAULT_END_MONTH, output_path: str | None = None) -> DataFrame:
+    """Month-end roster snapshots, written to ``output_path``, where a second run resumes, or else a fresh folder."""
+    return write_monthly_snapshots(spark, source_dir, output_path or new_run_dir(spark, "roster_snapshots"), start, end)

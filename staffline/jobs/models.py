@@ -11,6 +11,7 @@ from staffline.jobs.common import DEFAULT_AS_OF
 from staffline.plans import history
 from staffline.plans import models as plans
 from staffline.plans.roster import roster_snapshots
+from staffline.session import materialize
 from staffline.sources.tables import ROSTER_TABLES, read_table, read_tables
 
 
@@ -31,7 +32,7 @@ def attrition_risk_scores(job: DataFrame, employment: DataFrame, person: DataFra
     """
     labelled = [_years_back(as_of, k) for k in range(1, train_years + 1)]
     scoring = dt.date.fromisoformat(str(as_of))
-    examples = plans.attrition_examples(job, employment, person, training, labelled + [scoring])
+    examples = materialize(plans.attrition_examples(job, employment, person, training, labelled + [scoring]))
     train = examples.where(F.col("snapshot") < F.lit(labelled[0]))
     test = examples.where(F.col("snapshot") == F.lit(labelled[0]))
     model, auc = plans.fit_and_evaluate(train, test, plans.ATTRITION_FEATURES, "left_1y")
@@ -55,7 +56,7 @@ def no_show_scores(training: DataFrame, job: DataFrame, as_of=DEFAULT_AS_OF, tes
     """
     cut = dt.date.fromisoformat(str(test_from)) if test_from else _years_back(as_of, 1)
     end = dt.date.fromisoformat(str(as_of))
-    examples = plans.no_show_examples(training, job)
+    examples = materialize(plans.no_show_examples(training, job))
     resolved = examples.where(F.col("no_show").isNotNull())
     train = resolved.where(F.col("COURSE_START_DT") < F.lit(cut))
     test = resolved.where((F.col("COURSE_START_DT") >= F.lit(cut)) & (F.col("COURSE_START_DT") <= F.lit(end)))
@@ -76,7 +77,8 @@ def headcount_forecast(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF
     """Monthly active headcount per department for the next ``horizon`` months.
 
     A least-squares trend per department over ``history_months`` month-end
-    point-in-time headcounts (all snapshots built in one pass).
+    point-in-time headcounts (all snapshots built in one pass).  A month in which
+    a department has nobody counts as 0, so a closed one fades out.
     """
     last = dt.date.fromisoformat(str(as_of)).replace(day=1)
     first = last

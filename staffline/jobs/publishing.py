@@ -69,9 +69,9 @@ def curated_datasets(sources: dict[str, DataFrame], roster: DataFrame, rules: Ru
     return out
 
 
-def write_curated(spark: SparkSession, sources: dict[str, DataFrame], as_of=DEFAULT_AS_OF,
-                  target_schema: str = DEFAULT_TARGET_SCHEMA, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Overwrite one table per curated dataset in ``target_schema``; report their row counts.
+def store_curated(spark: SparkSession, sources: dict[str, DataFrame], as_of=DEFAULT_AS_OF,
+                  target_schema: str = DEFAULT_TARGET_SCHEMA, rules: Rules = DEFAULT_RULES) -> list[str]:
+    """Overwrite one table per curated dataset in ``target_schema``; return their names.
 
     The roster table is written first and the other datasets are built from
     it, so the roster joins run once.
@@ -79,18 +79,25 @@ def write_curated(spark: SparkSession, sources: dict[str, DataFrame], as_of=DEFA
     _schema_ready(spark, target_schema)
     roster_table = f"{target_schema}.employee_roster"
     write_table(employee_roster(sources, as_of, rules=rules), roster_table)
-    roster = spark.table(roster_table)
-    datasets = curated_datasets(sources, roster, rules)
-    counts = []
+    datasets = curated_datasets(sources, spark.table(roster_table), rules)
     for name, df in datasets.items():
-        table = f"{target_schema}.{name}"
         if name != "employee_roster":
-            write_table(df, table)
-        counts.append(spark.table(table).agg(F.count(F.lit(1)).alias("row_count"))
-                      .select(F.lit(name).alias("table_name"), "row_count"))
+            write_table(df, f"{target_schema}.{name}")
+    return list(datasets)
+
+
+def _row_counts(spark: SparkSession, schema: str, names: list[str], label: str) -> DataFrame:
+    counts = [spark.table(f"{schema}.{name}").agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias(label), "row_count")
+              for name in names]
     return reduce(DataFrame.unionByName, counts)
 
 
+def write_curated(spark: SparkSession, sources: dict[str, DataFrame], as_of=DEFAULT_AS_OF,
+                  target_schema: str = DEFAULT_TARGET_SCHEMA, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Store the curated datasets as tables of ``target_schema`` and report their row counts."""
+    return _row_counts(spark, target_schema, store_curated(spark, sources, as_of, target_schema, rules), "table_name")
+
+
 def write_curated_tables(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                          target_schema: str = DEFAULT_TARGET_SCHEMA) -> DataFrame:
     """Materialise the four curated datasets from the extracts in ``source_dir``."""
@@ -98,25 +105,27 @@ def write_curated_tables(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     return write_curated(spark, sources, as_of, target_schema)
 
 
-def publish_curated_views(sources: dict[str, DataFrame], as_of=DEFAULT_AS_OF, rules: Rules = DEFAULT_RULES) -> list[str]:
-    """Publish the datasets as replaceable commented views; absent optional sources skip theirs."""
-    roster = employee_roster(sources, as_of, rules=rules)
-    names = []
-    for name, df in curated_datasets(sources, roster, rules).items():
-        view = f"vw_{name}"
-        publish_view(df, view, VIEW_COMMENTS[view])
-        names.append(view)
-    return names
+def publish_curated_views(spark: SparkSession, sources: dict[str, DataFrame], as_of=DEFAULT_AS_OF,
+                          target_schema: str = DEFAULT_TARGET_SCHEMA, rules: Rules = DEFAULT_RULES) -> list[str]:
+    """Publish the datasets as replaceable commented views of ``target_schema``; absent optional sources skip theirs.
+
+    A catalog view can't hold a DataFrame's plan, so each reads a stored table.
+    """
+    views = []
+    for name in store_curated(spark, sources, as_of, target_schema, rules):
+        views.append(f"vw_{name}")
+        publish_view(spark, f"{target_schema}.vw_{name}", f"{target_schema}.{name}", VIEW_COMMENTS[f"vw_{name}"])
+    return views
 
 
-def view_row_counts(spark: SparkSession, views: list[str]) -> DataFrame:
+def view_row_counts(spark: SparkSession, views: list[str], target_schema: str = DEFAULT_TARGET_SCHEMA) -> DataFrame:
     """Row count of each view whose name does not start with '_', in name order."""
-    parts = [spark.table(v).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(v).alias("view_name"), "row_count")
-             for v in sorted(views) if not v.startswith("_")]
-    return reduce(DataFrame.unionByName, parts).orderBy("view_name")
+    shown = sorted(v for v in views if not v.startswith("_"))
+    return _row_counts(spark, target_schema, shown, "view_name").orderBy("view_name")
 
 
-def curated_view_row_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def curated_view_row_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
+                            target_schema: str = DEFAULT_TARGET_SCHEMA) -> DataFrame:
     """Publish the curated views over the extracts in ``source_dir`` and count their rows."""
     sources = read_tables(spark, source_dir, tuple(dict.fromkeys(ROSTER_TABLES + HR_TABLES)))
-    return view_row_counts(spark, publish_curated_views(sources, as_of))
+    return view_row_counts(spark, publish_curated_views(spark, sources, as_of, target_schema), target_schema)

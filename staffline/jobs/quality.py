@@ -87,10 +87,10 @@ def deduplicate_tables(spark: SparkSession, tables: dict[str, DataFrame], output
     return reduce(DataFrame.unionByName, parts)
 
 
-def deduplicate_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """De-duplicated copies of the twelve extracts under a fresh folder of the shared work area."""
+def deduplicate_extracts(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """De-duplicated copies of the twelve extracts, replacing those in ``output_dir``, or else in a fresh folder."""
     tables = read_tables(spark, source_dir, HR_TABLES, required=HR_TABLES)
-    return deduplicate_tables(spark, tables, new_run_dir(spark, "deduplicated"))
+    return deduplicate_tables(spark, tables, output_dir or new_run_dir(spark, "deduplicated"))
 
 
 def orphan_codes(job: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:

@@ -36,83 +36,44 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
             .drop("__rank").dropDuplicates())
 
 
+def last_of_each_date(df: DataFrame, keys: Sequence[str], next_col: str, date_col: str = "EFFDT",
+                      seq_col: str = "EFFSEQ") -> DataFrame:
+    """Per key and date, the distinct rows with the last sequence; ``next_col`` is the key's next later date.
+
+    ``next_col`` is NULL for the latest date.  Rows without a date are left out.
+    One shuffle on the key serves the windows and the de-duplication.
+    """
+    newest_first = Window.partitionBy(*keys).orderBy(F.unix_date(date_col).desc())
+    later = newest_first.rangeBetween(Window.unboundedPreceding, -1)
+    rows = df.where(F.col(date_col).isNotNull()).withColumn(next_col, F.min(date_col).over(later))
+    if seq_col in df.columns:
+        same_date = newest_first.rangeBetween(Window.currentRow, Window.currentRow)
+        rows = rows.withColumn("__last", F.max(seq_col).over(same_date))
+        rows = rows.where(F.col(seq_col).eqNullSafe(F.col("__last"))).drop("__last")
+    return rows.dropDuplicates()
+
+
 def validity_intervals(df: DataFrame, keys: Sequence[str], date_col: str = "EFFDT",
                        seq_col: str = "EFFSEQ") -> DataFrame:
     """Per key, turn dated rows into non-overlapping ``[valid_from, valid_to]`` intervals.
 
     Only the last sequence of each date forms an interval; ``valid_to`` is the
-    day before the record's next later date, NULL for the latest.  The "next
-    row" comes from :func:`neighbour_values`, so a record with a very long
-    history is spread over several tasks.
+    day before the record's next later date, NULL for the latest.
     """
-    distinct = df.dropDuplicates()
-    with_next = neighbour_values(distinct, keys, [date_col, seq_col], [date_col], direction="next")
-    kept = with_next.where(F.col(f"__next_{date_col}").isNull() | (F.col(f"__next_{date_col}") > F.col(date_col)))
-    kept = kept.drop(f"__next_{date_col}")
-    following = neighbour_values(kept, keys, [date_col], [date_col], direction="next")
-    return (following.withColumn("valid_from", F.col(date_col))
-            .withColumn("valid_to", F.date_sub(F.col(f"__next_{date_col}"), 1))
-            .drop(f"__next_{date_col}"))
+    rows = last_of_each_date(df, keys, "__next", date_col, seq_col)
+    return (rows.withColumn("valid_from", F.col(date_col)).withColumn("valid_to", F.date_sub("__next", 1))
+            .drop("__next"))
 
 
 def effective_on_dates(df: DataFrame, keys: Sequence[str], dates: Sequence, out_col: str = "__asof",
                        date_col: str = "EFFDT", seq_col: str = "EFFSEQ") -> DataFrame:
     """Rows in effect at each of several dates, tagged with that date in ``out_col``.
 
-    The multi-date form of :func:`effective_as_of`: each distinct version
-    (key, date[, sequence]) is tagged with every requested date on or after it
-    (at most ``len(dates)`` copies), the greatest version per (key, date) is a
-    struct ``max`` (which combines partially before the shuffle, so a key with
-    a long history never lands in one task), and the winning versions join
-    back to their rows; distinct rows tied on a version all stay.
-    """
-    order = order_columns(df, date_col, seq_col)
-    distinct = df.dropDuplicates()
-    snapshots = F.array(*[F.lit(d) for d in sorted(dates)])
-    versions = distinct.select(*keys, *order).dropDuplicates()
-    tagged = versions.select(*keys, F.struct(*[F.col(c) for c in order]).alias("__v"),
-                             F.explode(F.filter(snapshots, lambda s: s >= F.col(date_col))).alias(out_col))
-    latest = tagged.groupBy(*keys, out_col).agg(F.max("__v").alias("__v"))
-    winners = latest.select(*keys, out_col, *[F.col(f"__v.{c}").alias(c) for c in order])
-    return distinct.join(winners, [*keys, *order], "inner")
-
-
-def neighbour_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str],
-                     direction: str = "previous", partitions: int | None = None) -> DataFrame:
-    """Adds ``__prev_<v>`` (or ``__next_<v>``) per row: ``v`` of the adjacent row of its key in ``order``.
-
-    A lag/lead that never gathers one key in one task.  Rows are range
-    partitioned by (key, order), so a key with very many rows spans several
-    partitions; the partitioning is checkpointed to the shared folder so that
-    a recomputation cannot move rows between partitions.  Neighbours are found
-    inside each (partition, key) run, and the first row of a run takes the
-    boundary value of the same key in the nearest earlier partition (a small
-    table: one row per partition and key).  Keys must not be NULL; ties in
-    ``order`` are broken arbitrarily.
+    The multi-date form of :func:`effective_as_of`.  A row is copied only to
+    the dates from its own up to the key's next one, so the result has no more
+    rows than the single-date results together.
     """
-    from staffline.session import materialize
-
-    if direction not in ("previous", "next"):
-        raise ValueError("direction must be 'previous' or 'next'")
-    ascending = direction == "previous"
-    prefix = "__prev_" if ascending else "__next_"
-    sort = [F.col(c).asc() if ascending else F.col(c).desc() for c in order]
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    staged = materialize(df.repartitionByRange(n, *[F.col(k) for k in keys], *sort)
-                         .withColumn("__part", F.spark_partition_id()))
-    run = Window.partitionBy("__part", *keys).orderBy(*sort)
-    inside = staged.withColumn("__pos", F.row_number().over(run))
-    for v in values:
-        inside = inside.withColumn(prefix + v, F.lag(v).over(run))
-    order_key = F.struct(*[F.col(c) for c in order])
-    last = F.max_by if ascending else F.min_by
-    carried = staged.groupBy("__part", *keys).agg(
-        last(F.struct(*[F.col(v) for v in values]), order_key).alias("__edge"))
-    # Partitions follow the scan order (the range partitioning used ``sort``).
-    across = Window.partitionBy(*keys).orderBy(F.col("__part").asc())
-    carried = carried.select("__part", *keys, F.lag("__edge").over(across).alias("__carry"))
-    joined = inside.join(carried, ["__part", *keys], "left")
-    for v in values:
-        joined = joined.withColumn(prefix + v, F.when(F.col("__pos") == 1, F.col(f"__carry.{v}"))
-                                   .otherwise(F.col(prefix + v)))
-    return joined.drop("__part", "__pos", "__carry")
+    rows = last_of_each_date(df, keys, "__next", date_col, seq_col)
+    wanted = F.array(*[F.lit(d) for d in sorted(dates)])
+    covered = F.filter(wanted, lambda d: (d >= F.col(date_col)) & (F.col("__next").isNull() | (d < F.col("__next"))))
+    return rows.withColumn(out_col, F.explode(covered)).drop("__next")

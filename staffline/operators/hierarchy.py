@@ -6,8 +6,7 @@ pointer's pointer each round, so chains of length L resolve in about log2(L)
 rounds, each one join.  Subtree sizes add up level by level from the deepest
 level.  Each round's state is written to the shared work folder and read back,
 so lineage stays one round long and a lost executor recomputes only its round.
-Many people point at the same few managers near the top; adaptive skew-join
-handling splits those hot join partitions.
+People without a manager take no part in the joins.
 """
 
 from __future__ import annotations
@@ -17,11 +16,16 @@ from pyspark.sql import functions as F
 
 
 def managed_people(people: DataFrame, person: str = "EMPLID", manager: str = "SUPERVISOR_ID") -> DataFrame:
-    """``(EMPLID, MANAGER)``: a manager only when it is another person of the input."""
-    ids = people.select(F.col(person).alias("__mid")).distinct()
-    linked = people.join(ids, F.col(manager) == F.col("__mid"), "left")
-    valid = F.col("__mid").isNotNull() & (F.col(manager) != F.col(person))
-    return linked.select(F.col(person).alias("EMPLID"), F.when(valid, F.col(manager)).alias("MANAGER"))
+    """``(EMPLID, MANAGER)``: a manager only when it is another person of the input.
+
+    Blank managers and people who manage themselves are set aside before the
+    join, where they would all meet in one task.
+    """
+    links = people.select(F.col(person).alias("EMPLID"), F.col(manager).alias("MANAGER"))
+    led = F.coalesce((F.trim("MANAGER") != "") & (F.col("MANAGER") != F.col("EMPLID")), F.lit(False))
+    ids = people.select(F.col(person).alias("__id")).distinct()
+    checked = links.where(led).join(ids, F.col("MANAGER") == F.col("__id"), "left").select("EMPLID", F.col("__id").alias("MANAGER"))
+    return checked.union(links.where(~led).select("EMPLID", F.lit(None).cast("string").alias("MANAGER")))
 
 
 def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -29,7 +33,7 @@ def _stage(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def chain_depth(spark: SparkSession, links: DataFrame, work_dir: str, max_rounds: int = 64) -> DataFrame:
+def chain_depth(spark: SparkSession, links: DataFrame, work_dir: str) -> DataFrame:
     """``(EMPLID, depth, top_emplid)``; people on or below a cycle get NULLs.
 
     ``links`` is ``(EMPLID, MANAGER)`` with one row per person.
@@ -43,9 +47,9 @@ def chain_depth(spark: SparkSession, links: DataFrame, work_dir: str, max_rounds
     )
     state = _stage(spark, state, f"{work_dir}/depth_0")
     open_count = state.where(~F.col("done")).count()
-    for round_no in range(1, max_rounds + 1):
-        if open_count == 0:
-            break
+    round_no = 0
+    while open_count:
+        round_no += 1
         target = state.select(F.col("EMPLID").alias("t_id"), F.col("ptr").alias("t_ptr"), F.col("dist").alias("t_dist"),
                               F.col("top").alias("t_top"), F.col("done").alias("t_done"))
         open_rows = state.where(~F.col("done")).join(target, F.col("ptr") == F.col("t_id"), "inner")

@@ -8,8 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffline.operators.effective import neighbour_values
-
 JOB_KEY = ("EMPLID", "EMPL_RCD")
 
 
@@ -90,16 +88,13 @@ def monthly_turnover(spark: SparkSession, spells: DataFrame, start, end, by: Seq
 
 
 def department_moves(job: DataFrame) -> DataFrame:
-    """Rows whose DEPTID differs from the record's previous row (NULL equals NULL).
-
-    The previous row comes from :func:`neighbour_values`, so a record with a
-    very long history is spread over several tasks.
-    """
-    rows = job.dropDuplicates().select(*JOB_KEY, "EFFDT", "EFFSEQ", "DEPTID",
-                                       F.lit(True).alias("__row"))
-    marked = neighbour_values(rows, JOB_KEY, ["EFFDT", "EFFSEQ"], ["DEPTID", "__row"])
-    return (marked.where(F.col("__prev___row").isNotNull() & ~F.col("DEPTID").eqNullSafe(F.col("__prev_DEPTID")))
-            .select("EMPLID", "EFFDT", "DEPTID", F.col("__prev_DEPTID").alias("from_deptid")))
+    """Rows whose DEPTID differs from the record's previous row (NULL equals NULL)."""
+    history = Window.partitionBy(*JOB_KEY).orderBy("EFFDT", "EFFSEQ")
+    rows = job.dropDuplicates().select(
+        *JOB_KEY, "EFFDT", "DEPTID", F.lag("DEPTID").over(history).alias("from_deptid"),
+        F.row_number().over(history).alias("__number"))
+    return (rows.where((F.col("__number") > 1) & ~F.col("DEPTID").eqNullSafe(F.col("from_deptid")))
+            .select("EMPLID", "EFFDT", "DEPTID", "from_deptid"))
 
 
 def record_changes(at_d1: DataFrame, at_d2: DataFrame) -> DataFrame:

@@ -117,8 +117,8 @@ class MetricView:
               order_by: Sequence[tuple[str, bool]] = (), rollup: bool = False) -> DataFrame:
         """Measures by the chosen dimensions.
 
-        ``where`` maps dimension names to a value, a list of values (IN) or
-        ``None`` (IS NULL); it applies to source rows before grouping.
+        ``where`` maps dimension names to a value, a list of values (IN; ``None``
+        in it keeps NULL too) or ``None`` (IS NULL); it applies to source rows before grouping.
         ``order_by`` lists ``(column, ascending)`` pairs; ascending puts NULL
         first and descending puts it last.  ``rollup`` adds subtotal rows for
         every prefix of the dimensions and the grand total, with a leading
@@ -237,7 +237,8 @@ def _match(column: Column, value: object) -> Column:
     if value is None:
         return column.isNull()
     if isinstance(value, (list, tuple, set, frozenset)):
-        return column.isin(*value)
+        listed = column.isin(*[v for v in value if v is not None])
+        return listed | column.isNull() if None in value else listed
     return column == F.lit(value)
 
 

@@ -189,13 +189,17 @@ def linear_trend_forecast(history: DataFrame, group: str, t: str, y: str, horizo
                           origin: int | None = None) -> DataFrame:
     """Per group, least-squares line of ``y`` on ``t`` at ``origin + step`` for each horizon step (floored at 0).
 
-    ``origin`` defaults to each group's last ``t``.  Fitted from five sums per
-    group, so a group of any size is one row.
+    ``origin`` defaults to each group's last ``t``.  If it is given, every series
+    runs from 0 to ``origin``, and a time without a row counts as 0.  Fitted from
+    five sums per group, so a group of any size is one row.
     """
     sums = history.groupBy(group).agg(
         F.count(F.lit(1)).alias("n"), F.sum(t).alias("st"), F.sum(y).alias("sy"),
         F.sum(F.col(t) * F.col(t)).alias("stt"), F.sum(F.col(t) * F.col(y)).alias("sty"),
         F.max(t).alias("last_t"))
+    if origin is not None:
+        times = range(origin + 1)
+        sums = sums.withColumns({"n": F.lit(len(times)), "st": F.lit(sum(times)), "stt": F.lit(sum(i * i for i in times))})
     denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
     slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
     last_t = F.col("last_t") if origin is None else F.lit(origin)

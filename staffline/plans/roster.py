@@ -22,13 +22,7 @@ from pyspark.sql import functions as F
 from staffline.functions import dates, labels
 from staffline.functions.rules import DEFAULT_RULES, Rules
 from staffline.operators.effective import effective_as_of, effective_on_dates
-from staffline.operators.joins import (
-    HOT_KEY_ROWS,
-    HOT_KEY_SALTS,
-    LOOKUP_BROADCAST_MAX_ROWS,
-    broadcast_bounded_sides,
-    salt_column,
-)
+from staffline.operators.joins import LOOKUP_BROADCAST_MAX_ROWS, broadcast_bounded_sides
 
 ROSTER_COLUMNS = (
     "EMPLID", "FIRST_NAME", "LAST_NAME", "FULL_NAME", "GENDER", "GENDER_DESC", "MAR_STATUS",
@@ -114,35 +108,7 @@ def roster_snapshots(sources: Mapping[str, DataFrame], snapshot_dates, rules: Ru
     return _build_roster(sources, None, rules, "as_of", primary_job_only, dates_)
 
 
-def join_person_level(job: DataFrame, joins, hot_key_rows: int = HOT_KEY_ROWS, salts: int = HOT_KEY_SALTS) -> DataFrame:
-    """Join job rows to person-level tables keyed by EMPLID (plus more key columns).
-
-    The joins share the EMPLID partitioning: the employment join adds
-    EMPL_RCD to the key and, with partial-key co-partitioning allowed
-    (spark.sql.requireAllClusterKeysForCoPartition=false), still reuses it
-    instead of shuffling the job rows again.  Because the partitioning is
-    reused, adaptive skew handling cannot split an employee with a huge job
-    history, so employees with more than ``hot_key_rows`` job rows (at most
-    rows / ``hot_key_rows`` of them, a broadcast set) take a salted copy of
-    the joins: their job rows spread over ``salts`` random salts (so even
-    exact copies of one row spread) and the matching person-level rows are
-    copied once per salt.
-    """
-    hot = F.broadcast(job.groupBy("EMPLID").agg(F.count(F.lit(1)).alias("__rows"))
-                      .where(F.col("__rows") > hot_key_rows).select("EMPLID"))
-    cold = job.join(hot, "EMPLID", "left_anti")
-    warm = job.join(hot, "EMPLID", "left_semi")
-    warm = warm.withColumn("__salt", salt_column(salts))
-    for table, keys, how in joins:
-        cold = cold.join(table, keys, how)
-        copies = (table.join(hot, "EMPLID", "left_semi")
-                  .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))))
-        warm = warm.join(copies, [*keys, "__salt"], how)
-    return cold.unionByName(warm.drop("__salt"))
-
-
-def _build_roster(sources, as_of, rules, history, primary_job_only, snapshot_dates,
-                  hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def _build_roster(sources, as_of, rules, history, primary_job_only, snapshot_dates) -> DataFrame:
     if history not in HISTORY_MODES:
         raise ValueError(f"history must be one of {HISTORY_MODES}")
     snap = snapshot_dates is not None
@@ -181,7 +147,10 @@ def _build_roster(sources, as_of, rules, history, primary_job_only, snapshot_dat
         email = (sources["ps_email_addresses"].where(F.col("E_ADDR_TYPE") == "BUSN")
                  .select("EMPLID", "EMAIL_ADDR"))
         person_joins.append((email, ["EMPLID"], "left"))
-    roster = join_person_level(job, person_joins, hot_key_rows)
+    # All of these share the EMPLID partitioning, so the job rows are shuffled once.
+    roster = job
+    for table, keys, how in person_joins:
+        roster = roster.join(table, keys, how)
 
     # Fixed-size organisation lookups: broadcast after a row-count check.
     dept_raw = sources["ps_dept_tbl"]

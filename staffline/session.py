@@ -14,6 +14,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # Stored intermediate results go once nothing refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Joins keyed on (EMPLID, EMPL_RCD) may reuse an EMPLID hash partitioning.
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
@@ -41,13 +43,14 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app_name: str =
 def shared_work_dir(spark: SparkSession) -> str:
     """The cluster-shared folder for intermediate tables and stream checkpoints.
 
-    Read from the session's ``spark.checkpoint.dir``; where the session does
-    not name one, a folder under the SQL warehouse (also shared by every
-    executor) is used.
+    Read from the session's ``spark.checkpoint.dir``.  A local session may do
+    without that setting and uses a folder under its SQL warehouse.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         return conf_dir.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     return f"{warehouse}/_staffline_work"
 

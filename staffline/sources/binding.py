@@ -56,6 +56,15 @@ class MissingSourceTable(LookupError):
     """A required logical table has no physical table."""
 
 
+def physical_name(logical: str, available: Iterable[str]) -> str | None:
+    """The first candidate for ``logical`` among the ``available`` tables, as it is actually named."""
+    by_upper: dict[str, str] = {}
+    for name in available:
+        by_upper.setdefault(name.upper(), name)
+    candidates = (c.upper() for c in TABLE_CANDIDATES.get(logical, [logical]))
+    return next((by_upper[c] for c in candidates if c in by_upper), None)
+
+
 def resolve_table_names(available: Iterable[str], overrides: Mapping[str, str] | None = None) -> dict[str, str]:
     """Logical name -> physical name, as the physical table is actually named.
 
@@ -63,19 +72,13 @@ def resolve_table_names(available: Iterable[str], overrides: Mapping[str, str] |
     override always wins.  Raises :class:`MissingSourceTable` naming every
     unresolved required table.
     """
-    by_upper: dict[str, str] = {}
-    for name in available:
-        by_upper.setdefault(name.upper(), name)
+    available = list(available)
     overrides = {k.lower(): v for k, v in (overrides or {}).items()}
     resolved: dict[str, str] = {}
-    for logical, candidates in TABLE_CANDIDATES.items():
-        if logical in overrides:
-            resolved[logical] = overrides[logical]
-            continue
-        for candidate in candidates:
-            if candidate.upper() in by_upper:
-                resolved[logical] = by_upper[candidate.upper()]
-                break
+    for logical in TABLE_CANDIDATES:
+        found = overrides.get(logical) or physical_name(logical, available)
+        if found:
+            resolved[logical] = found
     missing = [name for name in REQUIRED_LOGICAL if name not in resolved]
     if missing:
         raise MissingSourceTable(f"required source tables not found: {', '.join(missing)}")

@@ -25,15 +25,7 @@ def write_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) ->
     writer.saveAsTable(table)
 
 
-def publish_view(df: DataFrame, name: str, comment: str) -> None:
-    """Expose a dataset as a replaceable, unmaterialised view.
-
-    Spark keeps session views without a comment field, so the comment is
-    kept in the session conf under ``staffline.view_comment.<name>``.
-    """
-    df.createOrReplaceTempView(name)
-    df.sparkSession.conf.set(f"staffline.view_comment.{name}", comment)
-
-
-def view_comment(spark: SparkSession, name: str) -> str | None:
-    return spark.conf.get(f"staffline.view_comment.{name}", None)
+def publish_view(spark: SparkSession, view: str, table: str, comment: str) -> None:
+    """Create or replace a catalog view over a stored table, with a comment that the catalog shows."""
+    text = comment.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{text}' AS SELECT * FROM {table}")

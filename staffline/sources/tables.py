@@ -8,6 +8,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from staffline.sources.binding import physical_name
+
 REQUIRED_TABLES = (
     "ps_job",
     "ps_person",
@@ -43,9 +45,20 @@ HR_TABLES = (
 )
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One extract stored as ``<source_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+# The session setting ``staffline.table.<logical name>`` names the table to read in its place.
+TABLE_SETTING = "staffline.table."
+
+
+def read_table(spark: SparkSession, source_dir: str, name: str, available: list[str] | None = None) -> DataFrame:
+    """The extract that serves a logical name, stored as ``<source_dir>/<its own name>.parquet``.
+
+    A session setting (``staffline.table.ps_job``, say) decides, else the
+    first known name among the tables of the folder, ``available``.
+    """
+    chosen = spark.conf.get(TABLE_SETTING + name, None)
+    if chosen is None:
+        chosen = physical_name(name, list_parquet_tables(spark, source_dir) if available is None else available)
+    return spark.read.parquet(f"{source_dir.rstrip('/')}/{chosen or name}.parquet")
 
 
 def read_tables(spark: SparkSession, source_dir: str, names: Iterable[str] = HR_TABLES,
@@ -57,10 +70,11 @@ def read_tables(spark: SparkSession, source_dir: str, names: Iterable[str] = HR_
     """
     names = list(dict.fromkeys(names))
     required = set(required)
+    available = list_parquet_tables(spark, source_dir)
 
     def attempt(name: str):
         try:
-            return read_table(spark, source_dir, name), None
+            return read_table(spark, source_dir, name, available), None
         except AnalysisException as err:
             return None, err
 

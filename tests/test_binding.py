@@ -2,8 +2,10 @@
 
 import pytest
 
-from staffline.jobs.publishing import bind_tables
+from staffline.jobs.common import load_roster
+from staffline.jobs.publishing import VIEW_COMMENTS, bind_tables, publish_curated_views, view_row_counts
 from staffline.sources.binding import MissingSourceTable, resolve_table_names
+from staffline.sources.tables import ROSTER_TABLES, read_table, read_tables
 
 REQUIRED_ONLY = ["PS_JOB", "PS_PERSON", "PS_NAMES", "PS_PERS_DATA_EFFDT", "PS_EMPLOYMENT", "PS_DEPT_TBL",
                  "PS_LOCATION_TBL", "PS_JOBCODE_TBL"]
@@ -54,3 +56,27 @@ def test_load_sources_from_a_catalog_schema(spark):
     assert set(sources) == {"ps_job", "ps_person", "ps_names", "ps_pers_data_effdt", "ps_employment",
                             "ps_dept_tbl", "ps_location_tbl", "ps_jobcode_tbl"}
     assert sources["ps_job"].count() == 1
+
+
+def test_jobs_read_tables_under_their_own_names(spark, small_dir, tmp_path):
+    names = {"ps_job": "PSJOB", "ps_dept_tbl": "Department", "ps_person": "people_2026"}
+    for table in ROSTER_TABLES:
+        if table not in ("ps_email_addresses", "ps_divers_ethnic"):
+            read_table(spark, small_dir, table).write.parquet(f"{tmp_path}/{names.get(table, table)}.parquet")
+    spark.conf.set("staffline.table.ps_person", "people_2026")
+    try:
+        got = load_roster(spark, str(tmp_path)).count()
+    finally:
+        spark.conf.unset("staffline.table.ps_person")
+    assert got == load_roster(spark, small_dir, drop=("ps_divers_ethnic",)).count() > 0
+
+
+def test_views_carry_their_comment_and_skip_absent_sources(spark, small_dir):
+    sources = read_tables(spark, small_dir, [*ROSTER_TABLES, "ps_training"])
+    for _ in range(2):
+        views = publish_curated_views(spark, sources, target_schema="view_test")
+    assert views == ["vw_employee_roster", "vw_training_compliance"]
+    for view in views:
+        assert spark.catalog.getTable(f"view_test.{view}").description == VIEW_COMMENTS[view]
+    counts = {r["view_name"]: r["row_count"] for r in view_row_counts(spark, [*views, "_hidden"], "view_test").collect()}
+    assert counts["vw_employee_roster"] == load_roster(spark, small_dir).count() and set(counts) == set(views)

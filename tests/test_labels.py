@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 from staffline.functions import labels
 from staffline.functions.rules import SERVICE_LINE_EXAMPLE_RULES
+from staffline.plans.metric_views import METRIC_VIEWS
 
 CODES = st.one_of(st.none(), st.sampled_from(["A", "T", "L", "P", "R", "S", "W", "D", "a", " A", "", "X", "it's"]))
 
@@ -39,3 +40,8 @@ def test_service_line_ranges_compare_strings(spark):
     # As strings, '2' sorts before '200' and '40' after '399', so neither falls in a range.
     assert got == ["Home Health", "Home Health", "Home Health", "Home Health", "Corporate", "Corporate", "Pharmacy",
                    "Corporate"]
+
+
+def test_every_measure_is_described():
+    measures = [m for view in METRIC_VIEWS.values() for m in view.measures]
+    assert len(measures) >= 25 and all(m.comment and m.synonyms and m.display_name for m in measures)

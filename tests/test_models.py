@@ -1,5 +1,6 @@
 """Regression, forecast and approximate results against brute force (rows made up for the tests)."""
 
+import datetime as dt
 import math
 import random
 
@@ -7,6 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from staffline.jobs import compensation, training
+from staffline.jobs.models import attrition_risk_scores
 from staffline.operators.regression import adjusted_gap_by_group
 from staffline.plans.models import linear_trend_forecast
 
@@ -89,3 +91,36 @@ def test_exact_percentiles_of_large_and_small_groups(spark):
         values = np.array(sorted(v for k, v in rows if k == g and v is not None))
         for p, value in zip(ps, got[g]):
             assert math.isclose(value, float(np.quantile(values, p)), rel_tol=1e-12, abs_tol=1e-9), (g, p)
+
+
+def test_trend_counts_missing_months_as_zero(spark):
+    df = spark.createDataFrame([("closed", t, 6.0) for t in range(6)], "g string, t int, y double")
+    got = {r["step"]: r["forecast"] for r in linear_trend_forecast(df, "g", "t", "y", [1, 2], 11).collect()}
+    slope, intercept = np.polyfit(range(12), [6.0] * 6 + [0.0] * 6, 1)
+    assert got == {step: max(0.0, intercept + slope * (11 + step)) for step in (1, 2)} == {1: 0.0, 2: 0.0}
+
+
+def test_gap_is_found_where_tenure_never_varies(spark):
+    rows = [("A", str(i % 3), 10.0 - 0.1 * (i % 2), float(i % 2), 5.0) for i in range(60)]
+    got = adjusted_gap_by_group(spark.createDataFrame(rows, "g string, c string, y double, x double, z double"), "g", "c", "y", "x", "z").first()
+    assert math.isclose(got["coef"], -0.1, rel_tol=1e-9) and got["rows"] == 60
+
+
+def test_attrition_scores_tell_leavers_apart(spark):
+    """Made-up people: those on part time leave within the year, the others stay."""
+    job, employment, person = [], [], []
+    for i in range(400):
+        leaves, year = i % 2 == 1, 2021 + i % 5
+        hired = dt.date(year - 3, 3, 1)
+        job.append((f"E{i}", 0, hired, 0, "A", "HIR", "D1", "P" if leaves else "F", "N", "S", 50000.0, dt.datetime(year, 1, 1)))
+        employment.append((f"E{i}", 0, hired, dt.date(year + 1, 6, 1) if leaves else None))
+        person.append((f"E{i}", dt.date(1980, 1, 1)))
+    scores = attrition_risk_scores(
+        spark.createDataFrame(job, "EMPLID string, EMPL_RCD int, EFFDT date, EFFSEQ int, EMPL_STATUS string, ACTION string, DEPTID string, "
+                                   "FULL_PART_TIME string, FLSA_STATUS string, EMPL_TYPE string, ANNUAL_RT double, LASTUPDDTTM timestamp"),
+        spark.createDataFrame(employment, "EMPLID string, EMPL_RCD int, HIRE_DT date, TERMINATION_DT date"),
+        spark.createDataFrame(person, "EMPLID string, BIRTHDATE date"),
+        spark.createDataFrame([], "EMPLID string, COURSE_START_DT date, ATTENDANCE string"), "2025-12-31").collect()
+    risk = {r["EMPLID"]: r["attrition_risk"] for r in scores}
+    stay, leave = ([risk[f"E{i}"] for i in range(odd, 400, 2)] for odd in (0, 1))
+    assert len(risk) == 400 and min(leave) > max(stay)
