@@ -13,10 +13,10 @@ def test_roster_plan_has_no_python_or_cartesian_step(spark, small_dir):
         plan = _plan(workforce.headcount_workforce_metrics(spark, small_dir))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-        # The people tables are shuffled on EMPLID; broadcasts are the three
-        # organisation lookups and the set of hot employees (a filtered count).
-        assert "SortMergeJoin" in plan and "BroadcastExchange" in plan
-        assert "__rows" in plan
+        # The people tables are shuffled on EMPLID; only the three organisation
+        # lookups are broadcast, and each of the nine tables is read once.
+        assert "SortMergeJoin" in plan and plan.count("BroadcastExchange") == 3
+        assert plan.count("FileScan parquet") == 9
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
