@@ -9,7 +9,7 @@ import pytest
 from staffline.llm.components import components
 from staffline.llm.jaccard_join import index_entries, near_duplicate_classes
 from staffline.llm.line_dedup import PerfectHash, drop_repeated_lines
-from staffline.llm.paragraph_dedup import repeated_paragraphs
+from staffline.llm.paragraph_dedup import repeated_paragraphs, repeats
 from staffline.llm.shingles import mix, shingle_sets
 
 DOCS = "doc_id long, text string, n_lines string"
@@ -98,6 +98,21 @@ def test_repeated_paragraphs_keep_the_smallest_document(spark):
     assert sorted((r.doc_id, r.paragraph, r.kept_doc_id, r.removed) for r in found) == [(1, 0, 1, False), (1, 0, 1, False), (3, 1, 1, True)]
 
 
+def test_passages_are_found_within_longer_paragraphs_and_over_short_lines(spark):
+    rng = random.Random(10)
+    shared, nearly = words(rng, 50), words(rng, 400)
+    wrapped = "\n".join(" ".join(shared[i : i + 10]) for i in range(0, 50, 10))
+    changed = [w if i % 60 else "changed" for i, w in enumerate(nearly)]
+    around = lambda own: " ".join([*words(rng, 300), *own, *words(rng, 300)])
+    docs = [(1, around(shared), ""), (2, f"{' '.join(words(rng, 9))}\n{wrapped}", ""), (3, around(nearly), ""), (4, around(changed), ""), (None, wrapped, "")]
+    found = repeats(spark.createDataFrame(docs, DOCS)).collect()
+    covered = {doc: {w for r in found if r.doc_id == doc for w in range(r.first_word, r.first_word + r.n_words)} for doc in (1, 2, 3, 4)}
+    assert set(range(307, 343)) <= covered[1] and set(range(16, 52)) <= covered[2] and all(300 - 25 < w < 350 + 25 for w in covered[1])
+    # Of the words between two changes all but 7 at either end are equal runs; passages that are similar as a whole hold changes, too.
+    assert all(set(range(i + 8, i + 53)) <= covered[4] for i in range(300, 660, 60)) and covered[4] & set(range(360, 660, 60))
+    assert {r.kept_doc_id for r in found if r.doc_id in (2, 4) and r.removed} == {1, 3}
+
+
 def test_lines_stay_in_the_smallest_document_only(spark):
     docs = [(2, "A shared line\nown line two\n a SHARED line\t", "x"), (1, "a shared line\na shared line\nshort", "x"), (3, "short\n\n", None),
             (None, "a shared line\nonly without id", "x"), (4, None, "x"), (5, "", "x")]
@@ -115,4 +130,4 @@ def test_perfect_hash_gives_each_key_a_slot_of_its_own():
 
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], DOCS)
-    assert not near_duplicate_classes(empty).collect() and not repeated_paragraphs(empty).collect() and not drop_repeated_lines(empty).collect()
+    assert not near_duplicate_classes(empty).collect() and not repeated_paragraphs(empty).collect() and not repeats(empty).collect() and not drop_repeated_lines(empty).collect()
