@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 
 from staffline.llm.common import ascii_lower, read_table
 
+_GNU_GRANT = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published by the Free Software"
+              " Foundation, {}.")
+_LATER = "either version {} of the License, or (at your option) any later version"
+
 # Sentences of well-known licences and notices, as they are published.
 SENTENCES = {
     "mit-notice": "Released under the MIT License.",
@@ -29,8 +33,16 @@ SENTENCES = {
                     " License.",
     "apache-copy": "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     "gpl3-notice": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"
-                 " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+    "gpl-grant": _GNU_GRANT.format("General Public License", _LATER.format(3)),
+    "gpl2-notice": "This work is licensed under the GNU General Public License, version 2.",
+    "gpl2-grant": _GNU_GRANT.format("General Public License", _LATER.format(2)),
+    "gpl2-only-grant": _GNU_GRANT.format("General Public License", "version 2"),
+    "gpl3-only-grant": _GNU_GRANT.format("General Public License", "version 3"),
+    "lgpl2-grant": _GNU_GRANT.format("Library General Public License", _LATER.format(2)),
+    "lgpl21-grant": _GNU_GRANT.format("Lesser General Public License", _LATER.format("2.1")),
+    "lgpl3-grant": _GNU_GRANT.format("Lesser General Public License", _LATER.format(3)),
+    "agpl3-grant": _GNU_GRANT.format("Affero General Public License", _LATER.format(3)),
+    "agpl3-only-grant": _GNU_GRANT.format("Affero General Public License", "version 3"),
     "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty"
                     " of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following"
@@ -40,12 +52,28 @@ SENTENCES = {
                   " in the documentation and/or other materials provided with the distribution.",
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived"
                    " from this software without specific prior written permission.",
+    "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl-copy": "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    "isc-notice": "Licensed under the ISC License.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided"
+                 " that the above copyright notice and this permission notice appear in all copies.",
     "cc-by-notice": "Licensed under CC BY 4.0.",
     "cc-by-sa-notice": "Licensed under CC BY-SA 4.0.",
     "cc-by-nc-notice": "Licensed under CC BY-NC 4.0.",
     "reserved": "All rights reserved.",
 }
 
+# Other wordings and layouts of these sentences that are in common use.
+WORDINGS = [
+    # In the standard header the address stands alone between empty lines; without these, the next sentence follows it.
+    ("apache-copy", "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("apache-copy", SENTENCES["apache-copy"] + " Unless required by applicable law or agreed to in writing, software distributed under the License is"
+                    " distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+    ("gpl2-only-grant", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License"
+                        " version 2 as published by the Free Software Foundation."),
+    ("isc-grant", SENTENCES["isc-grant"].replace("and/or", "and")),
+]
+
 # Which sentences, in order and without another known sentence between them, declare a licence (by SPDX name where there is one).
 RULES = [
     ("MIT", ["mit-notice"]),
@@ -54,7 +82,19 @@ RULES = [
     ("Apache-2.0", ["apache-notice"]),
     ("Apache-2.0", ["apache-grant", "apache-copy"]),
     ("GPL-3.0-only", ["gpl3-notice"]),
-    ("GPL-3.0-or-later", ["gpl-grant", "gpl-warranty"]),
+    ("GPL-3.0-only", ["gpl3-only-grant"]),
+    ("GPL-3.0-or-later", ["gpl-grant"]),
+    ("GPL-2.0-only", ["gpl2-notice"]),
+    ("GPL-2.0-only", ["gpl2-only-grant"]),
+    ("GPL-2.0-or-later", ["gpl2-grant"]),
+    ("LGPL-2.0-or-later", ["lgpl2-grant"]),
+    ("LGPL-2.1-or-later", ["lgpl21-grant"]),
+    ("LGPL-3.0-or-later", ["lgpl3-grant"]),
+    ("AGPL-3.0-only", ["agpl3-only-grant"]),
+    ("AGPL-3.0-or-later", ["agpl3-grant"]),
+    ("MPL-2.0", ["mpl-grant", "mpl-copy"]),
+    ("ISC", ["isc-notice"]),
+    ("ISC", ["isc-grant"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse"]),
     ("CC-BY-4.0", ["cc-by-notice"]),
@@ -63,8 +103,11 @@ RULES = [
     ("all-rights-reserved", ["reserved"]),
 ]
 
-# A sentence ends at a mark with space after it, or at an empty line.
-_SENTENCE_END = r"(?<=[.!?:])[\x20\x09-\x0D]+|\n[\x20\x09]*\n"
+# A sentence ends at a mark with space after it, or at a line without letters and digits, such as an empty one in a comment.
+# GNU notices begin with the program's own name, "... is free software;", which is cut off there.
+# Other grants often follow a copyright line that has no mark at its end.
+_SENTENCE_END = (r"(?<=[.!?:]|free software;)[\x20\x09-\x0D]+|\n[^\p{L}\p{N}\n]*\n"
+                 r"|[\x20\x09-\x0D]+(?=Licensed under the Apache License|Permission is hereby granted|Permission to use|Redistribution and use)")
 
 
 def _normalised(sentence: Column) -> Column:
@@ -72,6 +115,17 @@ def _normalised(sentence: Column) -> Column:
     return F.btrim(F.regexp_replace(ascii_lower(sentence), r"[^\p{L}\p{N}]+", " "))
 
 
+def _known_sentences(spark: SparkSession) -> dict[str, str]:
+    """The names of the known sentences by their normalised text.
+
+    They are cut like any text.  Of a sentence that falls into parts, the longest stands for it.
+    """
+    listed = [*SENTENCES.items(), *WORDINGS]
+    listed += [(name, text.replace("http:", "https:")) for name, text in listed if "http:" in text]
+    cut = spark.range(1).select(*(F.transform(F.split(F.lit(text), _SENTENCE_END), _normalised).alias(str(i)) for i, (_, text) in enumerate(listed)))
+    return {max(parts, key=len): name for (name, _), parts in zip(listed, cut.first(), strict=True)}
+
+
 def licenses_found(docs: DataFrame) -> DataFrame:
     """``(doc_id, sentences, licenses)`` for each row of ``docs (doc_id, text)``.
 
@@ -80,11 +134,10 @@ def licenses_found(docs: DataFrame) -> DataFrame:
     one that is met doesn't count.  Both are empty for texts without any, for
     empty texts and for missing ones.
     """
-    spark = docs.sparkSession
-    texts = spark.range(1).select(*(_normalised(F.lit(text)).alias(name) for name, text in SENTENCES.items())).first().asDict()
-    known = F.create_map(*chain.from_iterable((F.lit(text), F.lit(name)) for name, text in texts.items()))
+    texts = _known_sentences(docs.sparkSession)
+    known = F.create_map(*chain.from_iterable((F.lit(text), F.lit(name)) for text, name in texts.items()))
     # Most sentences are ruled out by their first word or two, before they are normalised.
-    starts = "(?i)^[^\\p{L}\\p{N}]*(" + "|".join(sorted({" ".join(t.split()[:1]) for t in texts.values()})) + ")[^\\p{L}\\p{N}]"
+    starts = "(?i)^[^\\p{L}\\p{N}]*(" + "|".join(sorted({" ".join(t.split()[:1]) for t in texts})) + ")[^\\p{L}\\p{N}]"
     likely = F.filter(F.split(F.coalesce("text", F.lit("")), _SENTENCE_END), lambda s: s.rlike(starts))
     names = F.filter(F.transform(likely, lambda s: known[_normalised(s)]), lambda name: name.isNotNull())
     rows = docs.select("doc_id", names.alias("sentences")).withColumn("line", F.concat(F.lit(" "), F.array_join("sentences", " "), F.lit(" ")))

@@ -110,6 +110,61 @@ def test_licences_need_their_sentences_in_order(spark):
     assert found == {1: ["MIT"], 2: [], 3: ["MIT", "all-rights-reserved"], 4: [], 5: [], 6: ["BSD-3-Clause"]}
 
 
+GNU = """    {0} is free software{1} you can redistribute it and/or modify
+    it under the terms of the GNU {2} as published by
+    the Free Software Foundation{3} either version {4} of the License, or
+    (at your option) any later version.
+
+    {0} is distributed in the hope that it will be useful,
+    but WITHOUT ANY WARRANTY; without even the implied warranty of
+    MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+    GNU {2} for more details.
+"""
+APACHE = """Copyright 2020 A. Person
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.
+"""
+MPL = """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+"""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+"""
+KERNEL = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation.
+"""
+
+
+def test_standard_headers_are_found_plain_in_comments_and_on_one_line(spark):
+    headers = [
+        (GNU.format("This program", ":", "General Public License", ",", "3"), "GPL-3.0-or-later"),
+        (GNU.format("This program", ";", "General Public License", ";", "2"), "GPL-2.0-or-later"),
+        (GNU.format("This library", ";", "Lesser General Public License", ";", "2.1"), "LGPL-2.1-or-later"),
+        (GNU.format("Some Tool", ":", "Lesser General Public License", ",", "3"), "LGPL-3.0-or-later"),
+        (GNU.format("This program", ":", "Affero General Public License", ",", "3"), "AGPL-3.0-or-later"),
+        (KERNEL, "GPL-2.0-only"), (APACHE, "Apache-2.0"), (MPL, "MPL-2.0"), (ISC, "ISC"),
+    ]
+    forms = [lambda t: t, lambda t: "".join(f"# {line}\n" for line in t.split("\n")), lambda t: " ".join(t.split())]
+    docs = [(3 * i + j, form(text)) for i, (text, _) in enumerate(headers) for j, form in enumerate(forms)]
+    found = {r.doc_id: r.licenses for r in licenses.licenses_found(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert found == {3 * i + j: [name] for i, (_, name) in enumerate(headers) for j in range(3)}
+
+
 # Invented addresses and numbers.
 PERSONAL = ["mail a.b@c.d_e@f.gh now", "x@y @z.com a@b..c", "1.2.3.4.5.6.7.8 and 999.1.1.1", "card 4111 1111-1111 1111 or 4111111111111112", "call +1 (988) 555-2485 or +12",
             "é +44 20 7946 0958.", "no data", "@" * 50]
