@@ -102,6 +102,21 @@ def test_leaks_are_found_with_other_numbers_and_names_if_consistent(spark):
     assert {(r.doc_id, r.item_id, r.replaced) for r in found.collect()} == {(1, 9, 0), (2, 9, 4 - 1), (None, 9, 0)}
 
 
+def test_leaks_are_found_in_part_and_with_words_put_in_or_left_out(spark):
+    item = [f"{chr(97 + i % 26)}word{i}" for i in range(60)]
+    item[40] = item[45] = "12"  # a chance match beside these must not count against a literal part
+    short = [f"short{i}" for i in range(24)]
+    rest = [f"other{i}" for i in range(60)]
+    chance = [*item[:20], *rest[:20], "7", *rest[21:25], "8", *rest[:9]]
+    docs = [(1, [*rest, *item[3:19], *rest]), (2, [*rest, *short[:12], "more", *short[12:], *rest]), (3, [*short[:11], *short[12:]]), (4, chance),
+            (5, [*rest, *item[3:14], *rest]), (None, short[:12]), (None, [*rest, *short[12:]])]
+    found = decontamination.contaminated_documents(
+        spark.createDataFrame([(i, " ".join(t)) for i, t in docs], "doc_id long, text string"),
+        spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short))], "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, round(r.agreement * (60 if r.item_id == 1 else 24)), r.replaced) for r in found} == {
+        (1, 1, 16, 0), (2, 2, 24, 0), (3, 2, 23, 0), (4, 1, 20, 0)}
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant, condition = licenses.SENTENCES["mit-grant"], licenses.SENTENCES["mit-condition"]
     docs = [(1, f"Some code.\n\n{grant}\n\n{condition} More."), (2, f"{condition} {grant}"), (3, "released under the  MIT license.\nAll rights reserved. x"),
