@@ -37,8 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out the documents that contain a benchmark question."""
-    leaks = decontamination.contaminated_documents(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(broadcast_if_small(stored(leaks.select("doc_id").distinct())), "doc_id", "left_anti").select(*docs.columns)
+    return decontamination.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

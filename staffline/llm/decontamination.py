@@ -77,16 +77,8 @@ def _windows(texts: DataFrame, key: str, stride: int) -> DataFrame:
     return windows.where(plain >= MIN_PLAIN_WORDS).select(key, "w.at", F.xxhash64("w.words").alias("window"))
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``(doc_id, item_id, agreement, replaced)``: which questions ``docs (doc_id, text)`` contain.
-
-    ``agreement`` is the share of a question's template words found in place.  It is
-    at least ``MIN_AGREEMENT`` unless ``MIN_WORDS`` words are unchanged; ``replaced`` is the number of placeholders with
-    another value than in ``benchmark (item_id, text)``, 0 for a literal copy.
-    Each pair comes once, with its best place.  Questions of fewer than 8 words
-    and empty or missing texts match nothing.  Rows that share a ``doc_id`` count
-    as one document, and so do rows without one.
-    """
+def _copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``(doc_id, hash, item_id, agreement, replaced)`` of each place where a text, known by its hash, too, contains a question."""
     items = benchmark.select("item_id", "text").distinct().select("item_id", _words(F.col("text")).alias("words"))
     # Rows may share an id, so a text is known by its hash, too.
     key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
@@ -118,20 +110,42 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     # Where the parts of a chain contradict each other, each may still hold on its own.
     options = F.concat(F.transform("wholes", lambda w: F.struct(w.alias("agree"), F.lit(False).alias("close"))),
                        F.transform(F.concat("parts", F.array(F.flatten("parts"))), lambda w: F.struct(w.alias("agree"), F.lit(True).alias("close"))))
-    tried = chains.select("doc_id", "item_id", "length", F.explode(options).alias("o")).select("doc_id", "item_id", "length", "o.*")
+    tried = chains.select("doc_id", "hash", "item_id", "length", F.explode(options).alias("o")).select("doc_id", "hash", "item_id", "length", "o.*")
     slots = F.array_distinct(F.transform(F.filter("agree", lambda p: _template(p["own"]).startswith("<")), lambda p: F.struct(p["own"].alias("own"), p["item"].alias("item"))))
     kinds = lambda side: F.size(F.array_distinct(F.transform("slots", lambda p: p[side])))
     places_of = lambda pairs: F.size(F.array_distinct(F.transform(pairs, lambda p: p["place"])))
     rated = tried.withColumn("slots", slots).select(
-        "doc_id", "item_id", (places_of("agree") / F.col("length")).alias("agreement"),
+        "doc_id", "hash", "item_id", (places_of("agree") / F.col("length")).alias("agreement"),
         (F.col("close") & (places_of(F.filter("agree", lambda p: p["own"] == p["item"])) >= MIN_WORDS)).alias("long"),
         F.size(F.filter("slots", lambda p: p["own"] != p["item"])).alias("replaced"),
         ((kinds("own") == F.size("slots")) & (kinds("item") == F.size("slots"))).alias("consistent"))
-    best = rated.where(F.col("consistent") & (F.col("long") | (F.col("agreement") >= MIN_AGREEMENT))).groupBy("doc_id", "item_id").agg(
+    return rated.where(F.col("consistent") & (F.col("long") | (F.col("agreement") >= MIN_AGREEMENT)))
+
+
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``(doc_id, item_id, agreement, replaced)``: which questions ``docs (doc_id, text)`` contain.
+
+    ``agreement`` is the share of a question's template words found in place.  It is
+    at least ``MIN_AGREEMENT`` unless ``MIN_WORDS`` words are unchanged; ``replaced`` is the number of placeholders with
+    another value than in ``benchmark (item_id, text)``, 0 for a literal copy.
+    Each pair comes once, with its best place.  Questions of fewer than 8 words
+    and empty or missing texts match nothing.  Rows that share a ``doc_id`` count
+    as one document, and so do rows without one.
+    """
+    best = _copies(docs, benchmark).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("agreement", (-F.col("replaced")).alias("kept"))).alias("best"))
     return best.select("doc_id", "item_id", "best.agreement", (-F.col("best.kept")).alias("replaced"))
 
 
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the documents that contain a question; of the rows without an id, only those that contain one go."""
+    unnamed = lambda text_hash: F.when(F.col("doc_id").isNull(), text_hash).alias("unnamed")
+    leaks = broadcast_if_small(stored(_copies(docs, benchmark).select("doc_id", unnamed(F.col("hash"))).distinct())).alias("l")
+    rows = docs.withColumn("unnamed", unnamed(F.xxhash64("text"))).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("l.doc_id")) & F.col("d.unnamed").eqNullSafe(F.col("l.unnamed"))
+    return rows.join(leaks, same, "left_anti").select(*docs.columns)
+
+
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark questions that documents contain."""
     return contaminated_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

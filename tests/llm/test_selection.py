@@ -117,6 +117,13 @@ def test_leaks_are_found_in_part_and_with_words_put_in_or_left_out(spark):
         (1, 1, 16, 0), (2, 2, 24, 0), (3, 2, 23, 0), (4, 1, 20, 0)}
 
 
+def test_rows_without_an_id_go_only_if_they_contain_a_question(spark):
+    item = " ".join(f"word{i}" for i in range(20))
+    docs = spark.createDataFrame([(None, item), (None, "clean"), (None, None), (1, f"a {item}"), (1, "same id"), (2, "clean")], "doc_id long, text string")
+    kept = decontamination.drop_contaminated(docs, spark.createDataFrame([(9, item)], "item_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(None, "clean"), (None, None), (2, "clean")])
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant, condition = licenses.SENTENCES["mit-grant"], licenses.SENTENCES["mit-condition"]
     docs = [(1, f"Some code.\n\n{grant}\n\n{condition} More."), (2, f"{condition} {grant}"), (3, "released under the  MIT license.\nAll rights reserved. x"),
