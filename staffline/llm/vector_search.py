@@ -33,7 +33,7 @@ def threshold_top_k(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndar
     largest = float(np.abs(queries).max(initial=0)) * float(np.abs(vectors).max(initial=0)) * vectors.shape[1]
     kind = np.float64 if largest < 2.0**53 else np.int64
     queries, vectors = queries.astype(kind), vectors.astype(kind)
-    least = -np.inf if kind is np.float64 else np.iinfo(np.int64).min
+    least = -np.inf if kind is np.float64 else -np.iinfo(np.int64).max  # its negative is a number, too
     n, lists = len(vectors), np.argsort(vectors, axis=0, kind="stable")
     best = np.full((len(queries), 0), least, kind)
     rows = np.empty((len(queries), 0), np.int64)

@@ -62,6 +62,12 @@ def test_search_equals_a_full_comparison(spread):
         assert found[row == i].tolist() == ids[best].tolist() and scores[row == i].tolist() == every[best].tolist()
 
 
+def test_search_in_whole_numbers_leaves_out_the_query_itself():
+    vectors, ids = np.array([[2**27, 1], [2**27, 2], [3, 4], [5, 6]]), np.arange(4)
+    row, found, _ = vector_search.threshold_top_k(vectors[:1], ids[:1], vectors, ids, 2)
+    assert row.tolist() == [0, 0] and found.tolist() == [1, 3]
+
+
 def test_search_with_few_and_odd_vectors(spark):
     rows = [(1, [1, 0]), (2, [2, 0]), (2, [2, 0]), (3, [2, 0]), (4, None), (5, []), (None, [9, 9]), (6, [5])]
     vectors = spark.createDataFrame(rows, "vec_id long, vector array<long>")
