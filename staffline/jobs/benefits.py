@@ -5,11 +5,13 @@ election, plus point-in-time election and enrollment-rate reports.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from staffline.functions import dates, labels
 from staffline.jobs.common import DEFAULT_AS_OF, load_roster
+from staffline.jobs.history import current_rows
+from staffline.operators.effective import effective_as_of
 from staffline.operators.joins import skew_split_join
 from staffline.plans import benefits as plans
 from staffline.plans.curated import benefits_summary as build_benefits
@@ -113,3 +115,31 @@ def benefit_cost_by_department(spark: SparkSession, source_dir: str, as_of=DEFAU
     return (joined.groupBy("department", labels.benefit_category("PLAN_TYPE").alias("benefit_category"))
             .agg(F.count_distinct("EMPLID").alias("people"),
                  F.sum(F.col("DED_CUR") * F.lit(pay_periods)).cast("double").alias("annual_cost")))
+
+
+# Job statuses that end a job: terminated, retired, deceased.
+ENDED_STATUSES = ("T", "R", "D")
+
+
+def questionable_elections(elections: DataFrame, job: DataFrame, as_of=DEFAULT_AS_OF, pay_periods: int = 26) -> DataFrame:
+    """Elections running at ``as_of`` that no longer should: ``no_job``, ``job_ended`` or ``double_cover``, the first that applies.
+
+    Cover is double if the person has the same kind of plan under a lower-numbered job that still runs.  Continued
+    cover after an event (a ``COBRA_EVENT_ID``) is lawful and left out.
+    """
+    key = ["EMPLID", "EMPL_RCD", "PLAN_TYPE", "BENEFIT_NBR"]
+    running = effective_as_of(elections.where("COBRA_EVENT_ID = 0").select(*key, "EFFDT", "COVERAGE_ELECT", "BENEFIT_PLAN", "DED_CUR"),
+                              key, dates.as_date(as_of)).where("COVERAGE_ELECT = 'E'")
+    status = current_rows(job, as_of).groupBy("EMPLID", "EMPL_RCD").agg(F.min("EMPL_STATUS").alias("job_status"))
+    rows = running.join(status, ["EMPLID", "EMPL_RCD"], "left")
+    live = F.col("job_status").isNotNull() & ~F.col("job_status").isin(*ENDED_STATUSES)
+    first = F.min(F.when(live, F.col("EMPL_RCD"))).over(Window.partitionBy("EMPLID", "PLAN_TYPE"))
+    finding = (F.when(F.col("job_status").isNull(), "no_job").when(~live, "job_ended")
+               .when(F.col("__first") < F.col("EMPL_RCD"), "double_cover"))
+    return rows.withColumn("__first", first).withColumn("finding", finding).where("finding IS NOT NULL").select(
+        *key, "finding", "job_status", "BENEFIT_PLAN", (F.col("DED_CUR") * F.lit(pay_periods)).cast("decimal(29,2)").alias("annual_cost"))
+
+
+def benefit_eligibility_audit(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Benefit elections still paid for ended or unknown jobs, or twice over concurrent jobs."""
+    return questionable_elections(read_table(spark, source_dir, "ps_health_benefit"), read_table(spark, source_dir, "ps_job"), as_of)

@@ -7,10 +7,14 @@ families of their own).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.jobs.common import DEFAULT_AS_OF, load_roster
+from staffline.jobs.common import DEFAULT_AS_OF, DEFAULT_END_MONTH, DEFAULT_START_MONTH, load_roster
+from staffline.jobs.history import job_history_intervals
+from staffline.operators.periods import by_month
 from staffline.operators.regression import adjusted_gap_by_group
 from staffline.plans.metric_views import COMPENSATION as MV
 from staffline.plans.metrics import Measure
@@ -18,11 +22,11 @@ from staffline.plans.metrics import Measure
 NURSE_FAMILIES = ("NRS", "NURS", "NURSING")
 
 QUARTILES = MV.with_measures(
-    Measure("p25", "percentile(CAST(ANNUAL_RT AS DOUBLE), 0.25D)", "Salary 25th Percentile", format="currency_usd",
+    Measure("p25", "percentile(CAST(ANNUAL_RT AS DOUBLE), 0.25D)", "Salary 25th Percentile", format="currency",
             quantile=("ANNUAL_RT", 0.25)),
-    Measure("p50", "percentile(CAST(ANNUAL_RT AS DOUBLE), 0.5D)", "Salary Median", format="currency_usd",
+    Measure("p50", "percentile(CAST(ANNUAL_RT AS DOUBLE), 0.5D)", "Salary Median", format="currency",
             quantile=("ANNUAL_RT", 0.5)),
-    Measure("p75", "percentile(CAST(ANNUAL_RT AS DOUBLE), 0.75D)", "Salary 75th Percentile", format="currency_usd",
+    Measure("p75", "percentile(CAST(ANNUAL_RT AS DOUBLE), 0.75D)", "Salary 75th Percentile", format="currency",
             quantile=("ANNUAL_RT", 0.75)),
     Measure("rows", "count(*)", "Roster Rows"),
 )
@@ -116,3 +120,24 @@ def salary_by_department(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     return MV.query(_roster(spark, source_dir, as_of), ["department"],
                     ["avg_annual_salary", "median_annual_salary", "total_salary_cost", "employee_count"],
                     order_by=[("total_salary_cost", False)])
+
+
+def payroll_by_month(intervals: DataFrame, start=DEFAULT_START_MONTH, end=DEFAULT_END_MONTH) -> DataFrame:
+    """Salary cost per month and department of job ``intervals``: a day costs its share of a twelfth of the annual rate.
+
+    Every job active on a day counts.  Days without a rate cost nothing and are listed as ``unpriced_days``.
+    """
+    active = intervals.where(F.col("EMPL_STATUS") == "A")
+    days = by_month(active, dt.date.fromisoformat(str(start)), dt.date.fromisoformat(str(end)))
+    # Rates are summed as exact decimals and divided once, so that whole months add up to the rate.
+    weighted = F.sum((F.col("ANNUAL_RT") * F.col("days")).cast("decimal(32,3)"))
+    return days.groupBy("month", "month_days", F.col("DEPTID").alias("department_id")).agg(
+        F.count_distinct("EMPLID").alias("people"), F.sum("days").alias("active_days"),
+        F.coalesce(F.sum(F.when(F.col("ANNUAL_RT").isNull(), F.col("days"))), F.lit(0)).alias("unpriced_days"),
+        F.coalesce(weighted.cast("double"), F.lit(0.0)).alias("weighted"),
+    ).select("month", "department_id", "people", "active_days", "unpriced_days", (F.col("weighted") / (12 * F.col("month_days"))).alias("salary_cost"))
+
+
+def monthly_payroll_cost(spark: SparkSession, source_dir: str, start=DEFAULT_START_MONTH, end=DEFAULT_END_MONTH) -> DataFrame:
+    """What each department's active jobs cost per month, from the dated job history."""
+    return payroll_by_month(job_history_intervals(spark, source_dir), start, end)

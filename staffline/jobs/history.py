@@ -1,6 +1,6 @@
 """Job-history jobs: rows in effect at a date, validity intervals, changes,
-department moves, promotions, hire cohorts, monthly turnover and point-in-time
-headcount trends and snapshots.
+department moves, promotions, hire cohorts, monthly turnover, point-in-time
+headcount trends and snapshots, and the history of the whole roster as periods.
 """
 
 from __future__ import annotations
@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from staffline.functions import dates
 from staffline.jobs.common import DEFAULT_AS_OF, DEFAULT_END_MONTH, DEFAULT_START_MONTH, load_roster
 from staffline.operators.effective import effective_as_of, effective_on_dates, validity_intervals
+from staffline.operators.periods import current_while_known
 from staffline.plans import history as plans
 from staffline.plans.roster import roster_snapshots
+from staffline.plans.timeline import employee_timeline
 from staffline.session import new_run_dir
-from staffline.sources.tables import ROSTER_TABLES, read_table, read_tables
+from staffline.sources.tables import REQUIRED_TABLES, ROSTER_TABLES, read_table, read_tables
 
 JOB_COLUMNS = ("EMPLID", "EMPL_RCD", "EFFDT", "EFFSEQ", "EMPL_STATUS", "ACTION", "ACTION_REASON", "DEPTID",
                "JOBCODE", "LOCATION", "POSITION_NBR", "FULL_PART_TIME", "REG_TEMP", "EMPL_TYPE", "FLSA_STATUS",
@@ -186,3 +188,35 @@ def monthly_roster_snapshots(spark: SparkSession, source_dir: str, start=DEFAULT
                              end=DEFAULT_END_MONTH, output_path: str | None = None) -> DataFrame:
     """Month-end roster snapshots, written to ``output_path``, where a second run resumes, or else a fresh folder."""
     return write_monthly_snapshots(spark, source_dir, output_path or new_run_dir(spark, "roster_snapshots"), start, end)
+
+
+def employee_history_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every job record's roster values as unbroken periods, from its first date on, future-dated rows included."""
+    return employee_timeline(read_tables(spark, source_dir, REQUIRED_TABLES))
+
+
+def restated_headcount(job: DataFrame, start=DEFAULT_START_MONTH, end=DEFAULT_END_MONTH) -> DataFrame:
+    """Month-end headcount per department as known on the day, and as the records have it now.
+
+    Each row of the history gets one period in which it is the current one, once by its date alone and once by
+    the day it was entered, if that is later.  So the work doesn't grow with the months times the history.
+    """
+    ends = F.array(*[F.lit(plans.month_end(m)) for m in plans.month_range(start, end)])
+
+    def counted(known, side):
+        periods = current_while_known(job, plans.JOB_KEY, known).where(F.col("EMPL_STATUS") == "A")
+        covered = F.filter(ends, lambda d: (d >= F.col("valid_from")) & (F.col("valid_to").isNull() | (d <= F.col("valid_to"))))
+        return periods.select("EMPLID", F.col("DEPTID").alias("department_id"), F.explode(covered).alias("month_end"), F.lit(side).alias("side"))
+
+    people = counted(F.to_date("LASTUPDDTTM"), "reported").union(counted(F.col("EFFDT"), "restated"))
+    sides = people.groupBy("month_end", "department_id", "EMPLID").agg(
+        F.bool_or(F.col("side") == "reported").alias("reported"), F.bool_or(F.col("side") == "restated").alias("restated"))
+    return sides.groupBy(F.trunc("month_end", "MM").alias("month"), "department_id").agg(
+        F.count_if("reported").alias("reported_headcount"), F.count_if("restated").alias("restated_headcount"),
+        F.count_if(F.expr("restated AND NOT reported")).alias("late_additions"),
+        F.count_if(F.expr("reported AND NOT restated")).alias("late_removals"))
+
+
+def headcount_restatement(spark: SparkSession, source_dir: str, start=DEFAULT_START_MONTH, end=DEFAULT_END_MONTH) -> DataFrame:
+    """How late entries changed each month-end headcount after it was first reported."""
+    return restated_headcount(read_table(spark, source_dir, "ps_job"), start, end)

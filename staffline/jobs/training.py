@@ -10,8 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.functions import dates
+from staffline.functions.rules import DEFAULT_RULES, Rules
 from staffline.jobs.common import DEFAULT_AS_OF, load_roster
+from staffline.jobs.history import current_rows
+from staffline.operators.effective import effective_as_of
+from staffline.operators.joins import broadcast_if_bounded
 from staffline.plans.curated import training_compliance as build_training
+from staffline.plans.metric_views import PEOPLE_NOT_COMPLETED
 from staffline.plans.metric_views import TRAINING_COMPLIANCE as MV
 from staffline.sources.tables import read_table
 
@@ -50,7 +56,7 @@ def weakest_courses(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -
 
 def clinical_training_gaps(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Required training of clinical staff not completed: rows and distinct people."""
-    return MV.query(_records(spark, source_dir, as_of), [], ["not_completed", "people_not_completed"],
+    return MV.with_measures(PEOPLE_NOT_COMPLETED).query(_records(spark, source_dir, as_of), [], ["not_completed", "people_not_completed"],
                     where={"clinical_flag": "Clinical"})
 
 
@@ -80,3 +86,30 @@ def approx_learners_by_course(spark: SparkSession, source_dir: str, rsd: float =
     """
     training = read_table(spark, source_dir, "ps_training")
     return training.groupBy("COURSE").agg(F.approx_count_distinct("EMPLID", rsd).alias("learners"))
+
+
+def overdue_assignments(assignments: DataFrame, training: DataFrame, job: DataFrame, jobcodes: DataFrame, as_of=DEFAULT_AS_OF,
+                        rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Required assignments past their due date that active employees have not completed by ``as_of``.
+
+    Any completion from the day of the assignment on counts, late ones too.  It exists exactly if the latest one isn't
+    before that day, so sessions shrink to one row per person and course before they meet the assignments.
+    """
+    day = dates.as_date(as_of)
+    due = assignments.where((F.col("TRAINING_REASON") == "REQ") & (F.col("DUE_DT") < day)).select(
+        "EMPLID", "COURSE", "ASSIGN_DT", "DUE_DT").dropDuplicates()
+    ended = F.coalesce("COURSE_END_DT", "COURSE_START_DT")
+    done = training.where((F.col("ATTENDANCE") == "C") & (ended <= day)).groupBy("EMPLID", "COURSE").agg(F.max(ended).alias("completed"))
+    late = due.join(done, ["EMPLID", "COURSE"], "left").where("completed IS NULL OR completed < ASSIGN_DT")
+    people = current_rows(job, as_of).where("EMPL_RCD = 0 AND EMPL_STATUS = 'A'").select("EMPLID", "DEPTID", "JOBCODE").dropDuplicates()
+    clinical = effective_as_of(jobcodes, ["JOBCODE"], day).where((F.col("EFF_STATUS") == "A") & F.col("JOB_FAMILY").isin(*rules.clinical_families))
+    clinical = broadcast_if_bounded(clinical.select("JOBCODE", F.lit("Clinical").alias("clinical")).dropDuplicates(), counted=jobcodes)
+    return late.join(people, "EMPLID").join(clinical, "JOBCODE", "left").select(
+        "EMPLID", "COURSE", "ASSIGN_DT", "DUE_DT", F.datediff(day, "DUE_DT").alias("days_overdue"), F.col("DEPTID").alias("department_id"),
+        F.coalesce("clinical", F.lit("Non-Clinical")).alias("clinical_flag"))
+
+
+def overdue_training(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Required training that active employees should have completed by ``as_of``, with the days since it was due."""
+    tables = [read_table(spark, source_dir, name) for name in ("ps_trn_assign", "ps_training", "ps_job", "ps_jobcode_tbl")]
+    return overdue_assignments(*tables, as_of=as_of)

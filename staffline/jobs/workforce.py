@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from staffline.functions.rules import SERVICE_LINE_EXAMPLE_RULES
 from staffline.jobs.common import DEFAULT_AS_OF, load_roster
 from staffline.plans.metric_views import HEADCOUNT_WORKFORCE as MV
+from staffline.plans.metric_views import TURNOVER
 from staffline.plans.reports import roster_grain, roster_profile as profile
 
 
@@ -96,9 +97,9 @@ def headcount_workforce_metrics(spark: SparkSession, source_dir: str, as_of=DEFA
 
 def turnover_by_department(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Departments ranked by the share of their people who are terminated."""
-    return MV.query(load_roster(spark, source_dir, as_of), ["department"],
-                    ["terminated_count", "total_employees", "turnover_pct"],
-                    order_by=[("turnover_pct", False)])
+    return MV.with_measures(TURNOVER).query(
+        load_roster(spark, source_dir, as_of), ["department"], ["terminated_count", "total_employees", "turnover_pct"],
+        order_by=[("turnover_pct", False)])
 
 
 def headcount_rollup_subtotals(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

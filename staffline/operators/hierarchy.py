@@ -11,6 +11,8 @@ People without a manager take no part in the joins.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,29 +73,30 @@ def chain_depth(spark: SparkSession, links: DataFrame, work_dir: str) -> DataFra
                         F.when(F.col("done"), F.col("top")).alias("top_emplid"))
 
 
-def subtree_sizes(spark: SparkSession, links: DataFrame, depths: DataFrame, work_dir: str) -> DataFrame:
-    """``(EMPLID, org_size)``: people whose chain of managers reaches each person.
+def subtree_sums(spark: SparkSession, people: DataFrame, depths: DataFrame, columns: Sequence[str], work_dir: str) -> DataFrame:
+    """``(EMPLID, ...)``: each of ``columns`` summed over everyone whose chain of managers reaches the person.
 
-    People without a depth (on or below a cycle) are left out of every count.
-    Sizes flow up one level per step: a manager's size is the sum over direct
-    reports of (1 + the report's size).
+    ``people`` is ``(EMPLID, MANAGER, ...)`` with one row per person and numbers without NULL.  People without a depth
+    (on or below a cycle) are left out of every sum and get no row.  Sums flow up one level per step: each person
+    hands on their own numbers and those from below.
     """
-    nodes = links.join(depths.where(F.col("depth").isNotNull()).select("EMPLID", "depth"), "EMPLID", "inner")
-    nodes = _stage(spark, nodes, f"{work_dir}/size_nodes")
-    max_depth = nodes.agg(F.max("depth")).first()[0]
-    if max_depth is None:
-        return spark.createDataFrame([], "EMPLID string, org_size bigint")
-    carried = None  # (EMPLID, size) of the level below
-    out_path = f"{work_dir}/sizes"
-    for level in range(max_depth, -1, -1):
-        here = nodes.where(F.col("depth") == level).select("EMPLID", "MANAGER")
-        if carried is not None:
-            from_below = (carried.groupBy("MANAGER").agg(F.sum(F.col("size") + F.lit(1)).alias("size"))
-                          .withColumnRenamed("MANAGER", "EMPLID"))
-            here = here.join(from_below, "EMPLID", "left")
+    nodes = people.join(depths.where(F.col("depth").isNotNull()).select("EMPLID", "depth"), "EMPLID", "inner")
+    nodes = _stage(spark, nodes, f"{work_dir}/sum_nodes")
+    totals = {c: nodes.schema[c].dataType for c in columns}
+    below = {c: F.coalesce(F.col(f"__{c}"), F.lit(0)).cast(kind).alias(f"__{c}") for c, kind in totals.items()}
+    carried = None
+    for level in range(nodes.agg(F.max("depth")).first()[0] or 0, -1, -1):
+        here = nodes.where(F.col("depth") == level).drop("depth")
+        if carried is None:
+            here = here.withColumns({f"__{c}": F.lit(0) for c in columns})
         else:
-            here = here.withColumn("size", F.lit(None).cast("bigint"))
-        here = here.select("EMPLID", "MANAGER", F.coalesce(F.col("size"), F.lit(0)).cast("bigint").alias("size"))
-        carried = _stage(spark, here, f"{out_path}/depth={level}")
-    sizes = spark.read.parquet(out_path)
-    return sizes.where(F.col("size") > 0).select("EMPLID", F.col("size").alias("org_size"))
+            up = carried.groupBy("MANAGER").agg(*[F.sum(F.col(c) + F.col(f"__{c}")).alias(f"__{c}") for c in columns])
+            here = here.join(up.withColumnRenamed("MANAGER", "EMPLID"), "EMPLID", "left")
+        carried = _stage(spark, here.select("EMPLID", "MANAGER", *columns, *below.values()), f"{work_dir}/sums/depth={level}")
+    return spark.read.parquet(f"{work_dir}/sums").select("EMPLID", *[F.col(f"__{c}").alias(c) for c in columns])
+
+
+def subtree_sizes(spark: SparkSession, links: DataFrame, depths: DataFrame, work_dir: str) -> DataFrame:
+    """``(EMPLID, org_size)``: people whose chain of managers reaches each person, if there are any."""
+    people = links.withColumn("org_size", F.lit(1).cast("bigint"))
+    return subtree_sums(spark, people, depths, ["org_size"], work_dir).where("org_size > 0")

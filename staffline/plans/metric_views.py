@@ -61,9 +61,6 @@ HEADCOUNT_WORKFORCE = MetricView(
                 "Share of active employees in clinical job families, 0 to 100", ("share of care staff",), format="percentage"),
         Measure("full_time_pct", pct(people(f"{ACTIVE} AND FULL_PART_TIME = 'F'"), people(ACTIVE)), "Full-Time Pct",
                 "Share of active employees who work full time, 0 to 100", ("share working full time",), format="percentage"),
-        # Share of people in scope who are terminated (a turnover ranking).
-        Measure("turnover_pct", pct(people("EMPL_STATUS = 'T'"), people()), "Turnover Pct",
-                "Share of the people in scope who have left, 0 to 100", ("share who left",), format="percentage"),
     ),
 )
 
@@ -78,17 +75,17 @@ COMPENSATION = MetricView(
     ),
     measures=(
         Measure("avg_annual_salary", mean("ANNUAL_RT"), "Average Annual Salary",
-                "Mean annual rate of active job rows", ("typical pay",), format="currency_usd"),
+                "Mean annual rate of active job rows", ("typical pay",), format="currency"),
         Measure("median_annual_salary", median("ANNUAL_RT"), "Median Annual Salary",
-                "Exact middle annual rate, halfway between two middle ones", ("middle pay",), format="currency_usd", quantile=("ANNUAL_RT", 0.5)),
+                "Exact middle annual rate, halfway between two middle ones", ("middle pay",), format="currency", quantile=("ANNUAL_RT", 0.5)),
         Measure("min_salary", "CAST(min(ANNUAL_RT) AS DOUBLE)", "Minimum Salary",
-                "Smallest annual rate", ("lowest pay",), format="currency_usd"),
+                "Smallest annual rate", ("lowest pay",), format="currency"),
         Measure("max_salary", "CAST(max(ANNUAL_RT) AS DOUBLE)", "Maximum Salary",
-                "Greatest annual rate", ("highest pay",), format="currency_usd"),
+                "Greatest annual rate", ("highest pay",), format="currency"),
         Measure("total_salary_cost", total("ANNUAL_RT"), "Total Salary Cost",
-                "Sum of the annual rates", ("yearly wage bill",), format="currency_usd"),
+                "Sum of the annual rates", ("yearly wage bill",), format="currency"),
         Measure("avg_hourly_rate", mean("HOURLY_RT"), "Average Hourly Rate",
-                "Mean hourly rate of the rows that have one", ("typical pay an hour",), format="currency_usd"),
+                "Mean hourly rate of the rows that have one", ("typical pay an hour",), format="currency"),
         Measure("employee_count", people(), "Employee Count",
                 "Distinct active employees with a recorded annual rate", ("people with pay on file",)),
     ),
@@ -116,9 +113,6 @@ TRAINING_COMPLIANCE = MetricView(
                 "Share of required training that was completed, 0 to 100", ("share finished",), format="percentage"),
         Measure("employees_compliant", people(DONE), "Employees With a Completion",
                 "Distinct employees with at least one completion", ("people who finished one",)),
-        # People with at least one assignment not completed.
-        Measure("people_not_completed", people("COMPLETION_STATUS != 'Completed'"), "Employees With an Open Assignment",
-                "Distinct employees with at least one record not completed", ("people with something to finish",)),
     ),
 )
 
@@ -136,12 +130,18 @@ BENEFITS = MetricView(
         Measure("enrolled_count", people(), "Enrolled Employees",
                 "Distinct employees with elected coverage", ("people covered",)),
         Measure("avg_ee_deduction", mean("DEDUCTION_PER_PERIOD"), "Average Deduction per Period",
-                "Mean employee deduction in a pay period", ("typical deduction from a payslip",), format="currency_usd"),
+                "Mean employee deduction in a pay period", ("typical deduction from a payslip",), format="currency"),
         Measure("avg_annual_ee_cost", mean("ANNUAL_EE_COST"), "Average Annual Employee Cost",
-                "Mean employee cost of an election over a year", ("typical yearly cost to a member",), format="currency_usd"),
+                "Mean employee cost of an election over a year", ("typical yearly cost to a member",), format="currency"),
         Measure("total_annual_ee_cost", total("ANNUAL_EE_COST"), "Total Annual Employee Cost",
-                "Employee cost of all elections over a year", ("yearly cost to all members",), format="currency_usd"),
+                "Employee cost of all elections over a year", ("yearly cost to all members",), format="currency"),
     ),
 )
 
 METRIC_VIEWS = {v.name: v for v in (HEADCOUNT_WORKFORCE, COMPENSATION, TRAINING_COMPLIANCE, BENEFITS)}
+
+# Measures of single reports, which the views don't list.
+TURNOVER = Measure("turnover_pct", pct(people("EMPL_STATUS = 'T'"), people()), "Turnover Pct",
+                   "Share of the people in scope who have left, 0 to 100", ("share who left",), format="percentage")
+PEOPLE_NOT_COMPLETED = Measure("people_not_completed", people("COMPLETION_STATUS != 'Completed'"), "Employees With an Open Assignment",
+                               "Distinct employees with at least one record not completed", ("people with something to finish",))

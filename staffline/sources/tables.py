@@ -44,6 +44,9 @@ HR_TABLES = (
     "ps_training",
 )
 
+# Further extracts that single jobs read.
+OTHER_TABLES = ("ps_trn_assign", "ps_position_data")
+
 
 # The session setting ``staffline.table.<logical name>`` names the table to read in its place.
 TABLE_SETTING = "staffline.table."

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-from staffline.sources.tables import HR_TABLES
+from staffline.sources.tables import HR_TABLES, OTHER_TABLES
 
 
 def data_root() -> str:
@@ -20,7 +20,7 @@ def data_root() -> str:
 
 def duckdb_for(source_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in HR_TABLES:
+    for name in HR_TABLES + OTHER_TABLES:
         path = f"{source_dir}/{name}.parquet"
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
