@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,11 @@ from staffline.functions.rules import DEFAULT_RULES, Rules
 from staffline.jobs.common import DEFAULT_AS_OF, DEFAULT_TARGET_SCHEMA
 from staffline.plans.curated import benefits_summary, leave_balances, training_compliance
 from staffline.plans.roster import employee_roster
+from staffline.plans.view_sql import DATASET_TABLES, dataset_sql, roster_sql
 from staffline.session import new_run_dir
-from staffline.sources.binding import mapping_frame, resolve_table_names
+from staffline.sources.binding import catalog_table_names, mapping_frame, resolve_table_names
 from staffline.sources.sinks import ensure_schema, publish_view, write_table
-from staffline.sources.tables import HR_TABLES, ROSTER_TABLES, list_parquet_tables, read_tables
+from staffline.sources.tables import HR_TABLES, ROSTER_TABLES, list_parquet_tables, read_tables, table_path
 
 SCHEMA_COMMENT = "HR analytics layer: curated datasets over the HR extracts"
 MAPPING_TABLE = "source_table_map"
@@ -25,11 +27,6 @@ VIEW_COMMENTS = {
     "vw_leave_balances": "Leave balances of active employees with the computed available balance.",
     "vw_training_compliance": "Training records with completion status and requirement type labels.",
 }
-OPTIONAL_SOURCE = {
-    "benefits_summary": "ps_health_benefit",
-    "leave_balances": "ps_leave_accrual",
-    "training_compliance": "ps_training",
-}
 
 
 def _schema_ready(spark: SparkSession, schema: str) -> None:
@@ -105,17 +102,37 @@ def write_curated_tables(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_
     return write_curated(spark, sources, as_of, target_schema)
 
 
-def publish_curated_views(spark: SparkSession, sources: dict[str, DataFrame], as_of=DEFAULT_AS_OF,
-                          target_schema: str = DEFAULT_TARGET_SCHEMA, rules: Rules = DEFAULT_RULES) -> list[str]:
-    """Publish the datasets as replaceable commented views of ``target_schema``; absent optional sources skip theirs.
+def publish_views(spark: SparkSession, tables: Mapping[str, str], as_of=DEFAULT_AS_OF, target_schema: str = DEFAULT_TARGET_SCHEMA,
+                  rules: Rules = DEFAULT_RULES) -> list[str]:
+    """Publish the datasets as replaceable commented views of ``target_schema`` that read the source tables themselves.
 
-    A catalog view can't hold a DataFrame's plan, so each reads a stored table.
+    ``tables`` maps logical names to table names or paths, as SQL has them after FROM.  A dataset whose optional table is
+    absent is skipped.  The catalog keeps the views' text only, so later rows of the sources show up in them.
+    """
+    _schema_ready(spark, target_schema)
+    roster = f"`{target_schema}`.vw_employee_roster"
+    statements = {"vw_employee_roster": roster_sql(tables, as_of, rules)}
+    for name, table in DATASET_TABLES.items():
+        if table in tables:
+            statements[f"vw_{name}"] = dataset_sql(name, tables[table], roster, rules)
+    for view, sql in statements.items():
+        publish_view(spark, f"`{target_schema}`.{view}", sql, VIEW_COMMENTS[view])
+    return list(statements)
+
+
+def publish_site_views(spark: SparkSession, source_schema: str, as_of=DEFAULT_AS_OF, overrides: dict[str, str] | None = None,
+                       target_schema: str = DEFAULT_TARGET_SCHEMA, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Set up a site: find its tables in ``source_schema`` and publish the views over them.
+
+    Returns each view with the tables that it reads, directly or through the roster, and its rows.  A required table
+    that can't be found raises before anything is published.
     """
-    views = []
-    for name in store_curated(spark, sources, as_of, target_schema, rules):
-        views.append(f"vw_{name}")
-        publish_view(spark, f"{target_schema}.vw_{name}", f"{target_schema}.{name}", VIEW_COMMENTS[f"vw_{name}"])
-    return views
+    mapping = resolve_table_names(catalog_table_names(spark, source_schema), overrides)
+    views = publish_views(spark, {k: f"`{source_schema}`.`{v}`" for k, v in mapping.items()}, as_of, target_schema, rules)
+    base = {mapping[name].upper() for name in ROSTER_TABLES if name in mapping}
+    read = {view: base | {mapping[table].upper() for table in [DATASET_TABLES.get(view[3:])] if table} for view in views}
+    names = spark.createDataFrame([(view, ",".join(sorted(tables))) for view, tables in read.items()], "view_name string, source_tables string")
+    return names.join(F.broadcast(_row_counts(spark, target_schema, views, "view_name")), "view_name")
 
 
 def view_row_counts(spark: SparkSession, views: list[str], target_schema: str = DEFAULT_TARGET_SCHEMA) -> DataFrame:
@@ -127,5 +144,12 @@ def view_row_counts(spark: SparkSession, views: list[str], target_schema: str =
 def curated_view_row_counts(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF,
                             target_schema: str = DEFAULT_TARGET_SCHEMA) -> DataFrame:
     """Publish the curated views over the extracts in ``source_dir`` and count their rows."""
-    sources = read_tables(spark, source_dir, tuple(dict.fromkeys(ROSTER_TABLES + HR_TABLES)))
-    return view_row_counts(spark, publish_curated_views(spark, sources, as_of, target_schema), target_schema)
+    tables = extract_relations(spark, source_dir)
+    return view_row_counts(spark, publish_views(spark, tables, as_of, target_schema), target_schema)
+
+
+def extract_relations(spark: SparkSession, source_dir: str) -> dict[str, str]:
+    """The extracts found in ``source_dir`` as SQL can name them; a missing required one is an error."""
+    names = tuple(dict.fromkeys(ROSTER_TABLES + HR_TABLES))
+    available = list_parquet_tables(spark, source_dir)
+    return {name: f"parquet.`{table_path(spark, source_dir, name, available)}`" for name in read_tables(spark, source_dir, names)}

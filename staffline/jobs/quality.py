@@ -1,17 +1,21 @@
-"""Extract hygiene jobs: rule counts, quarantine, de-duplication, orphan codes
-and possible duplicate people."""
+"""Extract hygiene jobs: loading text exports, rule counts, quarantine,
+de-duplication, orphan codes and possible duplicate people."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from staffline.operators.joins import broadcast_if_bounded
+from staffline.operators.profile import profile_values
 from staffline.operators.quality import quarantine_reason, rule_counts
 from staffline.session import new_run_dir
 from staffline.sources.tables import HR_TABLES, read_table, read_tables
+from staffline.sources.text import load_tables
 
 # The key of each extract for the row rules.
 TABLE_KEYS = {
@@ -139,3 +143,14 @@ def duplicate_people(names: DataFrame, person: DataFrame) -> DataFrame:
 def possible_duplicate_people(spark: SparkSession, source_dir: str) -> DataFrame:
     """Employee ids that may be the same person (same normalised name and birth date)."""
     return duplicate_people(read_table(spark, source_dir, "ps_names"), read_table(spark, source_dir, "ps_person"))
+
+
+def load_text_extracts(spark: SparkSession, landing: str, schemas: Mapping[str, T.StructType], target: str) -> DataFrame:
+    """Load the new text files of each table's folder below ``landing`` into typed tables below ``target``.
+
+    Returns a profile of all that is loaded by now: rows, NULLs, blanks and different values per table and column.
+    """
+    tables = load_tables(spark, landing, schemas, target)
+    profiles = [profile_values(df, {c: F.col(f"`{c}`") for c in df.columns}).withColumnRenamed("field", "column_name").select(
+        F.lit(name).alias("table_name"), "*") for name, df in tables.items()]
+    return reduce(DataFrame.unionByName, profiles)

@@ -9,7 +9,7 @@ no single task receives them all.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staffline.functions import labels
@@ -32,12 +32,42 @@ TRAINING_COLUMNS = ROSTER_CONTEXT + (
 )
 
 
-def available_balance(carried="HRS_CARRIED_OVER", earned="HRS_EARNED_YTD", taken="HRS_TAKEN_YTD",
-                      adjusted="HRS_ADJUSTED_YTD"):
-    """Carried + earned - taken + adjusted, each NULL read as 0; may be negative."""
-    z = F.lit(0)
-    return (F.coalesce(F.col(carried), z) + F.coalesce(F.col(earned), z)
-            - F.coalesce(F.col(taken), z) + F.coalesce(F.col(adjusted), z)).cast("decimal(14,2)")
+# Hours left: carried over, earned, taken and adjusted, each NULL read as 0; may be negative.
+AVAILABLE_BALANCE = ("CAST(coalesce(HRS_CARRIED_OVER, 0) + coalesce(HRS_EARNED_YTD, 0) - coalesce(HRS_TAKEN_YTD, 0) "
+                     "+ coalesce(HRS_ADJUSTED_YTD, 0) AS DECIMAL(14, 2))")
+
+
+def available_balance() -> Column:
+    return F.expr(AVAILABLE_BALANCE)
+
+
+def benefits_projection(rules: Rules = DEFAULT_RULES) -> list[str]:
+    """SQL for the columns of :func:`benefits_summary` over elections joined to the roster."""
+    derived = {
+        "BENEFIT_CATEGORY": labels.benefit_category_sql("PLAN_TYPE"),
+        "ENROLLMENT_STATUS": labels.decode_sql("COVERAGE_ELECT", labels.ENROLLMENT_STATUS_LABELS),
+        "COVERAGE_LEVEL": labels.decode_sql("COVRG_CD", labels.COVERAGE_LEVEL_LABELS),
+        "DEDUCTION_PER_PERIOD": "DED_CUR",
+        "ANNUAL_EE_COST": f"CAST(DED_CUR * {rules.pay_periods} AS DECIMAL(29, 2))",
+    }
+    return _projection(BENEFITS_COLUMNS, derived)
+
+
+def leave_projection() -> list[str]:
+    """SQL for the columns of :func:`leave_balances` over accruals joined to the roster."""
+    return _projection(LEAVE_COLUMNS, {"LEAVE_TYPE": "BENEFIT_PLAN", "AS_OF_DATE": "ACCRUAL_PROC_DT", "AVAILABLE_BALANCE": AVAILABLE_BALANCE})
+
+
+def training_projection() -> list[str]:
+    """SQL for the columns of :func:`training_compliance` over training records joined to the roster."""
+    return _projection(TRAINING_COLUMNS, {
+        "COMPLETION_STATUS": labels.decode_sql("ATTENDANCE", labels.COMPLETION_STATUS_LABELS),
+        "REQUIREMENT_TYPE": labels.decode_sql("TRAINING_REASON", labels.REQUIREMENT_TYPE_LABELS),
+    })
+
+
+def _projection(columns: tuple[str, ...], derived: dict[str, str]) -> list[str]:
+    return [f"{derived[c]} AS {c}" if c in derived else c for c in columns]
 
 
 def benefits_summary(health_benefit: DataFrame, roster: DataFrame, rules: Rules = DEFAULT_RULES,
@@ -46,20 +76,7 @@ def benefits_summary(health_benefit: DataFrame, roster: DataFrame, rules: Rules
     elected = health_benefit.where(F.col("COVERAGE_ELECT") == "E").select(
         "EMPLID", "PLAN_TYPE", "BENEFIT_PLAN", "COVERAGE_ELECT", "COVRG_CD", "DED_CUR", "COVERAGE_BEGIN_DT")
     joined = skew_split_join(elected, roster.select(*ROSTER_CONTEXT), "EMPLID", "inner", hot_key_rows=hot_key_rows)
-    c = F.col
-    return joined.select(
-        *[c(n) for n in ROSTER_CONTEXT],
-        c("PLAN_TYPE"),
-        labels.benefit_category("PLAN_TYPE").alias("BENEFIT_CATEGORY"),
-        c("BENEFIT_PLAN"),
-        c("COVERAGE_ELECT"),
-        labels.decode("COVERAGE_ELECT", labels.ENROLLMENT_STATUS_LABELS).alias("ENROLLMENT_STATUS"),
-        c("COVRG_CD"),
-        labels.decode("COVRG_CD", labels.COVERAGE_LEVEL_LABELS).alias("COVERAGE_LEVEL"),
-        c("DED_CUR").alias("DEDUCTION_PER_PERIOD"),
-        (c("DED_CUR") * F.lit(rules.pay_periods)).cast("decimal(29,2)").alias("ANNUAL_EE_COST"),
-        c("COVERAGE_BEGIN_DT"),
-    )
+    return joined.selectExpr(*benefits_projection(rules))
 
 
 def leave_balances(leave_accrual: DataFrame, roster: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -68,14 +85,7 @@ def leave_balances(leave_accrual: DataFrame, roster: DataFrame, hot_key_rows: in
     accrual = leave_accrual.select("EMPLID", "BENEFIT_PLAN", "ACCRUAL_PROC_DT", "HRS_CARRIED_OVER",
                                    "HRS_EARNED_YTD", "HRS_TAKEN_YTD", "HRS_ADJUSTED_YTD")
     joined = skew_split_join(accrual, active, "EMPLID", "inner", hot_key_rows=hot_key_rows)
-    c = F.col
-    return joined.select(
-        *[c(n) for n in ROSTER_CONTEXT], c("TENURE_YEARS"),
-        c("BENEFIT_PLAN").alias("LEAVE_TYPE"),
-        c("ACCRUAL_PROC_DT").alias("AS_OF_DATE"),
-        c("HRS_CARRIED_OVER"), c("HRS_EARNED_YTD"), c("HRS_TAKEN_YTD"), c("HRS_ADJUSTED_YTD"),
-        available_balance().alias("AVAILABLE_BALANCE"),
-    )
+    return joined.selectExpr(*leave_projection())
 
 
 def training_compliance(training: DataFrame, roster: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
@@ -89,12 +99,4 @@ def training_compliance(training: DataFrame, roster: DataFrame, hot_key_rows: in
                               "COURSE_START_DT", "COURSE_END_DT", "COURSE_GRADE", "TRAINING_TYPE")
     joined = skew_split_join(records, roster.select(*ROSTER_CONTEXT, "CLINICAL_FLAG"), "EMPLID", "inner",
                              hot_key_rows=hot_key_rows)
-    c = F.col
-    return joined.select(
-        *[c(n) for n in ROSTER_CONTEXT], c("CLINICAL_FLAG"),
-        c("COURSE"), c("COURSE_TITLE"), c("ATTENDANCE"),
-        labels.decode("ATTENDANCE", labels.COMPLETION_STATUS_LABELS).alias("COMPLETION_STATUS"),
-        c("TRAINING_REASON"),
-        labels.decode("TRAINING_REASON", labels.REQUIREMENT_TYPE_LABELS).alias("REQUIREMENT_TYPE"),
-        c("COURSE_START_DT"), c("COURSE_END_DT"), c("COURSE_GRADE"), c("TRAINING_TYPE"),
-    )
+    return joined.selectExpr(*training_projection())

@@ -175,14 +175,22 @@ def _build_roster(sources, as_of, rules, history, primary_job_only, snapshot_dat
 
     # The derived columns, as one SQL projection (a single plan node).
     as_of_sql = f"`{SNAPSHOT}`" if snap else dates.date_sql(as_of)
-    termination = "TERMINATION_DT"
-    if history == "as_of" or snap:
-        termination = f"CASE WHEN TERMINATION_DT <= {as_of_sql} THEN TERMINATION_DT END"
-    roster = roster.selectExpr(
-        "*",
+    measured, projection = roster_projection(as_of_sql, rules, history == "as_of" or snap, has_ethnicity, has_email)
+    if snap:
+        projection.append(f"`{SNAPSHOT}` AS SNAPSHOT_DATE")
+    return roster.selectExpr("*", *measured).selectExpr(*projection)
+
+
+def roster_projection(as_of_sql: str, rules: Rules, dated: bool, has_ethnicity: bool, has_email: bool) -> tuple[list[str], list[str]]:
+    """SQL for the roster's columns over its joined tables: first the measured times, then all 54 columns.
+
+    With ``dated``, a termination after the reference date hasn't happened yet.
+    """
+    termination = f"CASE WHEN TERMINATION_DT <= {as_of_sql} THEN TERMINATION_DT END" if dated else "TERMINATION_DT"
+    measured = [
         f"{dates.age_sql('BIRTHDATE', as_of_sql)} AS __age",
         f"{dates.service_days_sql('HIRE_DT', termination, as_of_sql)} AS __service_days",
-    )
+    ]
     if has_ethnicity:
         ethnic_code = "ETHNIC_GRP_CD"
         ethnic_desc = labels.decode_sql("ETHNIC_GRP_CD", labels.ETHNICITY_LABELS, labels.ETHNICITY_FALLBACK)
@@ -211,7 +219,4 @@ def _build_roster(sources, as_of, rules, history, primary_job_only, snapshot_dat
         "CLINICAL_FLAG": rules.clinical_flag_sql("JOB_FAMILY"),
         "SERVICE_LINE": rules.service_line_sql("DEPTID"),
     }
-    projection = [f"{derived[name]} AS {name}" if name in derived else name for name in ROSTER_COLUMNS]
-    if snap:
-        projection.append(f"`{SNAPSHOT}` AS SNAPSHOT_DATE")
-    return roster.selectExpr(*projection)
+    return measured, [f"{derived[name]} AS {name}" if name in derived else name for name in ROSTER_COLUMNS]

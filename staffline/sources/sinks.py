@@ -25,7 +25,7 @@ def write_table(df: DataFrame, table: str, partition_by: Sequence[str] = ()) ->
     writer.saveAsTable(table)
 
 
-def publish_view(spark: SparkSession, view: str, table: str, comment: str) -> None:
-    """Create or replace a catalog view over a stored table, with a comment that the catalog shows."""
+def publish_view(spark: SparkSession, view: str, sql: str, comment: str) -> None:
+    """Create or replace a catalog view of the statement ``sql``, with a comment that the catalog shows."""
     text = comment.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{text}' AS SELECT * FROM {table}")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT '{text}' AS {sql}")

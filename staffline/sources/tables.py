@@ -52,8 +52,8 @@ OTHER_TABLES = ("ps_trn_assign", "ps_position_data")
 TABLE_SETTING = "staffline.table."
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str, available: list[str] | None = None) -> DataFrame:
-    """The extract that serves a logical name, stored as ``<source_dir>/<its own name>.parquet``.
+def table_path(spark: SparkSession, source_dir: str, name: str, available: list[str] | None = None) -> str:
+    """Where the extract that serves a logical name lies: ``<source_dir>/<its own name>.parquet``.
 
     A session setting (``staffline.table.ps_job``, say) decides, else the
     first known name among the tables of the folder, ``available``.
@@ -61,7 +61,12 @@ def read_table(spark: SparkSession, source_dir: str, name: str, available: list[
     chosen = spark.conf.get(TABLE_SETTING + name, None)
     if chosen is None:
         chosen = physical_name(name, list_parquet_tables(spark, source_dir) if available is None else available)
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/{chosen or name}.parquet")
+    return f"{source_dir.rstrip('/')}/{chosen or name}.parquet"
+
+
+def read_table(spark: SparkSession, source_dir: str, name: str, available: list[str] | None = None) -> DataFrame:
+    """The extract that serves a logical name (see :func:`table_path`)."""
+    return spark.read.parquet(table_path(spark, source_dir, name, available))
 
 
 def read_tables(spark: SparkSession, source_dir: str, names: Iterable[str] = HR_TABLES,

@@ -3,9 +3,17 @@
 import pytest
 
 from staffline.jobs.common import load_roster
-from staffline.jobs.publishing import VIEW_COMMENTS, bind_tables, publish_curated_views, view_row_counts
+from staffline.jobs.publishing import (
+    VIEW_COMMENTS,
+    bind_tables,
+    extract_relations,
+    publish_site_views,
+    publish_views,
+    view_row_counts,
+)
+from staffline.plans.curated import benefits_summary, leave_balances
 from staffline.sources.binding import MissingSourceTable, resolve_table_names
-from staffline.sources.tables import ROSTER_TABLES, read_table, read_tables
+from staffline.sources.tables import ROSTER_TABLES, read_table
 
 REQUIRED_ONLY = ["PS_JOB", "PS_PERSON", "PS_NAMES", "PS_PERS_DATA_EFFDT", "PS_EMPLOYMENT", "PS_DEPT_TBL",
                  "PS_LOCATION_TBL", "PS_JOBCODE_TBL"]
@@ -71,12 +79,50 @@ def test_jobs_read_tables_under_their_own_names(spark, small_dir, tmp_path):
     assert got == load_roster(spark, small_dir, drop=("ps_divers_ethnic",)).count() > 0
 
 
-def test_views_carry_their_comment_and_skip_absent_sources(spark, small_dir):
-    sources = read_tables(spark, small_dir, [*ROSTER_TABLES, "ps_training"])
+def site(spark, source, schema, names):
+    """A catalog schema whose tables go by a site's own names."""
+    spark.sql(f"CREATE SCHEMA {schema}")
+    for table, own in names.items():
+        read_table(spark, source, table).write.saveAsTable(f"{schema}.{own}")
+
+
+SITE = {
+    "ps_job": "PSJOB", "ps_person": "PS_PERSONAL_DATA", "ps_names": "EMPLOYEE_NAMES", "ps_pers_data_effdt": "PERS_DATA_EFFDT",
+    "ps_employment": "EMPLOYMENT", "ps_dept_tbl": "DEPT_TBL", "ps_location_tbl": "LOCATION_TBL", "ps_jobcode_tbl": "JOBCODE_TBL",
+    "ps_health_benefit": "HEALTH_BENEFIT", "ps_leave_accrual": "LEAVE_ACCRUAL",
+}
+
+
+def test_site_views_follow_their_sources_and_outlive_the_session(spark, small_dir):
+    site(spark, small_dir, "site_hr", SITE)
     for _ in range(2):
-        views = publish_curated_views(spark, sources, target_schema="view_test")
-    assert views == ["vw_employee_roster", "vw_training_compliance"]
-    for view in views:
-        assert spark.catalog.getTable(f"view_test.{view}").description == VIEW_COMMENTS[view]
+        published = publish_site_views(spark, "site_hr", overrides={"ps_names": "EMPLOYEE_NAMES"}, target_schema="site_views").collect()
+    rows = {r.view_name: r for r in published}
+    assert set(rows) == {"vw_employee_roster", "vw_benefits_summary", "vw_leave_balances"}
+    roster = load_roster(spark, small_dir, drop=("ps_divers_ethnic",))
+    other = spark.newSession()
+    for view, expected in (("vw_employee_roster", roster),
+                           ("vw_benefits_summary", benefits_summary(read_table(spark, small_dir, "ps_health_benefit"), roster)),
+                           ("vw_leave_balances", leave_balances(read_table(spark, small_dir, "ps_leave_accrual"), roster))):
+        got = other.table(f"site_views.{view}")
+        assert got.dtypes == expected.dtypes
+        assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+        assert rows[view].row_count == expected.count() > 0
+        assert other.catalog.getTable(f"site_views.{view}").description == VIEW_COMMENTS[view]
+    assert rows["vw_leave_balances"].source_tables == ",".join(sorted({*SITE.values()} - {"HEALTH_BENEFIT"}))
+    before = rows["vw_employee_roster"].row_count
+    read_table(spark, small_dir, "ps_job").write.insertInto("site_hr.PSJOB")
+    assert spark.newSession().table("site_views.vw_employee_roster").count() == 2 * before
+
+
+def test_a_site_without_a_required_table_publishes_nothing(spark):
+    spark.sql("CREATE SCHEMA IF NOT EXISTS site_empty")
+    with pytest.raises(MissingSourceTable):
+        publish_site_views(spark, "site_empty", target_schema="site_never")
+    assert not spark.catalog.databaseExists("site_never")
+
+
+def test_hidden_views_are_not_counted(spark, small_dir):
+    views = publish_views(spark, extract_relations(spark, small_dir), target_schema="view_test")
     counts = {r["view_name"]: r["row_count"] for r in view_row_counts(spark, [*views, "_hidden"], "view_test").collect()}
     assert counts["vw_employee_roster"] == load_roster(spark, small_dir).count() and set(counts) == set(views)
