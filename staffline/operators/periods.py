@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from staffline.operators.effective import validity_intervals
 
 PERIOD = ("valid_from", "valid_to")
-_ENDLESS = dt.date(9999, 12, 31)
+_BEFORE_ALL, _ENDLESS = dt.date(1, 1, 1), dt.date(9999, 12, 31)
 
 
 def covering_periods(df: DataFrame, keys: Sequence[str], columns: Sequence[str], valid: Column) -> DataFrame:
@@ -62,7 +62,8 @@ def joined_up(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     starts = F.col("__reached").isNull() | (F.col("valid_from") > F.col("__reached") + F.expr("INTERVAL '1' DAY"))
     fresh = F.when(F.col("__reached") == F.lit(_ENDLESS), F.lit(0)).otherwise(F.coalesce(starts, F.lit(False)).cast("int"))
     rows = rows.withColumn("__run", F.sum(fresh).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (rows.groupBy(*values, "__run").agg(F.min("valid_from").alias("valid_from"), F.max(end).alias("valid_to"))
+    return (rows.groupBy(*values, "__run").agg(F.min(F.coalesce("valid_from", F.lit(_BEFORE_ALL))).alias("valid_from"), F.max(end).alias("valid_to"))
+            .withColumn("valid_from", F.when(F.col("valid_from") > F.lit(_BEFORE_ALL), F.col("valid_from")))
             .withColumn("valid_to", F.when(F.col("valid_to") < F.lit(_ENDLESS), F.col("valid_to"))).select(*df.columns))
 
 

@@ -256,3 +256,48 @@ def test_roster_row_worked_by_hand(spark):
     want = {"EMPLID": "E1", "FULL_NAME": "Doe,E1", "GENDER_DESC": "Female", "AGE": 46, "TENURE_YEARS": 17.0, "DEPT_NAME": "Nursing",
             "LOCATION_NAME": "Main", "STATE": "IL", "JOB_TITLE": "Nurse", "JOB_FAMILY": "NRS", "EMPL_STATUS": "A"}
     assert {k: float(v) if k == "TENURE_YEARS" else v for k, v in row.items() if k in want} == want
+
+
+def test_benefit_leave_and_training_rows_worked_by_hand(spark):
+    x = Extracts()
+    x.person("E1", hire="2016-12-31")
+    x.person("E2", status="T", with_person=True)
+    for who, elect in (("E1", "E"), ("E1", "W"), ("E2", "E"), ("E9", "E")):
+        x.add("ps_health_benefit", EMPLID=who, EMPL_RCD=0, PLAN_TYPE="20", EFFDT=D("2020-01-01"), COVERAGE_ELECT=elect,
+              COVERAGE_BEGIN_DT=D("2020-02-01"), BENEFIT_PLAN="DEN1", COVRG_CD="4", DED_CUR=Decimal("12.35"))
+    for who in ("E1", "E2"):
+        x.add("ps_leave_accrual", EMPLID=who, BENEFIT_PLAN="VAC", ACCRUAL_PROC_DT=D("2026-06-30"), HRS_CARRIED_OVER=Decimal("8"),
+              HRS_EARNED_YTD=Decimal("40"), HRS_TAKEN_YTD=Decimal("16.5"), HRS_ADJUSTED_YTD=Decimal("-2"))
+    x.add("ps_training", EMPLID="E1", COURSE_START_DT=D("2026-01-05"), COURSE="C1", COURSE_TITLE="Safety", ATTENDANCE="N",
+          TRAINING_REASON="OPT", TRAINING_TYPE="INT")
+    frames = x.frames(spark)
+    roster = employee_roster(frames, "2026-12-31")
+    context = ("E1", "E1", "Doe", "Nursing", "Nurse", "Unassigned")
+    elected = sorted(map(tuple, benefits_summary(frames["ps_health_benefit"], roster).collect()))
+    cover = ("20", "Dental", "DEN1", "E", "Enrolled", "4", "Family", Decimal("12.35"), Decimal("321.10"), D("2020-02-01"))
+    assert elected == [context + cover, ("E2", "E2", *context[2:], *cover)]
+    assert [tuple(r) for r in leave_balances(frames["ps_leave_accrual"], roster).collect()] == [
+        (*context, Decimal("10.0"), "VAC", D("2026-06-30"), Decimal("8"), Decimal("40"), Decimal("16.5"), Decimal("-2"), Decimal("29.5"))]
+    assert [tuple(r) for r in training_compliance(frames["ps_training"], roster).collect()] == [
+        (*context, "Clinical", "C1", "Safety", "N", "No Show", "OPT", "Optional", D("2026-01-05"), None, None, "INT")]
+
+
+def test_means_totals_and_counts_worked_by_hand(spark):
+    x = Extracts()
+    x.add("ps_jobcode_tbl", SETID="SHR01", JOBCODE="J2", EFFDT=D("1980-01-01"), EFF_STATUS="A", DESCR="Clerk", JOB_FAMILY="ADM")
+    x.person("E1", birth="1980-06-15", salary="60000")
+    x.person("E2", birth="1970-06-15", salary="45000.50", jobcode="J2")
+    x.person("E3", birth="1950-01-01", salary="99999", status="L")
+    x.person("E3", rcd=1, status="L", with_person=False)
+    x.person("E4", birth=None, salary=None)
+    x.rows["ps_job"][0]["HOURLY_RT"], x.rows["ps_job"][1]["HOURLY_RT"] = Decimal("30.25"), Decimal("20")
+    for who, cost in (("E1", "10"), ("E1", "20.5"), ("E2", None)):
+        x.add("ps_health_benefit", EMPLID=who, PLAN_TYPE="10", COVERAGE_ELECT="E", COVRG_CD="1", DED_CUR=cost and Decimal(cost))
+    frames = x.frames(spark)
+    roster = employee_roster(frames, "2026-12-31")
+    staff = HEADCOUNT_WORKFORCE.query(roster, [], ["on_leave_count", "avg_age", "clinical_headcount"]).first()
+    assert tuple(staff) == (1, 51.0, 2)
+    pay = COMPENSATION.query(roster, [], ["avg_annual_salary", "total_salary_cost", "avg_hourly_rate"]).first()
+    assert tuple(pay) == (52500.25, 105000.5, 25.125)
+    cost = BENEFITS.query(benefits_summary(frames["ps_health_benefit"], roster), [], ["avg_ee_deduction", "avg_annual_ee_cost"]).first()
+    assert tuple(cost) == (15.25, 396.5)
