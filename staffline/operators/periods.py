@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from staffline.operators.effective import validity_intervals
 
 PERIOD = ("valid_from", "valid_to")
-_BEFORE_ALL, _ENDLESS = dt.date(1, 1, 1), dt.date(9999, 12, 31)
+# The first and the last date that Spark's SQL supports stand for the open ends where periods are compared.
+_BEFORE_ALL, _ENDLESS = "DATE'0001-01-01'", "DATE'9999-12-31'"
 
 
 def covering_periods(df: DataFrame, keys: Sequence[str], columns: Sequence[str], valid: Column) -> DataFrame:
@@ -57,14 +58,14 @@ def joined_up(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in df.columns if c not in PERIOD]
     # Keys first: a table already partitioned by them isn't shuffled again.
     order = Window.partitionBy(*keys, *[c for c in values if c not in keys]).orderBy(F.col("valid_from").asc_nulls_first())
-    end = F.coalesce("valid_to", F.lit(_ENDLESS))
+    end = F.coalesce("valid_to", F.expr(_ENDLESS))
     rows = df.withColumn("__reached", F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1)))
     starts = F.col("__reached").isNull() | (F.col("valid_from") > F.col("__reached") + F.expr("INTERVAL '1' DAY"))
-    fresh = F.when(F.col("__reached") == F.lit(_ENDLESS), F.lit(0)).otherwise(F.coalesce(starts, F.lit(False)).cast("int"))
+    fresh = F.when(F.col("__reached") == F.expr(_ENDLESS), F.lit(0)).otherwise(F.coalesce(starts, F.lit(False)).cast("int"))
     rows = rows.withColumn("__run", F.sum(fresh).over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    return (rows.groupBy(*values, "__run").agg(F.min(F.coalesce("valid_from", F.lit(_BEFORE_ALL))).alias("valid_from"), F.max(end).alias("valid_to"))
-            .withColumn("valid_from", F.when(F.col("valid_from") > F.lit(_BEFORE_ALL), F.col("valid_from")))
-            .withColumn("valid_to", F.when(F.col("valid_to") < F.lit(_ENDLESS), F.col("valid_to"))).select(*df.columns))
+    return (rows.groupBy(*values, "__run").agg(F.min(F.coalesce("valid_from", F.expr(_BEFORE_ALL))).alias("valid_from"), F.max(end).alias("valid_to"))
+            .withColumn("valid_from", F.when(F.col("valid_from") > F.expr(_BEFORE_ALL), F.col("valid_from")))
+            .withColumn("valid_to", F.when(F.col("valid_to") < F.expr(_ENDLESS), F.col("valid_to"))).select(*df.columns))
 
 
 def by_month(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
