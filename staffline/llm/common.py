@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.session import materialize
+from staffline.session import materialize, new_run_dir
 
 # The characters that separate words and pad lines: space, tab, newline, vertical tab, form feed, carriage return.
 SPACES = " \t\n\x0b\x0c\r"
@@ -29,6 +29,13 @@ def stored(df: DataFrame) -> DataFrame:
     return materialize(df)
 
 
+def written(df: DataFrame, label: str) -> DataFrame:
+    """``df`` computed once as a Parquet table in the shared work folder: smaller than :func:`stored`, but it stays there."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint if it has at most ``limit`` rows; a larger one joins by a shuffle."""
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from staffline.llm.common import partitions, read_table, stored
+from staffline.llm.common import partitions, read_table, written
 from staffline.llm.shingles import mix
 
 LENGTH = 400
@@ -70,12 +70,26 @@ def _contexts(length: int):
     return find
 
 
+def _packed(batches):
+    """The texts in UTF-8, compressed for the shuffle to come, with their sizes."""
+    for batch in batches:
+        raws = [text.encode() for text in batch.column("text").to_pylist()]
+        rest = [name for name in batch.schema.names if name != "text"]
+        yield pa.RecordBatch.from_arrays(
+            [*(batch.column(name) for name in rest), pa.array([len(raw) for raw in raws], pa.int64()),
+             pa.array([pa.compress(raw, "zstd", asbytes=True) for raw in raws], pa.binary())], [*rest, "size", "packed"])
+
+
+def _unpacked(batch: pa.RecordBatch) -> list[bytes]:
+    return [pa.decompress(packed, size, "zstd", asbytes=True) for size, packed in zip(
+        batch.column("size").to_pylist(), batch.column("packed").to_pylist(), strict=True)]
+
+
 def _cut_out(batches):
     """The text of the wanted contexts, before and from the anchor on."""
     for batch in batches:
         out = []
-        for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist(), strict=True):
-            raw = text.encode()
+        for raw, wanted in zip(_unpacked(batch), batch.column("wanted").to_pylist(), strict=True):
             out += [{"key": w["key"], "print": w["print"], "n": w["n"], "kinds": w["kinds"], "before": raw[w["start"]:w["place"]],
                      "after": raw[w["place"]:w["end"]]} for w in wanted]
         yield pa.RecordBatch.from_pylist(out, pa.schema([
@@ -184,14 +198,16 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, sorted_contexts: int
     cover every byte of every repeat.  Texts without any are left out.
     """
     shards = partitions(texts.sparkSession)
-    places = stored(texts.mapInArrow(_contexts(length), "doc binary, place long, start long, end long, key long, print binary"))
+    places = written(texts.mapInArrow(_contexts(length), "doc binary, place long, start long, end long, key long, print binary"), "anchors")
     contexts = places.groupBy("key", "print").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place", "start", "end")).alias("sample"))
-    contexts = stored(contexts)
-    kinds = contexts.groupBy("key").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    wanted = contexts.join(kinds, "key").select("sample.doc", F.struct("key", "print", "n", "kinds", "sample.place", "sample.start", "sample.end").alias("w"))
+    kinds = contexts.groupBy("key").agg(F.count("*").alias("kinds"), F.max("n").alias("most")).where("kinds > 1 OR most > 1")
+    # What occurs once, and shares its anchor with nothing else, is most of the text and needs no further look.
+    contexts = written(contexts.join(kinds.drop("most"), "key"), "contexts")
+    wanted = contexts.where("kinds > 1").select("sample.doc", F.struct("key", "print", "n", "kinds", "sample.place", "sample.start", "sample.end").alias("w"))
     wanted = wanted.groupBy("doc").agg(F.collect_list("w").alias("wanted"))
-    cut = stored(texts.join(wanted, "doc").select("text", "wanted").mapInArrow(
-        _cut_out, "key long, print binary, n long, kinds long, before binary, after binary"))
+    packed = texts.mapInArrow(_packed, "doc binary, size long, packed binary")
+    cut = written(packed.join(wanted, "doc").select("size", "packed", "wanted").mapInArrow(
+        _cut_out, "key long, print binary, n long, kinds long, before binary, after binary"), "cuts")
     few = cut.where(F.col("kinds") <= sorted_contexts).repartition(shards, "key").sortWithinPartitions("key", "after")
     found = few.mapInArrow(_shared_parts(length), _FOUND)
     windows = cut.where(F.col("kinds") > sorted_contexts).mapInArrow(_windows(length), "key long, print binary, n long, left long, window binary")
@@ -209,8 +225,8 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH, sorted_contexts: int
 def _without(batches):
     for batch in batches:
         kept, sizes, removed, runs = [], [], [], []
-        for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist(), strict=True):
-            raw, parts, at, count = text.encode(), [], 0, 0
+        for raw, spans in zip(_unpacked(batch), batch.column("spans").to_pylist(), strict=True):
+            parts, at, count = [], 0, 0
             end = -1
             for span in sorted(spans or (), key=lambda s: s["start"]):
                 if span["start"] > end:
@@ -238,8 +254,9 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spans = repeated_spans(docs.select(key.alias("doc"), text.alias("text")), length)
     added = ("text", "kept", "n_bytes", "n_removed", "n_spans")
     kept = [c for c in docs.columns if c not in added]
-    rows = docs.select(key.alias("doc"), text.alias("text"), F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"))
-    rows = rows.join(spans, "doc", "left").select("row", "text", "spans")
+    rows = docs.select(key.alias("doc"), F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), text.alias("text"))
+    fields = T.StructType(rows.schema.fields[:2]).add("size", "long").add("packed", "binary")
+    rows = rows.mapInArrow(_packed, fields).join(spans, "doc", "left").select("row", "size", "packed", "spans")
     schema = T.StructType([rows.schema["row"]]).add("kept", "binary").add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
     return rows.mapInArrow(_without, schema).select("row.*", *added[1:])
 
