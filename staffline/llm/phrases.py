@@ -8,6 +8,7 @@ task moves every word of its texts through the trie at once, character by charac
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from staffline.llm.common import read_table, stored
+from staffline.llm.common import partitions, read_table, stored
 from staffline.llm.shingles import mix
 
 # A-Z count as a-z, the marks that end a piece become line breaks, and tabs become spaces.
@@ -32,6 +33,9 @@ _MOST_BITS = 31
 _BLOCK_BITS = 16
 _SKETCHED = 1 << 23
 
+# Candidates are sent a million at a time, and counts in parts of so many phrases.
+_LISTED, _COUNTS = 1 << 20, 1 << 14
+
 # Phrases per trie; further ones go into further tries, each with a pass over the texts.
 TRIE_PHRASES = 2_000_000
 
@@ -90,6 +94,16 @@ def _seed(lang: str) -> int:
     return int.from_bytes(hashlib.blake2b(lang.encode(), digest_size=8).digest(), "big")
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """Numbers with all their first bytes first, then all second ones and so on: mostly zeros if they are small."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _numbers(planes: bytes, kind) -> np.ndarray:
+    """The numbers that :func:`_planes` wrote."""
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T).view(kind).reshape(-1)
+
+
 def _bucket(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.uint32)
 
@@ -118,10 +132,12 @@ def _sketch(words: tuple[int, ...], bits: int, least: int, sketches: list):
     def flush(waiting):
         buckets, counts = np.unique(np.concatenate(waiting), return_counts=True)
         blocks, at = np.unique(buckets >> _BLOCK_BITS, return_index=True)
-        places = (buckets & ((1 << _BLOCK_BITS) - 1)).astype(np.uint16)
-        counts = np.minimum(counts, least).astype(np.min_scalar_type(least))
+        # Gaps between places are small numbers, which compress well.
+        gaps = np.diff(buckets, prepend=buckets[:1])
+        gaps[at] = buckets[at] & ((1 << _BLOCK_BITS) - 1)
+        columns = ((gaps, np.uint16), (np.minimum(counts, least), np.min_scalar_type(least)))
         return pa.RecordBatch.from_arrays(
-            [pa.array(blocks.astype(np.int64)), *(pa.array([x.tobytes() for x in np.split(a, at[1:])], pa.binary()) for a in (places, counts))],
+            [pa.array(blocks.astype(np.int64)), *(pa.array([_planes(x.astype(kind)) for x in np.split(a, at[1:])], pa.binary()) for a, kind in columns)],
             ["block", "places", "counts"])
 
     def sketch(batches):
@@ -144,15 +160,15 @@ def _frequent_bits(least: int):
         counts = np.zeros(1 << _BLOCK_BITS, np.int64)
         for batch in batches:
             for places, here in zip(batch.column("places").to_pylist(), batch.column("counts").to_pylist(), strict=True):
-                counts[np.frombuffer(places, np.uint16)] += np.frombuffer(here, np.min_scalar_type(least))
+                counts[np.cumsum(_numbers(places, np.uint16))] += _numbers(here, np.min_scalar_type(least))
         yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()]), pa.array([np.packbits(counts >= least).tobytes()])], ["block", "bits"])
     return total
 
 
-def _candidates(longest: int, bits: int, sketches: list):
+def _candidates(longest: int, bits: int, sketches: list, lists: int):
     """The phrases that no sketch rules out."""
     def find(batches):
-        seen = np.zeros(0, np.uint64)
+        seen, waiting, size = np.zeros(0, np.uint64), {}, 0
         for lang, chars in _stretches(batches):
             starts, text, phrases = _words(chars)[0], chars.tobytes(), []
             for first, ends, hashes in _possible(lang, chars, longest, bits, sketches):
@@ -162,10 +178,36 @@ def _candidates(longest: int, bits: int, sketches: list):
                 phrases += [text[s:e].decode() for s, e in zip(starts[first[at]].tolist(), ends[at].tolist(), strict=True)]
             if len(seen) > _SKETCHED:
                 seen = seen[:0]
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), pa.array(phrases, pa.string())], ["lang", "phrase"])
+            waiting.setdefault(lang, []).extend(phrases)
+            size += len(phrases)
+            if size >= _LISTED:
+                yield _lists(waiting, lists)
+                waiting, size = {}, 0
+        yield _lists(waiting, lists)
     return find
 
 
+def _lists(phrases: dict[str, list[str]], lists: int) -> pa.RecordBatch:
+    """Phrases as sorted compressed lists, dealt by a hash: many tasks meet the same ones, and lists are quick to send."""
+    dealt = {}
+    for lang, some in phrases.items():
+        for phrase in some:
+            dealt.setdefault((lang, zlib.crc32(phrase.encode()) % lists), []).append(phrase)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang for lang, _ in dealt], pa.string()), pa.array([number for _, number in dealt], pa.int64()),
+         pa.array([zlib.compress("\n".join(sorted(some)).encode(), 1) for some in dealt.values()], pa.binary())], ["lang", "list", "phrases"])
+
+
+def _merged(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The different phrases of one number's lists."""
+    found = set()
+    for batch in batches:
+        for phrases in batch.column("phrases").to_pylist():
+            found.update(zlib.decompress(phrases).split(b"\n"))
+    found.discard(b"")
+    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()] * len(found), pa.string()), pa.array([p.decode() for p in found], pa.string())], ["lang", "phrase"])
+
+
 class DoubleArrayTrie:
     """Byte strings as a double array: state ``s`` goes on with ``c`` to ``t = base[s] + c`` if ``owner[t] == s``."""
 
@@ -249,19 +291,23 @@ def _counter(trie):
             state = index.walk(lang.encode() + b"\n")
             if state >= 0:
                 index.count(chars, _words(chars)[0], state, counts)
-        met = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(met), pa.array(counts[met])], ["id", "n"])
+        parts = np.split(counts, range(_COUNTS, len(counts), _COUNTS))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts))), pa.array([_planes(x) for x in parts], pa.binary())], ["part", "counts"])
     return count
 
 
-def _named(trie):
-    """``(lang, phrase, n)`` from the numbers that the trie gives its phrases."""
-    def name(batches):
+def _summed(trie, least: int):
+    """``(lang, phrase, n)`` of the frequent ones among one part of the trie's phrases."""
+    def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = 0
         for batch in batches:
-            pairs = [s.rsplit("\n", 1) for s in trie.value.strings.take(batch.column("id")).to_pylist()]
-            yield pa.RecordBatch.from_arrays(
-                [*(pa.array([p[k] for p in pairs], pa.string()) for k in (0, 1)), batch.column("n")], ["lang", "phrase", "n"])
-    return name
+            for planes in batch.column("counts").to_pylist():
+                counts = counts + _numbers(planes, np.int64)
+        frequent = np.flatnonzero(counts >= least)
+        pairs = [s.rsplit("\n", 1) for s in trie.value.strings.take(pa.array(frequent + key[0].as_py() * _COUNTS)).to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array([p[k] for p in pairs], pa.string()) for k in (0, 1)), pa.array(counts[frequent])], ["lang", "phrase", "n"])
+    return total
 
 
 def _frequent_buckets(texts: DataFrame, words: tuple[int, ...], bits: int, least: int, sketches: list) -> np.ndarray:
@@ -285,14 +331,15 @@ def phrase_counts(texts: DataFrame, longest: int, least: int) -> DataFrame:
     sketches = []
     for words in [(1, 2), *((n,) for n in range(3, longest + 1))]:
         sketches.append(context.broadcast(_frequent_buckets(texts, words, bits, least, sketches)))
-    found = stored(texts.mapInArrow(_candidates(longest, bits, sketches), "lang string, phrase string").distinct())
+    lists = texts.mapInArrow(_candidates(longest, bits, sketches, 4 * partitions(texts.sparkSession)), "lang string, list long, phrases binary")
+    found = stored(lists.groupBy("lang", "list").applyInArrow(_merged, "lang string, phrase string"))
     tries, counted = found.count() // TRIE_PHRASES + 1, None
     for number in range(tries):
         part = found.where(F.pmod(F.xxhash64("lang", "phrase"), F.lit(tries)) == number)
         strings = part.select(F.concat("lang", F.lit("\n"), "phrase").alias("string")).toArrow().column(0).combine_chunks()
         trie = context.broadcast(DoubleArrayTrie(strings.take(pc.sort_indices(strings.cast(pa.binary())))))
-        counts = texts.mapInArrow(_counter(trie), "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        counts = counts.mapInArrow(_named(trie), "lang string, phrase string, n long")
+        counts = texts.mapInArrow(_counter(trie), "part long, counts binary").groupBy("part").applyInArrow(
+            _summed(trie, least), "lang string, phrase string, n long")
         counted = counts if counted is None else counted.union(counts)
     return stored(counted)
 
