@@ -1,7 +1,7 @@
 """Removal of lines that repeat across documents.
 
 Every line that several documents hold goes into a sharded index: a minimal
-perfect hash gives each line a slot in small arrays with its fingerprint, the
+perfect hash gives each line a slot in small arrays with its hashes, the
 document that may keep it and the number of documents that hold it.  Documents
 send the hashes of their lines, never the lines, to the shards and learn which
 to drop.
@@ -73,13 +73,13 @@ class PerfectHash:
 
 def _line_keys(text):
     """``(line, print)`` per line of a text: two hashes of the line's key, NULL for short keys."""
-    def key(line):
-        stripped = ascii_lower(F.btrim(line, F.lit(SPACES)))
-        return F.when(F.length(stripped) >= MIN_CHARS, F.struct(F.xxhash64(stripped).alias("line"), F.hash(stripped).alias("print")))
-    return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), key)
+    # Two steps, or each line would be stripped once per use of its key.
+    stripped = F.transform(F.split(ascii_lower(F.coalesce(text, F.lit(""))), "\n"), lambda line: F.btrim(line, F.lit(SPACES)))
+    return F.transform(stripped, lambda key: F.when(
+        F.length(key) >= MIN_CHARS, F.struct(F.xxhash64(key).alias("line"), F.hash(key).alias("print"))))
 
 
-_INDEX = "shard long, sizes binary, bits binary, prints binary, owners binary, counts binary"
+_INDEX = "shard long, sizes binary, bits binary, lines binary, prints binary, owners binary, counts binary"
 
 
 def _build_shard(table: pa.Table) -> pa.Table:
@@ -88,18 +88,21 @@ def _build_shard(table: pa.Table) -> pa.Table:
     keys, first = np.unique(keys, return_index=True)
     table, index = table.take(first), PerfectHash.build(keys)
     order = np.argsort(index.slots(keys))
-    arrays = [table.column(c).to_numpy()[order].astype(t).tobytes() for c, t in (("print", np.int32), ("owner", np.int64), ("docs", np.int64))]
+    arrays = [table.column(c).to_numpy()[order].astype(t).tobytes() 
+              for c, t in (("line", np.int64), ("print", np.int32), ("owner", np.int64), ("docs", np.int64))]
     return pa.table([table.column("shard")[:1], *(pa.array([x], pa.binary()) for x in (*index.to_bytes(), *arrays))],
-                    names=["shard", "sizes", "bits", "prints", "owners", "counts"])
+                    names=["shard", "sizes", "bits", "lines", "prints", "owners", "counts"])
 
 
 def _probe_shard(probes: pa.Table, index: pa.Table) -> pa.Table:
     if not len(index) or not len(probes):
         return probes.select(["doc", "line"])[:0]
     row = index.to_pylist()[0]
-    slots = PerfectHash.from_bytes(row["sizes"], row["bits"]).slots(probes.column("line").to_numpy().view(np.uint64))
-    prints, owners, counts = (np.frombuffer(row[k], t) for k, t in (("prints", np.int32), ("owners", np.int64), ("counts", np.int64)))
-    repeated = (slots >= 0) & (prints[slots] == probes.column("print").to_numpy()) & (counts[slots] > 1)
+    keys = probes.column("line").to_numpy()
+    slots = PerfectHash.from_bytes(row["sizes"], row["bits"]).slots(keys.view(np.uint64))
+    lines, prints, owners, counts = (np.frombuffer(row[k], t) for k, t in (
+        ("lines", np.int64), ("prints", np.int32), ("owners", np.int64), ("counts", np.int64)))
+    repeated = (slots >= 0) & (lines[slots] == keys) & (prints[slots] == probes.column("print").to_numpy()) & (counts[slots] > 1)
     return probes.select(["doc", "line"]).filter(pa.array(repeated & (owners[slots] != probes.column("doc").to_numpy())))
 
 
