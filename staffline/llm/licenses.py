@@ -105,9 +105,10 @@ RULES = [
 
 # A sentence ends at a mark with space after it, or at a line without letters and digits, such as an empty one in a comment.
 # GNU notices begin with the program's own name, "... is free software;", which is cut off there.
-# Other grants often follow a copyright line that has no mark at its end.
+# Other grants often follow a copyright line that has no mark at its end.  Space before them is tried once, as a whole: from each of its
+# characters on, a long run would take time with the square of its length.
 _SENTENCE_END = (r"(?<=[.!?:]|free software;)[\x20\x09-\x0D]+|\n[^\p{L}\p{N}\n]*\n"
-                 r"|[\x20\x09-\x0D]+(?=Licensed under the Apache License|Permission is hereby granted|Permission to use|Redistribution and use)")
+                 r"|(?<![\x20\x09-\x0D])[\x20\x09-\x0D]++(?=Licensed under the Apache License|Permission is hereby granted|Permission to use|Redistribution and use)")
 
 
 def _normalised(sentence: Column) -> Column:

@@ -34,7 +34,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SIGN = re.compile(r"[0-9@]")
-_STRETCH = re.compile(r"[^\s]*[0-9@][^\s]*(?:\s[^\s]*[0-9@][^\s]*)*")
+# Neighbouring tokens with a digit or an @.  Each token is read once, so long ones take no longer than their length.
+_STRETCH = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\s[^\s0-9@]*+[0-9@]\S*+)*+")
 _NAMED = re.compile(r"(?i)(?:password|passwd|pwd|token|secret|api.?key)\W{0,4}$")
 # The public form of a cloud access key's id.
 _KEY_ID = re.compile(r"AKIA[0-9A-Z]{16}")

@@ -3,6 +3,7 @@
 import itertools
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -130,6 +131,17 @@ def test_rows_without_an_id_go_only_if_they_contain_a_question(spark):
     assert Counter(map(tuple, kept)) == Counter([(None, "clean"), (None, None), (2, "clean")])
 
 
+def test_long_runs_take_no_longer_than_their_length(spark):
+    """With time growing by the square, each of these would take minutes."""
+    start = time.monotonic()
+    grant = licenses.SENTENCES["mit-grant"]
+    docs = spark.createDataFrame([(1, "x" + " " * 200_000 + "y"), (2, "Copyright" + " " * 200_000 + grant)], "doc_id long, text string")
+    licenses.licenses_found(docs).collect()
+    letters = "x" * 200_000
+    assert [(m.start(), len(m[0])) for m in personal_data._STRETCH.finditer(f"{letters} {letters}7 a@b {letters}")] == [(200_001, 200_005)]
+    assert time.monotonic() - start < 60
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant, condition = licenses.SENTENCES["mit-grant"], licenses.SENTENCES["mit-condition"]
     docs = [(1, f"Some code.\n\n{grant}\n\n{condition} More."), (2, f"{condition} {grant}"), (3, "released under the  MIT license.\nAll rights reserved. x"),
