@@ -1,8 +1,9 @@
 """Merging job-history change batches into a keyed job table.
 
-Batches are LASTUPDDTTM ranges of the change feed.  The table's manifest lists
-the merged batches, so a restarted run resumes after the last one; replaying a batch anyway changes nothing because the winner per
-key (latest LASTUPDDTTM, then the greatest remaining columns) is idempotent.
+Batches are LASTUPDDTTM ranges of the change feed, each stored in a folder of its
+own.  A restarted run skips the complete ones; replaying a batch anyway changes
+nothing, as the winner per key (latest LASTUPDDTTM, then the greatest remaining
+columns) stays the same.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staffline.operators.merge import merge_batch, read_keyed
+from staffline.operators.merge import is_merged, merge_batch, read_keyed
 from staffline.session import new_run_dir
 from staffline.sources.tables import read_table
 
@@ -32,14 +33,17 @@ def batch_bounds(changes: DataFrame, batches: int, column: str = "LASTUPDDTTM")
 
 
 def upsert_batches(spark: SparkSession, changes: DataFrame, target_path: str, bounds: list[tuple],
-                   buckets: int = 64, key=JOB_KEY, order=UPDATE_ORDER, column: str = "LASTUPDDTTM") -> DataFrame:
+                   key=JOB_KEY, order=UPDATE_ORDER, column: str = "LASTUPDDTTM") -> DataFrame:
     """Merge each LASTUPDDTTM range of ``changes`` into the keyed table at ``target_path``."""
+    if not bounds:
+        return changes.limit(0)
     for lo, hi, closed in bounds:
         label = f"{_stamp(lo)}-{_stamp(hi)}{'-closed' if closed else ''}"
         upper = F.col(column) <= F.lit(hi) if closed else F.col(column) < F.lit(hi)
         batch = changes.where((F.col(column) >= F.lit(lo)) & upper)
-        merge_batch(spark, batch, target_path, key, order, buckets, label=label)
-    return read_keyed(spark, target_path)
+        if not is_merged(spark, target_path, label):
+            merge_batch(batch, target_path, label, key, order)
+    return read_keyed(spark, target_path, key, order)
 
 
 def _stamp(value) -> str:

@@ -1,28 +1,17 @@
 """Keyed upserts into a Parquet table, without a table format that supports MERGE.
 
-The target is partitioned by a hash bucket of the key.  A batch is merged by
-reading only the buckets it touches, keeping per key the winning row among the
-stored and incoming rows, and writing those buckets to a new folder.  One small
-manifest file then names the folder of every bucket and the batches merged so
-far.  Readers follow the newest manifest, so a merge that stops at any point
-leaves the table as it was, and its retry starts afresh.  Folders that no
-manifest needs any more stay until the table's owner removes them.
-
-Winner selection is deterministic and idempotent, so the result does not depend
-on batch boundaries, arrival order or replays.
+Each batch adds its winning rows to a folder of its own below the target, and a
+reader takes the latest row per key over all of them.  The winner doesn't depend
+on batch boundaries, order of arrival or repeats, so a batch that was stopped
+half-way or comes twice is simply added again, and nothing is ever rewritten.
 """
 
 from __future__ import annotations
 
-import json
-import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-BUCKET = "bucket"
 
 
 def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str], keep_ties: bool = False) -> DataFrame:
@@ -45,80 +34,22 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str], keep_ti
     return won.select(*key, *[F.col(f"__best.{c}").alias(c) for c in list(order) + others]).select(*df.columns)
 
 
-def key_bucket(key: Sequence[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*[F.col(c) for c in key]), F.lit(buckets)).cast("int")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _fs(spark, path)
-    return bool(fs.exists(p))
-
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place))
 
-def _manifests(spark: SparkSession, target_path: str) -> list[str]:
-    """The manifests of a table, oldest first."""
-    folder, fs = _fs(spark, f"{target_path}/_manifests")
-    return sorted(str(f.getPath()) for f in fs.listStatus(folder) if f.getPath().getName().isdigit()) if fs.exists(folder) else []
 
+def is_merged(spark: SparkSession, target_path: str, label: str) -> bool:
+    """Whether the batch ``label`` has been added as a whole: Spark marks a finished write."""
+    return _exists(spark, f"{target_path}/batch-{label}/_SUCCESS")
 
-def _read_manifest(spark: SparkSession, target_path: str) -> dict:
-    known = _manifests(spark, target_path)
-    if not known:
-        return {"number": 0, "schema": None, "buckets": {}, "merged": []}
-    return json.loads(spark.read.text(known[-1], wholetext=True).first()[0])
 
-
-def _publish(spark: SparkSession, target_path: str, manifest: dict) -> None:
-    """Make ``manifest`` the newest one in a single rename."""
-    draft, fs = _fs(spark, f"{target_path}/_manifests/draft-{uuid.uuid4().hex[:12]}")
-    out = fs.create(draft, True)
-    out.write(json.dumps(manifest).encode())
-    out.close()
-    final, _ = _fs(spark, f"{target_path}/_manifests/{manifest['number']:012d}")
-    if not fs.rename(draft, final):
-        raise RuntimeError(f"Another merge has changed {target_path}; merge the batch again.")
-
-
-def _buckets(spark: SparkSession, manifest: dict, only: Sequence[int] | None = None) -> DataFrame:
-    """The stored rows, of the buckets in ``only`` if given."""
-    schema = StructType.fromJson(manifest["schema"])
-    folders = [f"{folder}/{BUCKET}={b}" for b, folder in manifest["buckets"].items() if only is None or int(b) in only]
-    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
-
-
-def merge_batch(spark: SparkSession, batch: DataFrame, target_path: str, key: Sequence[str], order: Sequence[str],
-                buckets: int, keep_ties: bool = False, label: str | None = None) -> None:
-    """Merge one batch of rows into the keyed table at ``target_path``.
-
-    Rows with a NULL key column are not merged.  Only the buckets the batch
-    touches are read and rewritten.  A batch whose ``label`` was merged before is
-    skipped.
-    """
-    manifest = _read_manifest(spark, target_path)
-    if label is not None and label in manifest["merged"]:
-        return
-    keyed = batch
-    for c in key:
-        keyed = keyed.where(F.col(c).isNotNull())
-    incoming = latest_rows(keyed, key, order, keep_ties)
-    touched = {r[0] for r in incoming.select(key_bucket(key, buckets)).distinct().collect()}
-    manifest["schema"] = manifest["schema"] or batch.schema.jsonValue()
-    if touched:
-        both = _buckets(spark, manifest, touched).select(*batch.columns).unionByName(incoming.select(*batch.columns))
-        merged = latest_rows(both, key, order, keep_ties).withColumn(BUCKET, key_bucket(key, buckets))
-        folder = f"{target_path}/data-{uuid.uuid4().hex[:12]}"
-        merged.repartition(BUCKET).write.partitionBy(BUCKET).parquet(folder)
-        manifest["buckets"].update({str(b): folder for b in touched})
-    manifest["number"] += 1
-    manifest["merged"] += [label] if label is not None else []
-    _publish(spark, target_path, manifest)
+def merge_batch(batch: DataFrame, target_path: str, label: str, key: Sequence[str], order: Sequence[str],
+                keep_ties: bool = False) -> None:
+    """Add the winning rows of one batch to the keyed table at ``target_path``; rows with a NULL key column stay out."""
+    latest_rows(batch.dropna(subset=list(key)), key, order, keep_ties).write.mode("append").parquet(f"{target_path}/batch-{label}")
 
 
-def read_keyed(spark: SparkSession, target_path: str) -> DataFrame:
-    """The keyed table as its newest manifest describes it."""
-    return _buckets(spark, _read_manifest(spark, target_path))
+def read_keyed(spark: SparkSession, target_path: str, key: Sequence[str], order: Sequence[str], keep_ties: bool = False) -> DataFrame:
+    """The keyed table: the latest row per key over all batches merged so far."""
+    return latest_rows(spark.read.option("recursiveFileLookup", True).parquet(target_path), key, order, keep_ties)

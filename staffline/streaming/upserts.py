@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from staffline.functions import dates
-from staffline.operators.merge import merge_batch, path_exists, read_keyed
+from staffline.operators.merge import merge_batch, read_keyed
 from staffline.plans.curated import available_balance
 
 TRAINING_KEY = ("EMPLID", "COURSE", "COURSE_START_DT", "SESSION_NBR")
@@ -22,15 +22,14 @@ def file_stream(spark: SparkSession, landing_dir: str, schema: StructType, files
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(landing_dir)
 
 
-def start_upsert(stream: DataFrame, target_path: str, checkpoint_path: str, key, order, buckets: int = 64,
-                 keep_ties: bool = False, after_merge=None, available_now: bool = True) -> StreamingQuery:
+def start_upsert(stream: DataFrame, target_path: str, checkpoint_path: str, key, order, keep_ties: bool = False,
+                 after_merge=None, available_now: bool = True) -> StreamingQuery:
     """Merge every micro-batch into the keyed table at ``target_path``."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        merge_batch(session, batch, target_path, key, order, buckets, keep_ties)
+        merge_batch(batch, target_path, str(batch_id), key, order, keep_ties)
         if after_merge is not None:
-            after_merge(session)
+            after_merge(batch.sparkSession)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -48,7 +47,7 @@ def training_records(spark: SparkSession, landing_dir: str, schema: StructType,
     query = start_upsert(file_stream(spark, landing_dir, schema, files_per_trigger), target_path, checkpoint_path,
                          TRAINING_KEY, ("LASTUPDDTTM",))
     query.awaitTermination()
-    return read_keyed(spark, target_path)
+    return read_keyed(spark, target_path, TRAINING_KEY, ("LASTUPDDTTM",))
 
 
 def leave_balance_latest(spark: SparkSession, landing_dir: str, schema: StructType, target_path: str,
@@ -57,7 +56,7 @@ def leave_balance_latest(spark: SparkSession, landing_dir: str, schema: StructTy
     query = start_upsert(file_stream(spark, landing_dir, schema, files_per_trigger), target_path, checkpoint_path,
                          BALANCE_KEY, ("ACCRUAL_PROC_DT",))
     query.awaitTermination()
-    latest = read_keyed(spark, target_path)
+    latest = read_keyed(spark, target_path, BALANCE_KEY, ("ACCRUAL_PROC_DT",))
     return latest.select("EMPLID", "PLAN_TYPE", "BENEFIT_PLAN", "ACCRUAL_PROC_DT",
                          available_balance().alias("AVAILABLE_BALANCE"))
 
@@ -74,9 +73,7 @@ def department_headcount(spark: SparkSession, landing_dir: str, schema: StructTy
     stream = file_stream(spark, landing_dir, schema, files_per_trigger).where(F.col("EFFDT") <= cutoff)
 
     def refresh(session: SparkSession) -> None:
-        if not path_exists(session, state_path):
-            return
-        current = read_keyed(session, state_path)
+        current = read_keyed(session, state_path, JOB_RECORD, ("EFFDT", "EFFSEQ"), keep_ties=True)
         counts = current.groupBy("DEPTID").agg(
             F.count_distinct(F.when(F.col("EMPL_STATUS") == "A", F.col("EMPLID"))).alias("headcount"))
         counts.write.mode("overwrite").parquet(result_path)

@@ -2,11 +2,9 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from staffline.jobs.changes import batch_bounds, upsert_batches
-from staffline.operators import merge
 from staffline.operators.merge import latest_rows, merge_batch, read_keyed
 from staffline.streaming import upserts
 
@@ -38,9 +36,9 @@ def test_batches_and_replays_do_not_change_the_result(spark, tmp_path):
     parts = [df.where(F.col("N") == 1), df.where(F.col("N") != 1), df.where(F.col("N").isNull())]
     for order, name in ((parts, "fwd"), (parts[::-1], "rev")):
         target = str(tmp_path / name)
-        for part in order + order[:1]:
-            merge_batch(spark, part, target, ["K"], ["T"], 4)
-        got = {r["K"]: (r["V"], r["N"], r["T"]) for r in read_keyed(spark, target).collect()}
+        for number, part in enumerate(order + order[:1]):
+            merge_batch(part, target, str(number % len(order)), ["K"], ["T"])
+        got = {r["K"]: (r["V"], r["N"], r["T"]) for r in read_keyed(spark, target, ["K"], ["T"]).collect()}
         assert got == want
 
 
@@ -49,38 +47,28 @@ def test_batch_upsert_resumes_after_the_last_merged_batch(spark, tmp_path):
     bounds = [(dt.datetime(2019, 1, 1), dt.datetime(2020, 6, 1), False),
               (dt.datetime(2020, 6, 1), dt.datetime(2022, 1, 1), True)]
     target = str(tmp_path / "t")
-    upsert_batches(spark, df, target, bounds[:1], buckets=2, key=("K",), order=("T",), column="T")
-    result = upsert_batches(spark, df, target, bounds, buckets=2, key=("K",), order=("T",), column="T")
+    upsert_batches(spark, df, target, bounds[:1], key=("K",), order=("T",), column="T")
+    result = upsert_batches(spark, df, target, bounds, key=("K",), order=("T",), column="T")
     assert {r["K"]: r["V"] for r in result.collect()} == {"a": "z", "b": None}
 
 
-def test_a_merge_that_stops_before_the_switch_changes_nothing(spark, tmp_path, monkeypatch):
-    df, target = _rows(spark), str(tmp_path / "t")
-    merge_batch(spark, df.where("K = 'b'"), target, ["K"], ["T"], 4)
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(merge, "_publish", stop)
-        merge_batch(spark, df, target, ["K"], ["T"], 4, label="all")
-    assert [r["K"] for r in read_keyed(spark, target).collect()] == ["b"]
-    merge_batch(spark, df, target, ["K"], ["T"], 4, label="all")
-    assert {r["K"]: (r["V"], r["N"], r["T"]) for r in read_keyed(spark, target).collect()} == _expected(df)
-
-
-def test_a_merge_that_stops_during_the_switch_leaves_only_a_draft(spark, tmp_path):
-    df, target = _rows(spark), tmp_path / "t"
-    merge_batch(spark, df.where("K = 'b'"), str(target), ["K"], ["T"], 4)
-    (target / "_manifests" / "draft-0").write_text('{"number": 2, "buck')
-    assert [r["K"] for r in read_keyed(spark, str(target)).collect()] == ["b"]
-    merge_batch(spark, df, str(target), ["K"], ["T"], 4)
-    assert read_keyed(spark, str(target)).count() == 3
+def test_a_batch_that_stopped_half_way_is_merged_again(spark, tmp_path):
+    df, target = _rows(spark).where("T IS NOT NULL"), tmp_path / "t"
+    bounds = [(dt.datetime(2019, 1, 1), dt.datetime(2022, 1, 1), True)]
+    merge = lambda: upsert_batches(spark, df, str(target), bounds, key=("K",), order=("T",), column="T")
+    whole = merge().collect()
+    (batch,) = target.iterdir()
+    (batch / "_SUCCESS").unlink()
+    assert sorted(merge().collect()) == sorted(whole)
+    files = len(list(batch.glob("*.parquet")))
+    merge()
+    assert len(list(batch.glob("*.parquet"))) == files  # a complete batch is skipped
 
 
 def test_feeds_with_an_empty_first_range_or_a_single_update_time(spark, tmp_path):
     df = _rows(spark).where("K IS NOT NULL").withColumn("T", F.lit(dt.datetime(2021, 1, 1)))
-    run = lambda bounds, name: upsert_batches(spark, df, str(tmp_path / name), bounds, buckets=2, key=("K",), order=("T",), column="T")
+    run = lambda bounds, name: upsert_batches(spark, df, str(tmp_path / name), bounds, key=("K",), order=("T",), column="T")
+    assert run([], "none").count() == 0
     assert run(batch_bounds(df, 4, "T"), "single").count() == 3
     empty = [(dt.datetime(2000, 1, 1), dt.datetime(2001, 1, 1), False)]
     assert run(empty, "late").count() == 0
@@ -91,11 +79,11 @@ def test_stream_restart_loses_and_duplicates_nothing(spark, tmp_path):
     df = _rows(spark).where(F.col("K").isNotNull())
     landing, checkpoint, target = str(tmp_path / "landing"), str(tmp_path / "cp"), str(tmp_path / "target")
     df.where(F.col("K") == "a").coalesce(1).write.mode("append").parquet(landing)
-    upserts.start_upsert(upserts.file_stream(spark, landing, df.schema), target, checkpoint, ["K"], ["T"],
-                         4).awaitTermination()
+    upserts.start_upsert(upserts.file_stream(spark, landing, df.schema), target, checkpoint, ["K"],
+                         ["T"]).awaitTermination()
     # More files arrive while the stream is stopped; the restart picks up only those.
     df.where(F.col("K") != "a").coalesce(1).write.mode("append").parquet(landing)
-    upserts.start_upsert(upserts.file_stream(spark, landing, df.schema), target, checkpoint, ["K"], ["T"],
-                         4).awaitTermination()
-    got = {r["K"]: (r["V"], r["N"], r["T"]) for r in read_keyed(spark, target).collect()}
+    upserts.start_upsert(upserts.file_stream(spark, landing, df.schema), target, checkpoint, ["K"],
+                         ["T"]).awaitTermination()
+    got = {r["K"]: (r["V"], r["N"], r["T"]) for r in read_keyed(spark, target, ["K"], ["T"]).collect()}
     assert got == _expected(df)
