@@ -12,12 +12,16 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from staffline.functions import dates
 from staffline.jobs.common import DEFAULT_AS_OF, DEFAULT_END_MONTH, DEFAULT_START_MONTH, load_roster
 from staffline.jobs.history import job_history_intervals
+from staffline.operators.dominance import with_greater_in_both
+from staffline.operators.effective import effective_as_of
 from staffline.operators.periods import by_month
 from staffline.operators.regression import adjusted_gap_by_group
 from staffline.plans.metric_views import COMPENSATION as MV
 from staffline.plans.metrics import Measure
+from staffline.sources.tables import read_table
 
 NURSE_FAMILIES = ("NRS", "NURS", "NURSING")
 
@@ -141,3 +145,57 @@ def payroll_by_month(intervals: DataFrame, start=DEFAULT_START_MONTH, end=DEFAUL
 def monthly_payroll_cost(spark: SparkSession, source_dir: str, start=DEFAULT_START_MONTH, end=DEFAULT_END_MONTH) -> DataFrame:
     """What each department's active jobs cost per month, from the dated job history."""
     return payroll_by_month(job_history_intervals(spark, source_dir), start, end)
+
+
+def overtaken_people(jobs: DataFrame, employment: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Active people whose colleagues in the same job were hired later and earn more, with how many do and the highest pay.
+
+    Only main jobs (record 0) with a rate and a hire date count.
+    """
+    rows = jobs.where("EMPL_RCD = 0").select("EMPLID", "EFFDT", "EFFSEQ", "EMPL_STATUS", "DEPTID", "JOBCODE", "ANNUAL_RT")
+    current = effective_as_of(rows, ["EMPLID"], dates.as_date(as_of)).where("EMPL_STATUS = 'A' AND JOBCODE IS NOT NULL AND ANNUAL_RT IS NOT NULL")
+    hired = employment.where("EMPL_RCD = 0 AND HIRE_DT IS NOT NULL").select("EMPLID", "HIRE_DT").distinct()
+    people = current.join(hired, "EMPLID").select("EMPLID", F.col("DEPTID").alias("department_id"), "JOBCODE", "HIRE_DT", "ANNUAL_RT")
+    return with_greater_in_both(people, ["JOBCODE"], "HIRE_DT", "ANNUAL_RT", "overtaken_by", "highest_pay").select(
+        *people.columns, "overtaken_by", "highest_pay")
+
+
+def pay_inversions(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """People who earn less than colleagues hired later into the same job, for pay reviews."""
+    return overtaken_people(read_table(spark, source_dir, "ps_job"), read_table(spark, source_dir, "ps_employment"), as_of)
+
+
+def cost_bridge(jobs: DataFrame, start, end) -> DataFrame:
+    """What changed each department's annual salary cost from ``start`` to ``end``: joiners, leavers, moves and pay changes.
+
+    A job without a rate costs nothing.  The opening cost and the changes add up to the closing cost exactly.
+    """
+    record = ["EMPLID", "EMPL_RCD"]
+    rows = jobs.select(*record, "EFFDT", "EFFSEQ", "EMPL_STATUS", "DEPTID", "ANNUAL_RT")
+
+    def live(day, name):
+        cost = F.coalesce("ANNUAL_RT", F.lit(0)).alias("cost")
+        return effective_as_of(rows, record, dates.as_date(day)).where("EMPL_STATUS = 'A'").select(*record, F.struct(F.col("DEPTID").alias("dept"), cost).alias(name))
+
+    both = live(start, "old").join(live(end, "new"), record, "full")
+    stayed = "old IS NOT NULL AND new IS NOT NULL AND old.dept <=> new.dept"
+    moved = "old IS NOT NULL AND new IS NOT NULL AND NOT old.dept <=> new.dept"
+    # The cost that a job adds to the department it was in, and to the one it is in now.
+    parts = {
+        "opening_cost": ("old.cost", "0"),
+        "joined_cost": ("0", "if(old IS NULL, new.cost, 0)"),
+        "left_cost": ("if(new IS NULL, old.cost, 0)", "0"),
+        "moved_in_cost": ("0", f"if({moved}, new.cost, 0)"),
+        "moved_out_cost": (f"if({moved}, old.cost, 0)", "0"),
+        "pay_change": ("0", f"if({stayed}, new.cost - old.cost, 0)"),
+        "closing_cost": ("0", "new.cost"),
+    }
+    side = lambda name, at: F.when(F.col(name).isNotNull(), F.struct(
+        F.col(f"{name}.dept").alias("department_id"), *(F.expr(sides[at]).cast("decimal(18,3)").alias(part) for part, sides in parts.items())))
+    sides = both.select(F.explode(F.array_compact(F.array(side("old", 0), side("new", 1)))).alias("s")).select("s.*")
+    return sides.groupBy("department_id").agg(*(F.sum(part).alias(part) for part in parts))
+
+
+def payroll_cost_bridge(spark: SparkSession, source_dir: str, start="2025-12-31", end=DEFAULT_AS_OF) -> DataFrame:
+    """How annual salary cost changed over a year, per department."""
+    return cost_bridge(read_table(spark, source_dir, "ps_job"), start, end)
