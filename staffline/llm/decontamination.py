@@ -20,7 +20,8 @@ from staffline.llm.common import WORD, broadcast_if_small, read_table, stored
 WINDOW_WORDS = 8
 
 # Document windows start at every fourth word, question windows at every word.
-# So any 11 words in a row that follow a question are found.
+# So any 11 words in a row that follow a question are found.  If a question has
+# too few windows to be met wherever it stands, document windows start at every word.
 STRIDE = 4
 
 # Of 8 words, this many must be plain words; a row of numbers is no template.
@@ -66,12 +67,12 @@ def _template(word: Column) -> Column:
             .when(word.isin(UNITS), F.lit("<unit>")).otherwise(word))
 
 
-def _windows(texts: DataFrame, key: str, stride: int) -> DataFrame:
+def _windows(texts: DataFrame, key: str, stride: int, length: int = WINDOW_WORDS) -> DataFrame:
     """``(key, at, window)``: the hash of each template window with enough plain words, and its first word's place."""
     templates = texts.select(key, F.transform("words", _template).alias("template"))
-    last = F.size("template") - WINDOW_WORDS
+    last = F.size("template") - length
     at = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(stride)))
-    part = lambda i: F.slice("template", i + 1, WINDOW_WORDS)
+    part = lambda i: F.slice("template", i + 1, length)
     windows = templates.select(key, F.explode(F.transform(at, lambda i: F.struct(i.alias("at"), part(i).alias("words")))).alias("w"))
     plain = F.size(F.filter("w.words", lambda w: ~w.startswith("<")))
     return windows.where(plain >= MIN_PLAIN_WORDS).select(key, "w.at", F.xxhash64("w.words").alias("window"))
@@ -84,7 +85,13 @@ def _copies(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     key = F.struct("doc_id", F.xxhash64("text").alias("hash"))
     texts = docs.select(key.alias("key"), _words(F.col("text")).alias("words"))
     known = _windows(items, "item_id", 1).withColumnRenamed("at", "item_at").distinct()
-    places = _windows(texts, "key", STRIDE).join(broadcast_if_small(known), "window")
+    rare = known.groupBy("item_id").agg(F.count_distinct(F.col("item_at") % STRIDE).alias("starts")).where(F.col("starts") < STRIDE)
+    places = _windows(texts, "key", STRIDE if rare.isEmpty() else 1).join(broadcast_if_small(known), "window")
+    # A question shorter than a window is a window of its own.
+    lengths = items.select(F.size("words").alias("n")).where(F.col("n").between(MIN_PLAIN_WORDS, WINDOW_WORDS - 1)).distinct()
+    for (n,) in lengths.collect():
+        short = _windows(items.where(F.size("words") == n), "item_id", 1, n).withColumnRenamed("at", "item_at").distinct()
+        places = places.union(_windows(texts, "key", 1, n).join(broadcast_if_small(short), "window"))
     places = stored(places.select("key.*", "item_id", (F.col("at") - F.col("item_at")).alias("offset")).distinct())
     found = docs.select("doc_id", "text", F.xxhash64("text").alias("hash")).alias("d").join(
         broadcast_if_small(places).alias("p"), (F.col("d.hash") == F.col("p.hash")) & F.col("d.doc_id").eqNullSafe(F.col("p.doc_id"))).select(
@@ -128,8 +135,8 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``agreement`` is the share of a question's template words found in place.  It is
     at least ``MIN_AGREEMENT`` unless ``MIN_WORDS`` words are unchanged; ``replaced`` is the number of placeholders with
     another value than in ``benchmark (item_id, text)``, 0 for a literal copy.
-    Each pair comes once, with its best place.  Questions of fewer than 8 words
-    and empty or missing texts match nothing.  Rows that share a ``doc_id`` count
+    Each pair comes once, with its best place.  Questions with fewer than 4 plain words
+    in a row of 8 and empty or missing texts match nothing; one of fewer than 8 words must be there as a whole.  Rows that share a ``doc_id`` count
     as one document, and so do rows without one.
     """
     best = _copies(docs, benchmark).groupBy("doc_id", "item_id").agg(
@@ -139,10 +146,11 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` without the documents that contain a question; of the rows without an id, only those that contain one go."""
-    unnamed = lambda text_hash: F.when(F.col("doc_id").isNull(), text_hash).alias("unnamed")
+    unnamed = lambda text_hash: F.when(F.col("doc_id").isNull(), text_hash).alias(mark)
+    mark = "_".join(["unnamed", *docs.columns])  # no column has this name
     leaks = broadcast_if_small(stored(_copies(docs, benchmark).select("doc_id", unnamed(F.col("hash"))).distinct())).alias("l")
-    rows = docs.withColumn("unnamed", unnamed(F.xxhash64("text"))).alias("d")
-    same = F.col("d.doc_id").eqNullSafe(F.col("l.doc_id")) & F.col("d.unnamed").eqNullSafe(F.col("l.unnamed"))
+    rows = docs.withColumn(mark, unnamed(F.xxhash64("text"))).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("l.doc_id")) & F.col(f"d.`{mark}`").eqNullSafe(F.col(f"l.`{mark}`"))
     return rows.join(leaks, same, "left_anti").select(*docs.columns)
 
 

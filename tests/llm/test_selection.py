@@ -124,6 +124,16 @@ def test_leaks_are_found_in_part_and_with_words_put_in_or_left_out(spark):
         (1, 1, 16, 0), (2, 2, 24, 0), (3, 2, 23, 0), (4, 1, 20, 0)}
 
 
+def test_short_questions_are_found_wherever_they_stand(spark):
+    items = {1: "which of these rivers flows past the old mill", 2: "name the longest river here", 3: "two words"}
+    padding = "some other words stand here before what was copied".split()
+    docs = [(10 * item + n, " ".join(padding[:n]) + f" {text} and then more follows") for item, text in items.items() for n in range(8)]
+    docs += [(100, "name the longest road here"), (101, None), (102, "")]
+    found = decontamination.contaminated_documents(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(10 * item + n, item) for item in (1, 2) for n in range(8)}
+
+
 def test_rows_without_an_id_go_only_if_they_contain_a_question(spark):
     item = " ".join(f"word{i}" for i in range(20))
     docs = spark.createDataFrame([(None, item), (None, "clean"), (None, None), (1, f"a {item}"), (1, "same id"), (2, "clean")], "doc_id long, text string")
@@ -142,6 +152,21 @@ def test_long_runs_take_no_longer_than_their_length(spark):
     assert time.monotonic() - start < 60
 
 
+def test_licences_are_found_where_a_text_only_names_them(spark):
+    named = {
+        "// SPDX-License-Identifier: MIT\n#include <stdio.h>": ["MIT"], "name: x\nLicense: Apache-2.0\nVersion: 3": ["Apache-2.0"],
+        "This project is licensed under the MIT License.": ["MIT"], "Licensed under the MIT License - see LICENSE": ["MIT"],
+        "The code is MIT licensed.": ["MIT"], "/* SPDX-License-Identifier: GPL-2.0+ */": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0-only"], "Released under the\nGNU General Public License, version 3.": ["GPL-3.0-only"],
+        "made available under the terms of the Eclipse Public License 2.0 which is at hand": ["EPL-2.0"], "License: CC0-1.0, data: CC-BY-4.0": ["CC0-1.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"], "License: 0BSD": ["0BSD"],
+        "It is not licensed under the MIT License.": [], "License: MITRE": [], "He has a license: to fish": [], "A MIT graduate": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(named)), "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in licenses.licenses_found(docs).collect()}
+    assert {text: found[i] for i, text in enumerate(named)} == named
+
+
 def test_licences_need_their_sentences_in_order(spark):
     grant, condition = licenses.SENTENCES["mit-grant"], licenses.SENTENCES["mit-condition"]
     docs = [(1, f"Some code.\n\n{grant}\n\n{condition} More."), (2, f"{condition} {grant}"), (3, "released under the  MIT license.\nAll rights reserved. x"),
