@@ -22,16 +22,11 @@ from staffline.llm.shingles import words_of
 
 REJECT_AT = 0.3
 
-# A word has a place of its own in the models if it makes up more than this share
-# of the words of either class.  So there are at most 2 * 20,000 such words.
-WORD_SHARE = 1 / 20_000
-
-# Likewise for pairs of such words: at most 2 * 500,000.
-PAIR_SHARE = 1 / 500_000
-
-# It must also differ between the classes beyond chance: by this much in a
-# log-likelihood ratio test, where 15 is about 1 in 10,000.  All other words are
-# alike to both models and share one place.
+# A word has a place of its own in the models if the texts that hold it differ
+# between the classes beyond chance: by this much in a log-likelihood ratio test,
+# where 15 is about 1 in 10,000.  A word that one text repeats counts once there.
+# All other words are alike to both models and share one place.  So the models
+# grow with the labelled texts, and no expression is too rare for them.
 MIN_EVIDENCE = 15.0
 
 DISCOUNT = 0.75
@@ -93,17 +88,19 @@ def _counted(docs: DataFrame, codes_of, schema: str = "toxic int, code long, n l
     return docs.select("toxic", "text").mapInArrow(count, schema).groupBy("toxic", "code").agg(F.sum("n").alias("n"))
 
 
+def _by_class(counts: DataFrame) -> DataFrame:
+    """``(code, ordinary, toxic)``: how often each code was counted in either class."""
+    return counts.groupBy("code").pivot("toxic", [0, 1]).agg(F.first("n")).na.fill(0).toDF("code", "ordinary", "toxic")
+
+
 def _vocabulary(docs: DataFrame) -> np.ndarray:
     """The sorted hashes of the words that have a place of their own."""
-    counts = stored(_counted(docs, lambda words: words).groupBy("code").pivot("toxic", [0, 1]).agg(F.first("n")).na.fill(0)
-                    .toDF("code", "ordinary", "toxic"))
+    counts = stored(_by_class(_counted(docs, np.unique)))
     totals = [float(n or 0) for n in counts.agg(F.sum("ordinary"), F.sum("toxic")).first()]
     rated = counts.withColumns({"all_ordinary": F.lit(totals[0]), "all_toxic": F.lit(totals[1])}).withColumn(
         "mean", F.expr("(ordinary + toxic) / (all_ordinary + all_toxic)"))
     evidence = F.expr("2 * (if(toxic > 0, toxic * ln(toxic / (all_toxic * mean)), 0) + if(ordinary > 0, ordinary * ln(ordinary / (all_ordinary * mean)), 0))")
-    frequent = (F.col("ordinary") > F.col("all_ordinary") * WORD_SHARE) | (F.col("toxic") > F.col("all_toxic") * WORD_SHARE)
-    kept = rated.where(frequent & (evidence > MIN_EVIDENCE)).select("code").toPandas()["code"]
-    return np.sort(kept.to_numpy(np.int64).view(np.uint64))
+    return np.sort(rated.where(evidence > MIN_EVIDENCE).select("code").toPandas()["code"].to_numpy(np.int64).view(np.uint64))
 
 
 def train(docs: DataFrame) -> Ratios:
@@ -112,25 +109,23 @@ def train(docs: DataFrame) -> Ratios:
     size = len(words) + 1
     blank = Ratios(words, np.empty(0, np.int64), np.empty(0), np.zeros(size), np.zeros(size))
 
-    def pairs(hashes: np.ndarray) -> np.ndarray:
+    def pair_codes(hashes: np.ndarray) -> np.ndarray:
         ids = np.append(len(words), blank.number(hashes)) if len(hashes) else np.empty(0, np.int64)
         return (ids[:-1] * size + ids[1:]).astype(np.uint64)
 
-    counts = stored(_counted(docs, pairs).withColumns({"first": F.expr(f"code div {size}"), "second": F.expr(f"code % {size}")}))
+    counts = stored(_counted(docs, pair_codes).withColumns({"first": F.expr(f"code div {size}"), "second": F.expr(f"code % {size}")}))
     after = counts.groupBy("toxic", "first").agg(F.sum("n").alias("n"), F.count("*").alias("kinds")).toPandas()
     single = counts.groupBy("toxic", "second").agg(F.sum("n").alias("n")).toPandas()
     follows = counts.groupBy("second").agg(F.countDistinct("first").alias("kinds")).toPandas()
     total = single.groupby("toxic")["n"].sum()
     if set(total.index) != {0, 1}:
         return blank  # nothing to compare
-    least = F.when(F.col("toxic") == 1, F.lit(int(total[1]))).otherwise(F.lit(int(total[0]))) * PAIR_SHARE
-    kept = counts.where(F.col("n") > least).select("code").distinct()
-    frequent = counts.join(broadcast_if_small(kept), "code").select("toxic", "code", "n").toPandas()
+    pairs = _by_class(counts).toPandas().sort_values("code")
 
     shared = np.full(size, 1.0)
     shared[follows["second"]] += follows["kinds"]
     shared /= shared.sum()
-    codes = np.sort(frequent["code"].unique())
+    codes = pairs["code"].to_numpy(np.int64)
     logs, unigram, backoff = [], [], []
     for label in (0, 1):
         own = single[single["toxic"] == label]
@@ -141,9 +136,7 @@ def train(docs: DataFrame) -> Ratios:
         seen, kinds = np.zeros(size), np.zeros(size)
         seen[own["first"]], kinds[own["first"]] = own["n"], own["kinds"]
         weight = np.where(seen > 0, DISCOUNT * kinds / np.maximum(seen, 1), 1.0)
-        own = frequent[frequent["toxic"] == label]
-        n = np.zeros(len(codes))
-        n[np.searchsorted(codes, own["code"])] = own["n"]
+        n = pairs[("ordinary", "toxic")[label]].to_numpy(float)
         first, second = codes // size, codes % size
         logs.append(np.log(np.maximum(n - DISCOUNT, 0) / np.maximum(seen[first], 1) + weight[first] * probability[second]))
         unigram.append(np.log(probability))

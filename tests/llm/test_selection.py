@@ -98,6 +98,17 @@ def test_toxic_words_are_learnt_and_held_out_rows_are_not_needed(spark):
     assert nothing.count() == 1_203
 
 
+def test_a_rare_word_counts_if_only_toxic_texts_hold_it(spark):
+    # Texts made up for the test: 1,000 words each, all alike but for one word in 20 of the 500 toxic ones.
+    filler = [" ".join(f"w{(i * 7 + j * j) % 997}" for j in range(1000)) for i in range(500)]
+    rows = [(text + (" grelbin" if toxic and i < 20 else ""), toxic) for toxic in (0, 1) for i, text in enumerate(filler)]
+    model = toxicity.train(spark.createDataFrame(rows, "text string, toxic int"))
+    docs = spark.createDataFrame([(1, "w1 w2 w3"), (2, "w1 grelbin w3"), (3, None)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in toxicity.toxicity_scores(docs, model).collect()}
+    assert scores[2] > scores[1] + 0.1
+    assert toxicity.toxicity_scores(docs.limit(0), model).count() == 0
+
+
 def test_leaks_are_found_with_other_numbers_and_names_if_consistent(spark):
     item = "Yesterday Tom bought 12 apples at the old market and then Tom gave 5 of them to his sister Ann before lunch"
     other = item.replace("Tom", "Bob").replace("12", "31").replace("Ann", "Eve")
