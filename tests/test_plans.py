@@ -1,6 +1,9 @@
 """Physical plans stay JVM-side, broadcast only the lookups, and push filters to the scan."""
 
 from staffline.jobs import history, training, workforce
+from staffline.operators.joins import broadcast_bounded_sides
+from staffline.plans.roster import roster_snapshots
+from tests.builders import Extracts
 
 
 def _plan(df) -> str:
@@ -50,3 +53,27 @@ def test_global_percentile_and_dedup_counts_need_no_cartesian_join(spark, small_
             assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _two_people(spark, folder):
+    """Extracts as files, whose sizes the plan goes by."""
+    extracts = Extracts()
+    extracts.person("1")
+    extracts.person("2", hire="2026-02-10")
+    tables = extracts.frames(spark)
+    for name, table in tables.items():
+        table.coalesce(1).write.parquet(f"{folder}/{name}")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+
+
+def test_snapshots_never_broadcast_people_tables_however_small_they_look(spark, tmp_path):
+    plan = _plan(roster_snapshots(_two_people(spark, tmp_path), ["2026-01-31", "2026-02-28"]))
+    assert "BroadcastHashJoin [EMPLID" not in plan and plan.count("BroadcastHashJoin") == 3
+
+
+def test_a_lookup_beyond_the_bound_is_not_broadcast(spark, tmp_path):
+    tables = _two_people(spark, tmp_path)
+    dept = tables["ps_dept_tbl"].select("DEPTID", "DESCR")
+    for bound, broadcast in ((1, True), (0, False)):
+        side = broadcast_bounded_sides({"dept": (dept, dept)}, bound)["dept"]
+        assert ("BroadcastHashJoin" in _plan(tables["ps_job"].join(side, "DEPTID", "left"))) == broadcast
