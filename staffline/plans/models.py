@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from staffline.operators.effective import effective_on_dates
+from staffline.operators.joins import never_broadcast
 from staffline.operators.merge import latest_rows
 
 JOB_RECORD = ("EMPLID", "EMPL_RCD")
@@ -83,8 +84,9 @@ def attrition_examples(job: DataFrame, employment: DataFrame, person: DataFrame,
     emp = employment.where(F.col("EMPL_RCD") == 0).groupBy("EMPLID").agg(
         F.min("HIRE_DT").alias("HIRE_DT"), F.max("TERMINATION_DT").alias("TERMINATION_DT"))
     born = person.select("EMPLID", "BIRTHDATE").dropDuplicates(["EMPLID"])
-    rows = (active.join(emp, "EMPLID", "left").join(born, "EMPLID", "left")
-            .join(moves, ["EMPLID", "snapshot"], "left").join(learning, ["EMPLID", "snapshot"], "left"))
+    rows = (active.join(never_broadcast(emp), "EMPLID", "left").join(never_broadcast(born), "EMPLID", "left")
+            .join(never_broadcast(moves), ["EMPLID", "snapshot"], "left")
+            .join(never_broadcast(learning), ["EMPLID", "snapshot"], "left"))
     z = F.lit(0.0)
     pay = F.col("ANNUAL_RT").cast("double")
     return rows.select(
@@ -141,8 +143,9 @@ def no_show_examples(training: DataFrame, job: DataFrame) -> DataFrame:
     learner_at = _as_of_month(learner_months, learner, "EMPLID", "learner")
     course_at = _as_of_month(course_months, course, "COURSE", "course")
     status = _status_by_month(job, rows.select("EMPLID", "month").dropDuplicates())
-    feats = (rows.join(learner_at, ["EMPLID", "month"], "left").join(course_at, ["COURSE", "month"], "left")
-             .join(status, ["EMPLID", "month"], "left"))
+    feats = (rows.join(never_broadcast(learner_at), ["EMPLID", "month"], "left")
+             .join(course_at, ["COURSE", "month"], "left")
+             .join(never_broadcast(status), ["EMPLID", "month"], "left"))
     z = F.lit(0.0)
     return feats.select(
         "EMPLID", "COURSE", "COURSE_START_DT", "SESSION_NBR", "ATTENDANCE", "no_show",

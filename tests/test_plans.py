@@ -1,7 +1,10 @@
 """Physical plans stay JVM-side, broadcast only the lookups, and push filters to the scan."""
 
+import datetime as dt
+
 from staffline.jobs import history, training, workforce
 from staffline.operators.joins import broadcast_bounded_sides
+from staffline.plans.models import no_show_examples
 from staffline.plans.roster import roster_snapshots
 from tests.builders import Extracts
 
@@ -60,6 +63,7 @@ def _two_people(spark, folder):
     extracts = Extracts()
     extracts.person("1")
     extracts.person("2", hire="2026-02-10")
+    extracts.add("ps_training", EMPLID="1", COURSE="C1", COURSE_START_DT=dt.date(2026, 3, 1), ATTENDANCE="C")
     tables = extracts.frames(spark)
     for name, table in tables.items():
         table.coalesce(1).write.parquet(f"{folder}/{name}")
@@ -71,6 +75,12 @@ def test_snapshots_never_broadcast_people_tables_however_small_they_look(spark,
     assert "BroadcastHashJoin [EMPLID" not in plan and plan.count("BroadcastHashJoin") == 3
 
 
+def test_no_show_examples_never_broadcast_people_tables(spark, tmp_path):
+    tables = _two_people(spark, tmp_path)
+    plan = _plan(no_show_examples(tables["ps_training"], tables["ps_job"]))
+    assert "BroadcastHashJoin [EMPLID" not in plan and plan.count("SortMergeJoin [EMPLID") == 2
+
+
 def test_a_lookup_beyond_the_bound_is_not_broadcast(spark, tmp_path):
     tables = _two_people(spark, tmp_path)
     dept = tables["ps_dept_tbl"].select("DEPTID", "DESCR")
