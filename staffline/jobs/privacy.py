@@ -55,12 +55,14 @@ def erase_people(tables: dict[str, DataFrame], people: DataFrame, target: str) -
         reports.append(marked.agg(
             F.count("*").alias("rows_in"), F.count_if("__erased").alias("rows_erased"), F.count_distinct(F.when(F.col("__erased"), person)).alias("people_erased"),
             F.count_if("__cleared").alias("references_cleared")).select(F.lit(name).alias("table_name"), "*"))
-    rows_out = [spark.read.parquet(f"{target}/{name}.parquet").agg(F.count("*").alias("rows_out")) for name in tables]
+    figures = ("rows_in", "rows_erased", "people_erased", "references_cleared", "rows_out")
+    rows_out = [spark.read.parquet(f"{target}/{name}.parquet").agg(F.count("*").alias("rows_out")).select(F.lit(name).alias("table_name"), "*")
+                for name in tables]
     report = None
-    for part, out in zip(reports, rows_out, strict=True):
-        row = part.join(F.broadcast(out))  # one row each
+    for part in reports + rows_out:
+        row = part.select("table_name", *(F.col(c) if c in part.columns else F.lit(0).cast("long").alias(c) for c in figures))
         report = row if report is None else report.union(row)
-    return report
+    return report.groupBy("table_name").agg(*(F.sum(c).alias(c) for c in figures))
 
 
 def erase_expired_people(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, years: int = DEFAULT_RETENTION_YEARS,
