@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from staffline.functions import dates
 from staffline.jobs.common import DEFAULT_AS_OF, DEFAULT_END_MONTH, DEFAULT_START_MONTH, load_roster
 from staffline.operators.effective import effective_as_of, effective_on_dates, validity_intervals
+from staffline.operators.joins import tasks_for
 from staffline.operators.periods import current_while_known
 from staffline.plans import history as plans
 from staffline.plans.roster import roster_snapshots
@@ -27,6 +28,12 @@ JOB_COLUMNS = ("EMPLID", "EMPL_RCD", "EFFDT", "EFFSEQ", "EMPL_STATUS", "ACTION",
 DEFAULT_CHANGE_FROM = "2025-12-31"
 
 
+def job_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All job rows, with each person's in one partition."""
+    job = read_table(spark, source_dir, "ps_job")
+    return job.repartition(tasks_for(job), "EMPLID")
+
+
 def current_rows(job: DataFrame, as_of) -> DataFrame:
     """Per job record, the rows with the greatest (EFFDT, EFFSEQ) on or before ``as_of``."""
     return effective_as_of(job, plans.JOB_KEY, dates.as_date(as_of))
@@ -34,12 +41,12 @@ def current_rows(job: DataFrame, as_of) -> DataFrame:
 
 def current_job_rows(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The job row in effect at ``as_of`` for every job record (future-dated rows ignored)."""
-    return current_rows(read_table(spark, source_dir, "ps_job"), as_of).select(*JOB_COLUMNS)
+    return current_rows(job_history(spark, source_dir), as_of).select(*JOB_COLUMNS)
 
 
 def job_history_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Effective-dated job rows as non-overlapping validity intervals per job record."""
-    job = read_table(spark, source_dir, "ps_job")
+    job = job_history(spark, source_dir)
     keyed = job.where(F.col("EMPLID").isNotNull() & F.col("EMPL_RCD").isNotNull()
                       & F.col("EFFDT").isNotNull() & F.col("EFFSEQ").isNotNull())
     return validity_intervals(keyed, plans.JOB_KEY).select(
@@ -49,13 +56,13 @@ def job_history_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
 def roster_changes_between_dates(spark: SparkSession, source_dir: str, d1=DEFAULT_CHANGE_FROM,
                                  d2=DEFAULT_AS_OF) -> DataFrame:
     """How each job record's state differs between ``d1`` and ``d2`` (new, gone, status, transfer, job, pay)."""
-    job = read_table(spark, source_dir, "ps_job")
+    job = job_history(spark, source_dir)
     return plans.record_changes(current_rows(job, d1), current_rows(job, d2))
 
 
 def department_transfer_flows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Moves between departments per year of the move, with the people moving."""
-    moves = plans.department_moves(read_table(spark, source_dir, "ps_job"))
+    moves = plans.department_moves(job_history(spark, source_dir))
     return (moves.groupBy(F.year("EFFDT").cast("int").alias("year"), "from_deptid", F.col("DEPTID").alias("to_deptid"))
             .agg(F.count(F.lit(1)).alias("moves"), F.count_distinct("EMPLID").alias("employees")))
 
@@ -69,7 +76,7 @@ def promotion_rate_by_department(spark: SparkSession, source_dir: str) -> DataFr
     summed per (year, department), so a NULL department is a group like any
     other and no join is needed.
     """
-    job = read_table(spark, source_dir, "ps_job").dropDuplicates()
+    job = job_history(spark, source_dir).dropDuplicates()
     span = job.agg(F.min("EFFDT").alias("lo"), F.max("EFFDT").alias("hi")).first()
     if span["lo"] is None:
         return spark.createDataFrame([], "year int, DEPTID string, promotions bigint, base bigint, promotion_rate double")
@@ -219,4 +226,4 @@ def restated_headcount(job: DataFrame, start=DEFAULT_START_MONTH, end=DEFAULT_EN
 
 def headcount_restatement(spark: SparkSession, source_dir: str, start=DEFAULT_START_MONTH, end=DEFAULT_END_MONTH) -> DataFrame:
     """How late entries changed each month-end headcount after it was first reported."""
-    return restated_headcount(read_table(spark, source_dir, "ps_job"), start, end)
+    return restated_headcount(job_history(spark, source_dir), start, end)

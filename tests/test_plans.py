@@ -3,9 +3,12 @@
 import datetime as dt
 
 from staffline.jobs import history, training, workforce
+from staffline.operators import joins
 from staffline.operators.joins import broadcast_bounded_sides
+from staffline.operators.merge import latest_rows
 from staffline.plans.models import no_show_examples
-from staffline.plans.roster import roster_snapshots
+from staffline.plans.roster import employee_roster, roster_snapshots
+from staffline.plans.view_sql import dataset_sql, roster_sql
 from tests.builders import Extracts
 
 
@@ -87,3 +90,10 @@ def test_a_lookup_beyond_the_bound_is_not_broadcast(spark, tmp_path):
     for bound, broadcast in ((1, True), (0, False)):
         side = broadcast_bounded_sides({"dept": (dept, dept)}, bound)["dept"]
         assert ("BroadcastHashJoin" in _plan(tables["ps_job"].join(side, "DEPTID", "left"))) == broadcast
+
+
+def test_the_job_history_is_spread_by_its_rows(spark, tmp_path, monkeypatch):
+    _two_people(spark, tmp_path)["ps_job"].write.parquet(f"{tmp_path}/extracts/ps_job.parquet")
+    monkeypatch.setattr(joins, "TASK_ROWS", 1)
+    plan = _plan(history.job_history_intervals(spark, f"{tmp_path}/extracts"))
+    assert plan.count("Exchange hashpartitioning(EMPLID") == 1 and ", 3), REPARTITION_BY_NUM" in plan
