@@ -97,3 +97,12 @@ def test_the_job_history_is_spread_by_its_rows(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(joins, "TASK_ROWS", 1)
     plan = _plan(history.job_history_intervals(spark, f"{tmp_path}/extracts"))
     assert plan.count("Exchange hashpartitioning(EMPLID") == 1 and ", 3), REPARTITION_BY_NUM" in plan
+
+
+def test_the_roster_spreads_each_table_of_people_by_the_job_rows(spark, tmp_path, monkeypatch):
+    tables = _two_people(spark, tmp_path)
+    monkeypatch.setattr("staffline.plans.roster.tasks_for", lambda table: 11)
+    plan = _plan(employee_roster(tables, "2026-12-31", history="as_of"))
+    # Neither windows nor joins shuffle them again.
+    assert plan.count(", 11), REPARTITION_BY_NUM") >= 5
+    assert not [line for line in plan.splitlines() if "hashpartitioning(EMPLID" in line and "ENSURE_REQUIREMENTS" in line]
