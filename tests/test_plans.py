@@ -106,3 +106,9 @@ def test_the_roster_spreads_each_table_of_people_by_the_job_rows(spark, tmp_path
     # Neither windows nor joins shuffle them again.
     assert plan.count(", 11), REPARTITION_BY_NUM") >= 5
     assert not [line for line in plan.splitlines() if "hashpartitioning(EMPLID" in line and "ENSURE_REQUIREMENTS" in line]
+
+
+def test_a_join_by_person_never_broadcasts_the_people(spark, tmp_path):
+    tables = _two_people(spark, tmp_path)
+    plan = _plan(joins.skew_split_join(tables["ps_training"], tables["ps_job"].select("EMPLID", "DEPTID"), "EMPLID"))
+    assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "Inner" in line]
