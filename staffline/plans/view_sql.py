@@ -31,13 +31,18 @@ ROSTER_JOINS = {
 DATASET_TABLES = {"benefits_summary": "ps_health_benefit", "leave_balances": "ps_leave_accrual", "training_compliance": "ps_training"}
 
 
+# These tables grow with the workforce.  Spark would broadcast them while they look small, which takes much of the driver's memory.
+PEOPLE_TABLES = tuple(name for name, (_, _, keys, _) in ROSTER_JOINS.items() if keys.startswith("EMPLID"))
+
+
 def roster_sql(tables: Mapping[str, str], as_of: str | dt.date | None = None, rules: Rules = DEFAULT_RULES) -> str:
     """The roster; ``as_of=None`` measures age and tenure on the day of each query."""
     measured, projection = roster_projection(date_sql(as_of), rules, False, "ps_divers_ethnic" in tables, "ps_email_addresses" in tables)
     joins = "\n".join(f"{how} (SELECT {columns} FROM {tables[name]} WHERE {where}) AS {name} USING ({keys})"
                       for name, (columns, where, keys, how) in ROSTER_JOINS.items() if name in tables)
+    people = ", ".join(name for name in PEOPLE_TABLES if name in tables)
     job = f"(SELECT {', '.join(JOB_COLUMNS)} FROM {tables['ps_job']} WHERE EFFSEQ = 0) AS ps_job"
-    return f"SELECT {', '.join(projection)} FROM (\nSELECT *, {', '.join(measured)} FROM {job}\n{joins})"
+    return f"SELECT {', '.join(projection)} FROM (\nSELECT /*+ MERGE({people}) */ *, {', '.join(measured)} FROM {job}\n{joins})"
 
 
 def dataset_sql(name: str, table: str, roster: str, rules: Rules = DEFAULT_RULES) -> str:
@@ -48,5 +53,5 @@ def dataset_sql(name: str, table: str, roster: str, rules: Rules = DEFAULT_RULES
         "training_compliance": (", CLINICAL_FLAG", "true", training_projection()),
     }[name]
     active = "EMPL_STATUS = 'A'" if name == "leave_balances" else "true"
-    return (f"SELECT {', '.join(projection)} FROM (SELECT * FROM {table} WHERE {where}) AS records\n"
+    return (f"SELECT /*+ MERGE(people) */ {', '.join(projection)} FROM (SELECT * FROM {table} WHERE {where}) AS records\n"
             f"JOIN (SELECT {', '.join(ROSTER_CONTEXT)}{people} FROM {roster} WHERE {active}) AS people USING (EMPLID)")

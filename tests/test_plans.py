@@ -112,3 +112,11 @@ def test_a_join_by_person_never_broadcasts_the_people(spark, tmp_path):
     tables = _two_people(spark, tmp_path)
     plan = _plan(joins.skew_split_join(tables["ps_training"], tables["ps_job"].select("EMPLID", "DEPTID"), "EMPLID"))
     assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "Inner" in line]
+
+
+def test_views_never_broadcast_people_tables_however_small_they_look(spark, tmp_path):
+    paths = {name: f"parquet.`{tmp_path}/{name}`" for name in _two_people(spark, tmp_path)}
+    roster = roster_sql(paths, "2026-12-31")
+    assert "BroadcastHashJoin [EMPLID" not in _plan(spark.sql(roster))
+    records = dataset_sql("training_compliance", paths["ps_training"], f"({roster})")
+    assert "BroadcastHashJoin [EMPLID" not in _plan(spark.sql(records))
