@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from staffline.operators.joins import tasks_for
+
 
 def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str], keep_ties: bool = False) -> DataFrame:
     """Per key, the winning row.
@@ -22,8 +24,11 @@ def latest_rows(df: DataFrame, key: Sequence[str], order: Sequence[str], keep_ti
     aggregation of a struct, so it combines partially before the shuffle and a
     hot key never gathers its rows in one task.  With ``keep_ties`` every
     distinct row tied on the greatest ``order`` is kept.
+
+    Both ways sort the rows they get, so these are first spread over enough tasks.
     """
     key = list(key)
+    df = df.repartition(tasks_for(df), *(key if keep_ties else df.columns))
     if keep_ties:
         window = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
         return (df.withColumn("__rank", F.rank().over(window)).where(F.col("__rank") == 1)

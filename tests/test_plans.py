@@ -120,3 +120,11 @@ def test_views_never_broadcast_people_tables_however_small_they_look(spark, tmp_
     assert "BroadcastHashJoin [EMPLID" not in _plan(spark.sql(roster))
     records = dataset_sql("training_compliance", paths["ps_training"], f"({roster})")
     assert "BroadcastHashJoin [EMPLID" not in _plan(spark.sql(records))
+
+
+def test_an_upsert_spreads_a_large_batch_before_it_sorts(spark, monkeypatch):
+    monkeypatch.setattr(joins, "TASK_ROWS", 2)
+    batch = spark.createDataFrame([("1", 1, "a"), ("1", 2, "b"), ("2", 1, "c"), ("2", 1, "d")], "k string, at int, v string")
+    latest = latest_rows(batch, ["k"], ["at"])
+    assert ", 3), REPARTITION_BY_NUM" in _plan(latest)
+    assert sorted(map(tuple, latest.collect())) == [("1", 2, "b"), ("2", 1, "d")]
