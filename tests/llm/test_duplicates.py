@@ -9,7 +9,8 @@ import pytest
 from staffline.llm.components import components
 from staffline.llm.jaccard_join import index_entries, near_duplicate_classes
 from staffline.llm.line_dedup import PerfectHash, drop_repeated_lines
-from staffline.llm.paragraph_dedup import repeated_paragraphs, repeats
+from staffline.llm.paragraph_dedup import _pieces, repeated_paragraphs, repeats
+from staffline.llm.shingle_sets import set_key
 from staffline.llm.shingles import mix, shingle_sets
 
 DOCS = "doc_id long, text string, n_lines string"
@@ -113,6 +114,16 @@ def test_passages_are_found_within_longer_paragraphs_and_over_short_lines(spark)
     assert {r.kept_doc_id for r in found if r.doc_id in (2, 4) and r.removed} == {1, 3}
 
 
+def test_pieces_of_texts_read_together_have_the_keys_of_their_own_words():
+    rng = random.Random(11)
+    texts = ["", "\none two\n\nthree", None, "same " * 40, " ".join(words(rng, 200)), "\n", f"{' '.join(words(rng, 30))}\n{'a b ' * 9}"]
+    (pieces, keys, _, _), = _pieces(texts, 2, passages=True)
+    cut = [" ".join((texts[t] or "").split()[i : i + n]) for t, i, n in zip(pieces.text, pieces.first_word, pieces.n_words, strict=True)]
+    assert keys.tolist() == [set_key(shingles) for shingles in shingle_sets(cut)]
+    lines = [(t, k, line) for t, text in enumerate(texts) for k, line in enumerate((text or "").split("\n")) if len(line.split()) > 1]
+    assert [(t, k, c) for t, k, c in zip(pieces.text, pieces.paragraph, cut, strict=True) if k >= 0] == [(t, k, " ".join(line.split())) for t, k, line in lines]
+
+
 def test_lines_stay_in_the_smallest_document_only(spark):
     docs = [(2, "A shared line\nown line two\n a SHARED line\t", "x"), (1, "a shared line\na shared line\nshort", "x"), (3, "short\n\n", None),
             (None, "a shared line\nonly without id", "x"), (4, None, "x"), (5, "", "x")]
