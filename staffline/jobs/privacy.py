@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,37 +34,50 @@ def expired_people(jobs: DataFrame, as_of=DEFAULT_AS_OF, years: int = DEFAULT_RE
     return last.where("EMPLID IS NOT NULL").groupBy("EMPLID").agg(F.bool_or("last.stays").alias("stays")).where("NOT stays").select("EMPLID")
 
 
+def _clear_references(rows: DataFrame, column: str, gone: DataFrame) -> DataFrame:
+    """``rows`` with a blank in place of each reference to the people of ``gone (EMPLID)``."""
+    named = broadcast_if_bounded(gone.select(F.col("EMPLID").alias(column), F.lit(True).alias("__gone")))
+    return rows.join(named, column, "left").withColumn(column, F.when(F.col("__gone"), F.lit(" ")).otherwise(F.col(column)))
+
+
 def erase_people(tables: dict[str, DataFrame], people: DataFrame, target: str) -> DataFrame:
     """Write each table anew below ``target`` without the rows of ``people (EMPLID)``, and report per table what went.
 
-    In rows that stay, references to these people become a blank.
+    In rows that stay, references to these people become a blank.  Whole rows are shuffled once at most, by their person;
+    references and figures are found on the ids alone.
     """
     spark = people.sparkSession
-    gone = broadcast_if_bounded(materialize(people))
-    reports = []
+    gone = materialize(people.distinct())
+    by_person = broadcast_if_bounded(gone)
+    figures = []
     for name, table in tables.items():
-        marked = table.withColumns({"__erased": F.lit(False), "__cleared": F.lit(False)})
-        if "EMPLID" in table.columns:
-            marked = marked.drop("__erased").join(gone.withColumn("__erased", F.lit(True)), "EMPLID", "left").fillna(False, ["__erased"])
-        reference = REFERENCES.get(name)
+        reference, owner = REFERENCES.get(name), [c for c in ("EMPLID",) if c in table.columns]
+        rows = table.join(by_person, "EMPLID", "left_anti") if owner else table
         if reference in table.columns:
-            named = gone.select(F.col("EMPLID").alias(reference), F.lit(True).alias("__cleared"))
-            marked = marked.drop("__cleared").join(named, reference, "left").fillna(False, ["__cleared"])
-            marked = marked.withColumn("__cleared", F.col("__cleared") & ~F.col("__erased"))
-            marked = marked.withColumn(reference, F.when(F.col("__cleared"), F.lit(" ")).otherwise(F.col(reference)))
-        marked.where("NOT __erased").select(*table.columns).write.parquet(f"{target}/{name}.parquet")
-        person = F.col("EMPLID") if "EMPLID" in table.columns else F.lit(None)
-        reports.append(marked.agg(
-            F.count("*").alias("rows_in"), F.count_if("__erased").alias("rows_erased"), F.count_distinct(F.when(F.col("__erased"), person)).alias("people_erased"),
-            F.count_if("__cleared").alias("references_cleared")).select(F.lit(name).alias("table_name"), "*"))
-    figures = ("rows_in", "rows_erased", "people_erased", "references_cleared", "rows_out")
-    rows_out = [spark.read.parquet(f"{target}/{name}.parquet").agg(F.count("*").alias("rows_out")).select(F.lit(name).alias("table_name"), "*")
-                for name in tables]
-    report = None
-    for part in reports + rows_out:
-        row = part.select("table_name", *(F.col(c) if c in part.columns else F.lit(0).cast("long").alias(c) for c in figures))
-        report = row if report is None else report.union(row)
-    return report.groupBy("table_name").agg(*(F.sum(c).alias(c) for c in figures))
+            named = table.groupBy(*owner, reference).agg(F.count("*").alias("rows")).join(
+                broadcast_if_bounded(gone.select(F.col("EMPLID").alias(reference))), reference, "left_semi")
+            named = materialize(named.join(by_person, "EMPLID", "left_anti") if owner else named)
+            figures.append(named.agg(F.sum("rows").alias("references_cleared")).withColumn("table_name", F.lit(name)))
+            if owner:
+                led = named.where("EMPLID IS NOT NULL").groupBy("EMPLID").agg(F.collect_list(reference).alias("__gone"))
+                known = rows.where("EMPLID IS NOT NULL").join(broadcast_if_bounded(materialize(led)), "EMPLID", "left").withColumn(
+                    reference, F.when(F.array_contains("__gone", F.col(reference)), F.lit(" ")).otherwise(F.col(reference)))
+                unknown = _clear_references(table.where("EMPLID IS NULL"), reference, gone)
+                rows = known.select(*table.columns).union(unknown.select(*table.columns))
+            else:
+                rows = _clear_references(rows, reference, gone)
+        rows.select(*table.columns).write.parquet(f"{target}/{name}.parquet")
+        figures.append(table.agg(F.count("*").alias("rows_in")).withColumn("table_name", F.lit(name)))
+        figures.append(spark.read.parquet(f"{target}/{name}.parquet").agg(F.count("*").alias("rows_out")).withColumn("table_name", F.lit(name)))
+        if owner:
+            erased = table.select("EMPLID").distinct().join(by_person, "EMPLID", "left_semi")
+            figures.append(erased.agg(F.count("*").alias("people_erased")).withColumn("table_name", F.lit(name)))
+    names = ("rows_in", "people_erased", "references_cleared", "rows_out")
+    report = reduce(DataFrame.union, (
+        part.select("table_name", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) if c in part.columns else F.lit(0).cast("long").alias(c) for c in names))
+        for part in figures))
+    return report.groupBy("table_name").agg(*(F.sum(c).alias(c) for c in names)).select(
+        "table_name", "rows_in", (F.col("rows_in") - F.col("rows_out")).alias("rows_erased"), "people_erased", "references_cleared", "rows_out")
 
 
 def erase_expired_people(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, years: int = DEFAULT_RETENTION_YEARS,

@@ -32,6 +32,16 @@ def test_expired_people_leave_every_table_and_no_reference_stays(spark, tmp_path
     assert all(r.rows_erased == r.references_cleared == 0 and r.rows_in == r.rows_out for r in again)
 
 
+def test_references_go_in_rows_without_a_person(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(privacy, "broadcast_if_bounded", lambda side: side.hint("merge"))  # as for a list too long to broadcast
+    rows = [("A", "OLD", 1), ("A", "B", 2), ("A", "OLD", 1), (None, "OLD", 3), (None, None, 4), ("OLD", "OLD", 5), ("B", None, 6)]
+    jobs = spark.createDataFrame(rows, "EMPLID string, SUPERVISOR_ID string, n int")
+    report = privacy.erase_people({"ps_job": jobs}, spark.createDataFrame([("OLD",), ("OLD",)], "EMPLID string"), str(tmp_path / "out"))
+    assert [tuple(r) for r in report.collect()] == [("ps_job", 7, 1, 1, 3, 6)]
+    kept = spark.read.parquet(str(tmp_path / "out" / "ps_job.parquet")).collect()
+    assert sorted(map(tuple, kept), key=lambda r: (r[2], str(r))) == [("A", " ", 1), ("A", " ", 1), ("A", "B", 2), (None, " ", 3), (None, None, 4), ("B", None, 6)]
+
+
 def test_small_groups_give_up_detail_until_they_are_large_enough(spark):
     rows = ([("D1", "NRS", "25-34", "White", "Female", 10)] * 2 + [("D2", "NRS", "25-34", "White", "Female", 20), ("D3", "NRS", "25-34", "White", "Female", None)]
             + [(None, "ADM", "55+", "Asian", "Male", 40), ("D1", "IT", "35-44", "Asian", "Male", 60)] + [("D9", "X", "55+", "White", None, 1)])
