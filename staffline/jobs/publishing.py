@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,15 +72,16 @@ def store_curated(spark: SparkSession, sources: dict[str, DataFrame], as_of=DEFA
     """Overwrite one table per curated dataset in ``target_schema``; return their names.
 
     The roster table is written first and the other datasets are built from
-    it, so the roster joins run once.
+    it, so the roster joins run once.  The others are written at the same
+    time: one's last tasks leave cores that the next can use.
     """
     _schema_ready(spark, target_schema)
     roster_table = f"{target_schema}.employee_roster"
     write_table(employee_roster(sources, as_of, rules=rules), roster_table)
     datasets = curated_datasets(sources, spark.table(roster_table), rules)
-    for name, df in datasets.items():
-        if name != "employee_roster":
-            write_table(df, f"{target_schema}.{name}")
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(lambda name: write_table(datasets[name], f"{target_schema}.{name}"),
+                      [name for name in datasets if name != "employee_roster"]))
     return list(datasets)
 
 

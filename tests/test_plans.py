@@ -6,6 +6,7 @@ from staffline.jobs import history, training, workforce
 from staffline.operators import joins
 from staffline.operators.joins import broadcast_bounded_sides
 from staffline.operators.merge import latest_rows
+from staffline.plans.curated import benefits_summary, leave_balances, training_compliance
 from staffline.plans.models import no_show_examples
 from staffline.plans.roster import employee_roster, roster_snapshots
 from staffline.plans.view_sql import dataset_sql, roster_sql
@@ -114,6 +115,15 @@ def test_a_join_by_person_never_broadcasts_the_people(spark, tmp_path):
     assert not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "Inner" in line]
 
 
+def test_curated_records_are_spread_by_their_rows(spark, tmp_path, monkeypatch):
+    tables = _two_people(spark, tmp_path)
+    monkeypatch.setattr("staffline.plans.curated.tasks_for", lambda table: 11)
+    employee_roster(tables, "2026-12-31").write.parquet(f"{tmp_path}/roster")
+    people = spark.read.parquet(f"{tmp_path}/roster")
+    for build, table in ((benefits_summary, "ps_health_benefit"), (leave_balances, "ps_leave_accrual"), (training_compliance, "ps_training")):
+        assert ", 11), REPARTITION_BY_NUM" in _plan(build(tables[table], people))
+
+
 def test_views_never_broadcast_people_tables_however_small_they_look(spark, tmp_path):
     paths = {name: f"parquet.`{tmp_path}/{name}`" for name in _two_people(spark, tmp_path)}
     roster = roster_sql(paths, "2026-12-31")
